@@ -87,7 +87,19 @@ def split_fields(line: Column, names: Sequence[str], sep: str = ";", quote: str
     return F.from_csv(line, ddl, csv_options(sep, quote))
 
 
-def field_count(line: Column, sep: str = ";", quote: str = '"') -> Column:
-    """Number of fields in a delimited line: separators outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(line, f'{quote}([^{quote}]|{quote}{quote})*{quote}', "")
-    return F.size(F.split(unquoted, sep, -1))
+def split_quoted(line: Column, sep: str = ";", quote: str = '"') -> Column:
+    """Array of every field of a delimited line, trailing empty fields included.
+
+    Splits on separators outside quoted sections; a quoted field loses its quotes and
+    doubled quotes inside become one; an empty field is null. For short lines such as
+    headers, whose width is not known in advance.
+    """
+    q = quote
+    raw = F.split(line, f"{sep}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)", -1)
+
+    def unquote(x: Column) -> Column:
+        inner = F.replace(F.substring(x, 2, F.length(x) - 2), F.lit(q + q), F.lit(q))
+        cleaned = F.when(x.rlike(f"^{q}.*{q}$") & (F.length(x) >= 2), inner).otherwise(x)
+        return F.nullif(cleaned, F.lit(""))
+
+    return F.transform(raw, unquote)

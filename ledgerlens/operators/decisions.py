@@ -34,10 +34,16 @@ def decide(df: DataFrame, profile: Profile = STREAM) -> DataFrame:
     return df.withColumn("decision", decision(profile))
 
 
-def decide_txns(txns: DataFrame, holders: DataFrame, profile: Profile = STREAM, bounded: bool | None = None) -> DataFrame:
-    """Messages with a known customer: six message columns, seven customer columns and
-    the per-message decision."""
-    return decide(enrich(txns, holders, bounded), profile)
+def decide_txns(
+    txns: DataFrame,
+    holders: DataFrame,
+    profile: Profile = STREAM,
+    bounded: bool | None = None,
+    txn_columns: list[str] | None = None,
+) -> DataFrame:
+    """Messages with a known customer: the message columns (default the six of the
+    record), seven customer columns and the per-message decision."""
+    return decide(enrich(txns, holders, bounded, txn_columns), profile)
 
 
 def rule_hits(df: DataFrame, profile: Profile, keep: list[str]) -> DataFrame:

@@ -75,7 +75,7 @@ def elements(envelopes: DataFrame, keep: list[str] | None = None, body: str = "b
     docs = parse_documents(envelopes, body, field).where(F.col("reason").isNull())
     exploded = docs.select(*keep, F.posexplode(F.col("items")).alias("position", "elem"))
     is_object = F.coalesce(_kind(F.col("elem")).startswith("OBJECT"), F.lit(False))
-    values = {name: F.variant_get(F.col("elem"), f"$.{name}") for name, _ in ELEMENT_FIELDS}
+    values = {name: F.variant_get(F.col("elem"), f"$.{name}", "variant") for name, _ in ELEMENT_FIELDS}
     valid = is_object
     for name, kind in ELEMENT_FIELDS:
         valid = valid & _field_ok(values[name], kind)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import field_count, normalize_header, normalize_header_text, split_fields, unique_names
+from ledgerlens.functions.text import normalize_header, normalize_header_text, split_fields, split_quoted, unique_names
 
 # Header lines of the two rankings, as the ranking publishers export them.
 SCIMAGO_HEADER = (
@@ -56,25 +56,14 @@ def data_rows(lines: DataFrame, ranking: Ranking) -> DataFrame:
     return rows.select("line_id", "file_name", parsed).select("line_id", "file_name", "f.*")
 
 
-HEADER_WIDTH = 256
-
-
 def header_fields(lines: DataFrame) -> DataFrame:
     """One row per header field of every file: file_name, position, raw_header, normalized.
 
-    The header is parsed with the same CSV rules as the data; its true field count is
-    taken from the separators outside quotes, so trailing blank names are kept.
+    The header is split on separators outside quoted sections, keeping trailing blank
+    names; quoted names lose their quotes and doubled quotes become one.
     """
-    names = [f"h{i}" for i in range(HEADER_WIDTH)]
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name",
-        split_fields(F.col("line"), names).alias("f"),
-        field_count(F.col("line")).alias("n"),
-    )
-    fields = headers.select(
-        "file_name",
-        F.posexplode(F.slice(F.array(*[F.col(f"f.{n}") for n in names]), 1, F.col("n"))).alias("position", "raw_header"),
-    )
+    headers = lines.where(F.col("line_no") == 1)
+    fields = headers.select("file_name", F.posexplode(split_quoted(F.col("line"))).alias("position", "raw_header"))
     return fields.select(
         "file_name",
         F.col("position").cast("int").alias("position"),

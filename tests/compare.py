@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -40,6 +41,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return float(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return str(v.normalize()) if v == v.to_integral() else str(v)
     if isinstance(v, (bytes, bytearray, memoryview)):
