@@ -71,3 +71,14 @@ def assert_same_rows(spark_df, con, sql: str) -> None:
         raise AssertionError(
             f"rows differ: {sum(got.values())} vs {sum(want.values())} expected; missing {missing}; unexpected {extra}"
         )
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
