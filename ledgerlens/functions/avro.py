@@ -7,8 +7,8 @@ specification: ints are zigzag varints, doubles are 8 bytes little-endian, strin
 a varint byte length followed by UTF-8 bytes, a union writes its branch index first.
 Datums are bare: no container header, no schema id, no prefix.
 
-Encoding is a Spark SQL expression (JVM side, no Python), so it runs in the same stage
-as the query that feeds it. Decoding needs byte-level control flow, so it runs as an
+Encoding is built from Spark SQL expressions (JVM side, no Python), so it runs in the
+same stage as the query that feeds it. Decoding needs byte-level control flow, so it runs as an
 Arrow-batched UDF over each partition; the per-payload loop is small.
 
 When the cluster ships the ``spark-avro`` package, ``pyspark.sql.avro.functions`` can
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,7 @@ def _hex_byte(b: Column) -> Column:
 
 
 def _varint_hex(z: Column, max_bytes: int) -> Column:
-    """Hex text of the unsigned varint of ``z`` (a non-negative bigint)."""
+    """Hex text of the unsigned varint of ``z`` (a non-negative bigint column)."""
     pieces = []
     for k in range(max_bytes):
         rest = F.shiftright(z, 7 * k)
@@ -53,38 +53,37 @@ def _varint_hex(z: Column, max_bytes: int) -> Column:
     return F.concat(*pieces)
 
 
-def _zigzag_int_hex(c: Column) -> Column:
-    """Hex of the zigzag varint of a 32-bit int value."""
+def zigzag(c: Column) -> Column:
+    """Zigzag form of a 32-bit int value, as a non-negative bigint."""
     v = c.cast("bigint")
-    z = F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
-    return _varint_hex(z, 5)
+    return F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
 
 
-def _double_hex(c: Column) -> Column:
-    """Hex of the 8 little-endian IEEE 754 bytes of a double; NaN as 000000000000F87F."""
-    bits = F.call_function("java_method", F.lit("java.lang.Double"), F.lit("doubleToLongBits"), c.cast("double"))
-    big_endian = F.lpad(F.hex(bits.cast("bigint")), 16, "0")
-    return F.concat(*[F.substring(big_endian, 15 - 2 * i, 2) for i in range(8)])
+def double_bits(c: Column) -> Column:
+    """The IEEE 754 bits of a double as a bigint, NaN as 0x7ff8000000000000.
 
-
-def _string_hex(c: Column) -> Column:
-    data = F.encode(c, "UTF-8")
-    return F.concat(_zigzag_int_hex(F.octet_length(data)), F.hex(data))
-
-
-def _field_hex(c: Column, avro_type: str) -> Column:
-    base = avro_type.rstrip("?")
-    if base == "int":
-        body = _zigzag_int_hex(c)
-    elif base == "double":
-        body = _double_hex(c)
-    elif base == "string":
-        body = _string_hex(c)
-    else:
-        raise ValueError(f"unsupported Avro type {avro_type!r}")
-    if avro_type.endswith("?"):
-        return F.when(c.isNull(), F.lit("02")).otherwise(F.concat(F.lit("00"), body))
-    return body
+    Pure arithmetic on built-in functions (so it compiles with the rest of the stage):
+    the exponent from log2, corrected by exact powers of two; the mantissa by exact
+    scaling; subnormals scaled in two exact steps.
+    """
+    x = c.cast("double")
+    a = F.abs(x)
+    negative = (x < 0) | ((x == 0) & (x.cast("string") == "-0.0"))
+    sign = F.when(negative, F.lit(-(2**63))).otherwise(F.lit(0)).cast("bigint")
+    e0 = F.floor(F.log2(a)).cast("int")
+    up = F.when(a >= F.pow(F.lit(2.0), e0 + 1), 1).otherwise(0)
+    down = F.when(a < F.pow(F.lit(2.0), e0), 1).otherwise(0)
+    e = e0 + up - down
+    normal_mantissa = ((a / F.pow(F.lit(2.0), e) - 1.0) * F.lit(float(2**52))).cast("bigint")
+    normal = F.shiftleft((e + 1023).cast("bigint"), 52).bitwiseOR(normal_mantissa)
+    subnormal = (a * F.lit(2.0**1022) * F.lit(float(2**52))).cast("bigint")
+    magnitude = (
+        F.when(a == 0, F.lit(0).cast("bigint"))
+        .when(a == float("inf"), F.lit(0x7FF0000000000000))
+        .when(a < F.lit(2.0**-1022), subnormal)
+        .otherwise(normal)
+    )
+    return F.when(F.isnan(x), F.lit(0x7FF8000000000000)).otherwise(sign.bitwiseOR(magnitude))
 
 
 def encodable(layout: Layout) -> Column:
@@ -102,10 +101,46 @@ def encodable(layout: Layout) -> Column:
     return out
 
 
-def encode(layout: Layout) -> Column:
-    """The bare Avro datum of each row as BINARY; null when the row is not encodable."""
-    hexed = F.concat(*[_field_hex(F.col(name), avro_type) for name, avro_type in layout])
-    return F.when(encodable(layout), F.unhex(hexed))
+def with_encoded(df: DataFrame, layout: Layout, keep: Sequence[str] = (), out: str = "value") -> DataFrame:
+    """``keep`` columns plus ``out``: the bare Avro datum of each row as BINARY, null
+    when the row is not encodable.
+
+    Three projections: numbers first (zigzag ints and lengths, IEEE bits, UTF-8 bytes),
+    then the hex of each field, then one concatenation. Each value is computed once,
+    and every projection stays small enough to compile.
+    """
+    keep = list(keep)
+    first = []
+    for i, (name, avro_type) in enumerate(layout):
+        c = F.col(name)
+        base = avro_type.rstrip("?")
+        first.append(c.isNull().alias(f"_n{i}"))
+        if base == "int":
+            first.append(zigzag(c).alias(f"_z{i}"))
+        elif base == "double":
+            first.append(double_bits(c).alias(f"_b{i}"))
+        elif base == "string":
+            first.append(F.encode(c, "UTF-8").alias(f"_s{i}"))
+        else:
+            raise ValueError(f"unsupported Avro type {avro_type!r}")
+    staged = df.select(*keep, encodable(layout).alias("_ok"), *first)
+    second = []
+    for i, (_name, avro_type) in enumerate(layout):
+        base = avro_type.rstrip("?")
+        if base == "int":
+            body = _varint_hex(F.col(f"_z{i}"), 5)
+        elif base == "double":
+            big_endian = F.lpad(F.hex(F.col(f"_b{i}")), 16, "0")
+            body = F.concat(*[F.substring(big_endian, 15 - 2 * k, 2) for k in range(8)])
+        else:
+            data = F.col(f"_s{i}")
+            body = F.concat(_varint_hex(zigzag(F.octet_length(data)), 5), F.hex(data))
+        if avro_type.endswith("?"):
+            body = F.when(F.col(f"_n{i}"), F.lit("02")).otherwise(F.concat(F.lit("00"), body))
+        second.append(body.alias(f"_h{i}"))
+    hexed = staged.select(*keep, "_ok", *second)
+    value = F.when(F.col("_ok"), F.unhex(F.concat(*[F.col(f"_h{i}") for i in range(len(layout))])))
+    return hexed.select(*keep, value.alias(out))
 
 
 # ---------------------------------------------------------------- decoding (per batch)

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import avro
 from ledgerlens.schemas import TXN_RECORD
+from ledgerlens.sources.tables import spread
 
 POSITION = ["partition", "offset"]
 
 
 def decode_records(records: DataFrame, layout=TXN_RECORD) -> DataFrame:
     """Records with ``d``: the decoded struct (``d.valid`` false for a null or malformed
-    payload)."""
-    return records.withColumn("d", avro.decode(F.col("value"), layout))
+    payload). Decoding runs in Python over Arrow batches, so the records are first
+    spread over every core."""
+    return spread(records).withColumn("d", avro.decode(F.col("value"), layout))
 
 
 def valid_rows(decoded: DataFrame, layout=TXN_RECORD) -> DataFrame:

@@ -52,7 +52,7 @@ def topic_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "txn_envelopes")
+    return read_table(spark, tables_dir, "txn_envelopes", spread_out=True)
 
 
 def unwrap_txn_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def envelope_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = envelopes.elements(_envelopes(spark, tables_dir)).where(
         F.col("element_valid") & F.col("agency").isNotNull() & F.col("date").isNotNull()
     )
-    return rows.select("doc_id", "position", avro.encode(TXN_RECORD).alias("value"))
+    return avro.with_encoded(rows, TXN_RECORD, keep=["doc_id", "position"])
 
 
 def publish_envelopes_to_topic(spark: SparkSession, tables_dir: str, target: Topic | None = None) -> DataFrame:
@@ -105,7 +105,7 @@ def publish_envelopes_to_topic(spark: SparkSession, tables_dir: str, target: Top
 
 def decision_messages(decided: DataFrame) -> DataFrame:
     """The 14-field Avro value of each decided row that fits the record."""
-    return decided.where(avro.encodable(DECISION_RECORD)).select(avro.encode(DECISION_RECORD).alias("value"))
+    return avro.with_encoded(decided.where(avro.encodable(DECISION_RECORD)), DECISION_RECORD)
 
 
 def read_decision_topic(spark: SparkSession, topic: Topic) -> DataFrame:

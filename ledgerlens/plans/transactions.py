@@ -18,7 +18,7 @@ from ledgerlens.sources.tables import read_table
 
 
 def txns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bank_txns")
+    return read_table(spark, tables_dir, "bank_txns", spread_out=True)
 
 
 def holders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def validate_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_txns_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bare Avro datum per message whose id fits 32 bits."""
-    return txns(spark, tables_dir).where(avro.encodable(TXN_RECORD)).select(avro.encode(TXN_RECORD).alias("value"))
+    return avro.with_encoded(txns(spark, tables_dir).where(avro.encodable(TXN_RECORD)), TXN_RECORD)
 
 
 def txns_not_encodable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def txns_not_encodable(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_decisions_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bare Avro datum of the 14-field decision record per decided message."""
     decided = decide_txns_batch(spark, tables_dir)
-    return decided.where(avro.encodable(DECISION_RECORD)).select(avro.encode(DECISION_RECORD).alias("value"))
+    return avro.with_encoded(decided.where(avro.encodable(DECISION_RECORD)), DECISION_RECORD)
 
 
 def overdraft_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,14 +70,23 @@ def parse_documents(envelopes: DataFrame, body: str = "body", field: str = "cust
 
 def elements(envelopes: DataFrame, keep: list[str] | None = None, body: str = "body", field: str = "customers") -> DataFrame:
     """One row per element of every valid document: the ``keep`` columns, ``position``
-    (0-based), the six typed fields and ``element_valid``."""
+    (0-based), the six typed fields and ``element_valid``.
+
+    Built in stages so that each field is extracted once and the validity test is
+    computed once per element, not once per output column.
+    """
     keep = keep or ["doc_id"]
     docs = parse_documents(envelopes, body, field).where(F.col("reason").isNull())
     exploded = docs.select(*keep, F.posexplode(F.col("items")).alias("position", "elem"))
-    is_object = F.coalesce(_kind(F.col("elem")).startswith("OBJECT"), F.lit(False))
-    values = {name: F.variant_get(F.col("elem"), f"$.{name}", "variant") for name, _ in ELEMENT_FIELDS}
-    valid = is_object
+    raw = exploded.select(
+        *keep,
+        "position",
+        F.coalesce(_kind(F.col("elem")).startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        *[F.variant_get(F.col("elem"), f"$.{name}", "variant").alias(f"v_{name}") for name, _ in ELEMENT_FIELDS],
+    )
+    valid = F.col("is_object")
     for name, kind in ELEMENT_FIELDS:
-        valid = valid & _field_ok(values[name], kind)
-    typed = [F.when(valid, _field_value(values[name], kind)).alias(name) for name, kind in ELEMENT_FIELDS]
-    return exploded.select(*keep, F.col("position").cast("int").alias("position"), *typed, valid.alias("element_valid"))
+        valid = valid & _field_ok(F.col(f"v_{name}"), kind)
+    checked = raw.select(*keep, "position", *[f"v_{n}" for n, _ in ELEMENT_FIELDS], valid.alias("element_valid"))
+    typed = [F.when(F.col("element_valid"), _field_value(F.col(f"v_{name}"), kind)).alias(name) for name, kind in ELEMENT_FIELDS]
+    return checked.select(*keep, F.col("position").cast("int").alias("position"), *typed, "element_valid")

@@ -10,9 +10,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A batch read of one table; filters and projections reach the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = False) -> DataFrame:
+    """A batch read of one table; filters and projections reach the Parquet scan.
+
+    With ``spread_out`` an input that arrives in fewer partitions than there are cores
+    (a small file written as one row group) is spread over all cores first; a large
+    input, already split many ways, is read as it is.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_out else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over every core when it has fewer partitions; left as
+    it is otherwise, so a large input is never shuffled for this."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:

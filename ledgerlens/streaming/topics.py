@@ -50,7 +50,7 @@ def decide_topic(
         finally:
             decoded.unpersist()
         written = results.read_batch(batch.sparkSession, batch_id)
-        values = written.where(avro.encodable(DECISION_RECORD)).select(avro.encode(DECISION_RECORD).alias("value"))
+        values = avro.with_encoded(written.where(avro.encodable(DECISION_RECORD)), DECISION_RECORD)
         publish(values, decisions_topic, batch_id=batch_id)
 
     return start_foreach_batch(records, each, checkpoint, trigger)

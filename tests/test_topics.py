@@ -83,7 +83,7 @@ def test_topic_split_is_exact(spark, request, scale):
     assert good.count() + bad.count() == total
     keys = good.select("partition", "offset").union(bad.select("partition", "offset"))
     assert keys.distinct().count() == total
-    again = good.select("partition", "offset", avro.encode(TXN_RECORD).alias("again"))
+    again = avro.with_encoded(good, TXN_RECORD, keep=["partition", "offset"], out="again")
     joined = again.join(records, ["partition", "offset"]).where(F.col("again") != F.col("value"))
     assert joined.count() == 0
 
