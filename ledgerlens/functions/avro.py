@@ -37,19 +37,24 @@ Layout = Sequence[tuple[str, str]]
 # ---------------------------------------------------------------- encoding (Spark SQL)
 
 
-def _hex_byte(b: Column) -> Column:
-    return F.lpad(F.hex(b), 2, "0")
+# Every byte value 0..255 in order: byte b is the one-byte slice at position b + 1.
+_ALL_BYTES = bytes(range(256))
+_EMPTY = bytearray()
 
 
-def _varint_hex(z: Column, max_bytes: int) -> Column:
-    """Hex text of the unsigned varint of ``z`` (a non-negative bigint column)."""
+def _byte(b: Column) -> Column:
+    """A one-byte BINARY holding ``b`` (0..255)."""
+    return F.substring(F.lit(bytearray(_ALL_BYTES)), (b + 1).cast("int"), F.lit(1))
+
+
+def _varint(z: Column, max_bytes: int) -> Column:
+    """The unsigned varint of ``z`` (a non-negative bigint column) as BINARY."""
     pieces = []
     for k in range(max_bytes):
         rest = F.shiftright(z, 7 * k)
         more = F.shiftright(z, 7 * (k + 1)) != 0
-        byte = F.when(more, (rest.bitwiseAND(0x7F)).bitwiseOR(0x80)).otherwise(rest.bitwiseAND(0x7F))
-        piece = _hex_byte(byte)
-        pieces.append(piece if k == 0 else F.when(rest != 0, piece).otherwise(F.lit("")))
+        piece = _byte(F.when(more, rest.bitwiseAND(0x7F).bitwiseOR(0x80)).otherwise(rest.bitwiseAND(0x7F)))
+        pieces.append(piece if k == 0 else F.when(rest != 0, piece).otherwise(F.lit(_EMPTY)))
     return F.concat(*pieces)
 
 
@@ -106,7 +111,7 @@ def with_encoded(df: DataFrame, layout: Layout, keep: Sequence[str] = (), out: s
     when the row is not encodable.
 
     Three projections: numbers first (zigzag ints and lengths, IEEE bits, UTF-8 bytes),
-    then the hex of each field, then one concatenation. Each value is computed once,
+    then the bytes of each field, then one concatenation. Each value is computed once,
     and every projection stays small enough to compile.
     """
     keep = list(keep)
@@ -128,19 +133,19 @@ def with_encoded(df: DataFrame, layout: Layout, keep: Sequence[str] = (), out: s
     for i, (_name, avro_type) in enumerate(layout):
         base = avro_type.rstrip("?")
         if base == "int":
-            body = _varint_hex(F.col(f"_z{i}"), 5)
+            body = _varint(F.col(f"_z{i}"), 5)
         elif base == "double":
-            big_endian = F.lpad(F.hex(F.col(f"_b{i}")), 16, "0")
-            body = F.concat(*[F.substring(big_endian, 15 - 2 * k, 2) for k in range(8)])
+            bits = F.col(f"_b{i}")
+            body = F.concat(*[_byte(F.shiftright(bits, 8 * k).bitwiseAND(0xFF)) for k in range(8)])
         else:
             data = F.col(f"_s{i}")
-            body = F.concat(_varint_hex(zigzag(F.octet_length(data)), 5), F.hex(data))
+            body = F.concat(_varint(zigzag(F.octet_length(data)), 5), data)
         if avro_type.endswith("?"):
-            body = F.when(F.col(f"_n{i}"), F.lit("02")).otherwise(F.concat(F.lit("00"), body))
+            body = F.when(F.col(f"_n{i}"), F.lit(bytearray(b"\x02"))).otherwise(F.concat(F.lit(bytearray(b"\x00")), body))
         second.append(body.alias(f"_h{i}"))
-    hexed = staged.select(*keep, "_ok", *second)
-    value = F.when(F.col("_ok"), F.unhex(F.concat(*[F.col(f"_h{i}") for i in range(len(layout))])))
-    return hexed.select(*keep, value.alias(out))
+    pieces = staged.select(*keep, "_ok", *second)
+    value = F.when(F.col("_ok"), F.concat(*[F.col(f"_h{i}") for i in range(len(layout))]))
+    return pieces.select(*keep, value.alias(out))
 
 
 # ---------------------------------------------------------------- decoding (per batch)
@@ -247,7 +252,9 @@ def decoder(layout: Layout):
     def run(payloads: pa.Array) -> pa.Array:
         return _decode_array(payloads, layout)
 
-    return F.arrow_udf(run, decoded_type(layout))
+    # Marked nondeterministic only so the optimizer never copies the decode into a
+    # pushed-down filter, which would run it twice.
+    return F.arrow_udf(run, decoded_type(layout)).asNondeterministic()
 
 
 def decode(c: Column, layout: Layout) -> Column:
