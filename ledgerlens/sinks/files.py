@@ -7,9 +7,14 @@ import uuid
 from pyspark.sql import DataFrame
 
 
+# Keep leading and trailing spaces of values (Spark's CSV writer trims them by default).
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def csv_sink(df: DataFrame, folder: str) -> None:
-    """Part files with Spark's defaults: ',' separator, no header; fails if the folder exists."""
-    df.write.csv(folder)
+    """Part files with ',' separator and no header; fails if the folder exists. Values
+    are written unchanged."""
+    df.write.options(**KEEP_SPACES).csv(folder)
 
 
 def csv_single_file_sink(df: DataFrame, file_path: str, sep: str = ";", header: bool = True) -> str:
@@ -25,7 +30,7 @@ def csv_single_file_sink(df: DataFrame, file_path: str, sep: str = ";", header:
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(file_path)
     staging_path = f"{file_path}.staging-{uuid.uuid4().hex[:12]}"
-    df.repartition(1).write.csv(staging_path, sep=sep, header=header, mode="errorifexists")
+    df.repartition(1).write.options(**KEEP_SPACES).csv(staging_path, sep=sep, header=header, mode="errorifexists")
     staging = jvm.org.apache.hadoop.fs.Path(staging_path)
     fs = staging.getFileSystem(hconf)
     parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
