@@ -14,11 +14,11 @@ from ledgerlens.functions import avro
 from ledgerlens.functions.rules import MSG_DEBT_RENEGOTIATION, MSG_LOAN_OFFER, MSG_OVERDRAFT, STREAM, flag
 from ledgerlens.operators import decisions, joins, quality
 from ledgerlens.schemas import DECISION_RECORD, TXN_COLUMNS, TXN_RECORD
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, spread
 
 
 def txns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bank_txns", spread_out=True)
+    return read_table(spark, tables_dir, "bank_txns")
 
 
 def holders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def validate_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_txns_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bare Avro datum per message whose id fits 32 bits."""
-    return avro.with_encoded(txns(spark, tables_dir).where(avro.encodable(TXN_RECORD)), TXN_RECORD)
+    return avro.with_encoded(spread(txns(spark, tables_dir)).where(avro.encodable(TXN_RECORD)), TXN_RECORD)
 
 
 def txns_not_encodable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def txns_not_encodable(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_decisions_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bare Avro datum of the 14-field decision record per decided message."""
     decided = decide_txns_batch(spark, tables_dir)
-    return avro.with_encoded(decided.where(avro.encodable(DECISION_RECORD)), DECISION_RECORD)
+    return avro.with_encoded(spread(decided).where(avro.encodable(DECISION_RECORD)), DECISION_RECORD)
 
 
 def overdraft_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
