@@ -18,7 +18,12 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than needed to tell."""
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The count reads no columns (a Parquet scan then reads only row-group metadata) and
+    each partition stops after ``max_rows + 1`` rows, so the check stays cheap on a
+    dimension of any size.
+    """
     return df.limit(max_rows + 1).count() <= max_rows
 
 
