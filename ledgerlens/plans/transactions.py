@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import avro
-from ledgerlens.functions.rules import MSG_DEBT_RENEGOTIATION, MSG_LOAN_OFFER, MSG_OVERDRAFT, STREAM, flag
+from ledgerlens.functions.rules import MSG_DEBT_RENEGOTIATION, MSG_LOAN_OFFER, MSG_OVERDRAFT, STREAM
 from ledgerlens.operators import decisions, joins, quality
 from ledgerlens.schemas import DECISION_RECORD, TXN_COLUMNS, TXN_RECORD
 from ledgerlens.sources.tables import read_table, spread
@@ -123,10 +123,20 @@ def encode_decisions_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     return avro.with_encoded(spread(decided).where(avro.encodable(DECISION_RECORD)), DECISION_RECORD)
 
 
-def overdraft_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages and overdrafts per customer id, a building block for customer reports."""
-    t = txns(spark, tables_dir)
-    return t.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.sum(flag(STREAM.rule("O"))).alias("overdrafts"))
+def customer_rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer with at least one hit: how many of its messages match each rule.
+
+    The fixed-width form of the combined decision texts (same hits, counted instead of
+    spelled out), which stays small however many messages a customer sends.
+    """
+    counts = decisions.customer_hit_counts(txns(spark, tables_dir), holders(spark, tables_dir), STREAM)
+    named = counts.select(
+        "cod_cli",
+        F.col("k_O").alias("overdraft_hits"),
+        F.col("k_L").alias("loan_offer_hits"),
+        F.col("k_D").alias("debt_renegotiation_hits"),
+    )
+    return named.where((F.col("overdraft_hits") + F.col("loan_offer_hits") + F.col("debt_renegotiation_hits")) > 0)
 
 
 # ------------------------------------------------------------------ reference SQL
@@ -201,6 +211,14 @@ DECISION_COUNTS_BY_TIER_SQL = (
     f"SELECT tipo_conta_corrente, decision, COUNT(*) AS n FROM ({DECIDED_TXNS_SQL}) GROUP BY tipo_conta_corrente, decision"
 )
 
+CUSTOMER_RULE_HIT_COUNTS_SQL = f"""
+SELECT cod_cli,
+       COUNT(*) FILTER (WHERE rule_no = 1) AS overdraft_hits,
+       COUNT(*) FILTER (WHERE rule_no = 2) AS loan_offer_hits,
+       COUNT(*) FILTER (WHERE rule_no = 3) AS debt_renegotiation_hits
+FROM ({RULE_HITS_SQL}) GROUP BY cod_cli
+"""
+
 DISTINCT_CUSTOMERS_BY_DECISION_SQL = f"SELECT decision, COUNT(DISTINCT cod_cli) AS customers FROM ({DECIDED_TXNS_SQL}) GROUP BY decision"
 
 _VALID_DATE = (
