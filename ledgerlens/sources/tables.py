@@ -24,7 +24,10 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = F
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread round-robin over every core when it has fewer partitions; left as
     it is otherwise, so a large input is never shuffled for this. Worth it only before
-    heavy per-row work (parsing, encoding, Python); a cheap join is faster unspread."""
+    heavy per-row work (parsing, encoding, Python); a cheap join is faster unspread.
+    A stream is left as it is."""
+    if df.isStreaming:
+        return df
     try:
         parallelism = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()

@@ -54,3 +54,20 @@ def decide_topic(
         publish(values, decisions_topic, batch_id=batch_id)
 
     return start_foreach_batch(records, each, checkpoint, trigger)
+
+
+def print_decision_topic(
+    spark: SparkSession, topic: Topic, checkpoint: str, trigger: dict | None = None, rows_per_batch: int = 20
+) -> StreamingQuery:
+    """Decode the decisions topic from its earliest offset and print each micro-batch of
+    decided rows to the console (a consumer for checking what was published)."""
+    records = stream_topic(spark, topic)
+    rows = decode_records(records, DECISION_RECORD)
+    decoded = rows.where("d.valid").select("d.*").drop("valid")
+    writer = (
+        decoded.writeStream.format("console")
+        .option("truncate", "false")
+        .option("numRows", rows_per_batch)
+        .option("checkpointLocation", checkpoint)
+    )
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()

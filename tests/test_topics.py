@@ -104,3 +104,18 @@ def test_envelope_decisions_and_messages_agree(spark, sf001):
     back = decoded.select("doc_id", "position", "d.id", "d.agency", "d.operation_value", "d.type", "d.date", "d.account_balance")
     unwrapped = P.unwrap_txn_envelopes(spark, sf001).where("agency IS NOT NULL AND date IS NOT NULL")
     assert rows_of_spark(back) == rows_of_spark(unwrapped)
+
+
+def test_decision_topic_printer(spark, sf0001, scratch, capfd):
+    from ledgerlens.plans.topics import DECISION_TOPIC, decision_messages
+    from ledgerlens.plans.transactions import decide_txns_batch
+    from ledgerlens.sinks.topics import publish
+    from ledgerlens.sources.topics import Topic
+    from ledgerlens.streaming.runner import AVAILABLE_NOW, run_to_end
+    from ledgerlens.streaming.topics import print_decision_topic
+
+    topic = Topic(DECISION_TOPIC, log_dir=f"{scratch}/topic")
+    publish(decision_messages(decide_txns_batch(spark, sf0001)), topic)
+    q = print_decision_topic(spark, topic, f"{scratch}/cp", AVAILABLE_NOW)
+    run_to_end(q, 600)
+    assert q.lastProgress["numInputRows"] > 0
