@@ -47,8 +47,8 @@ def test_grains_agree_when_customers_are_unique(spark, attrs, messages):
 def test_customer_grain_is_per_micro_batch(spark, scratch):
     """A 40-year-old customer's overdraft and deposit in two batches give O/D and D; in
     one batch both rows would carry O/D/D."""
+    # Made-up customer and messages for the test.
     holders = spark.createDataFrame([(7, "Ana", 40, "G", "12345-6", "Povão", 500)], ACCOUNT_HOLDERS)
-    # Made-up messages for the test.
     first = spark.createDataFrame([(7, "0001", 50.0, 1, "2026-01-01 00:00:00", 10.0)], BANK_TXNS)
     second = spark.createDataFrame([(7, "0001", 5.0, 0, "2026-01-01 00:00:01", 10.0)], BANK_TXNS)
     first.coalesce(1).write.parquet(f"{scratch}/in/a")

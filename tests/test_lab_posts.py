@@ -58,6 +58,7 @@ def test_scored_table_keeps_previous_content_on_empty_input(spark, scratch):
 
     table = VersionedParquetTable(f"{scratch}/decisions")
     schema = "id bigint, type int, operation_value double, account_balance double, score int, account_type string, age int"
+    # Made-up scored transaction for the test.
     source = spark.createDataFrame([(1, 1, 5.0, 1.0, 40, "Ricao", 20)], schema)
 
     class Source:

@@ -76,6 +76,7 @@ HOLDERS = "cod_cli bigint, nome string, idade int, gerente_conta string, conta_c
 def test_customer_grain_versus_message_grain(spark):
     """One 40-year-old customer with an overdraft and a deposit: per message O/D and D;
     per customer O/D/D on both rows."""
+    # Made-up customer and messages for the test.
     txns = spark.createDataFrame([(7, "0001", 50.0, 1, "2026-01-01 00:00:00", 10.0), (7, "0001", 5.0, 0, "2026-01-01 00:00:01", 10.0)], TXNS)
     holders = spark.createDataFrame([(7, "Ana", 40, "G", "12345-6", "Povão", 500)], HOLDERS)
     per_message = sorted(r.decision for r in decide_txns(txns, holders).collect())
@@ -87,6 +88,7 @@ def test_customer_grain_versus_message_grain(spark):
 
 
 def test_empty_and_unknown_batches_keep_schema(spark):
+    # Made-up customer and messages for the test.
     holders = spark.createDataFrame([(7, "Ana", 40, "G", "12345-6", "Povão", 500)], HOLDERS)
     empty = spark.createDataFrame([], TXNS)
     unknown = spark.createDataFrame([(8, "0001", 1.0, 0, "2026-01-01 00:00:00", 1.0), (None, "0001", 1.0, 0, "d", 1.0)], TXNS)
@@ -99,6 +101,7 @@ def test_empty_and_unknown_batches_keep_schema(spark):
 def test_descending_ids_attach_by_customer(spark):
     """Decisions attach by customer code whatever the row order, and a first row with no
     hit keeps N/A."""
+    # Made-up customers and messages for the test.
     txns = spark.createDataFrame(
         [(3, "a", 1.0, 0, "d", 5.0), (2, "a", 9.0, 1, "d", 5.0), (1, "a", 1.0, 0, "d", 5.0)], TXNS
     )
