@@ -8,8 +8,8 @@ a varint byte length followed by UTF-8 bytes, a union writes its branch index fi
 Datums are bare: no container header, no schema id, no prefix.
 
 Encoding is built from Spark SQL expressions (JVM side, no Python), so it runs in the
-same stage as the query that feeds it. Decoding needs byte-level control flow, so it runs as an
-Arrow-batched UDF over each partition; the per-payload loop is small.
+same stage as the query that feeds it. Decoding needs byte-level control flow, so it
+runs as an Arrow-batched UDF over each partition; the per-payload loop is small.
 
 When the cluster ships the ``spark-avro`` package, ``pyspark.sql.avro.functions`` can
 replace the encoder; the decoder is still needed where malformed payloads must be set

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -31,6 +32,19 @@ def parse_decimal(c: Column, precision: int = 18, scale: int = 2, comma: bool =
     return F.when(is_plain_decimal(t), t.try_cast(f"decimal({precision},{scale})"))
 
 
+def parse_grouped_decimal(c: Column, group: str = ",", decimal: str = ".", precision: int = 18, scale: int = 2) -> Column:
+    """Opt-in reading of numbers written with digit grouping, such as '12,345' or
+    '1,234,567' (group ',') or the Brazilian '1.033,06' (group '.', decimal ',').
+
+    Groups must be three digits after a leading one to three; anything else is null,
+    as is text that is not such a number. Rounds half away from zero.
+    """
+    g, d = re.escape(group), re.escape(decimal)
+    shape = rf"^[+-]?[0-9]{{1,3}}({g}[0-9]{{3}})*({d}[0-9]+)?$|^[+-]?[0-9]+({d}[0-9]+)?$"
+    plain = F.replace(F.replace(c, F.lit(group), F.lit("")), F.lit(decimal), F.lit("."))
+    return F.when(c.rlike(shape), plain.try_cast(f"decimal({precision},{scale})"))
+
+
 def parse_float(c: Column, comma: bool = False) -> Column:
     """Text to the nearest 32-bit float, null unless it is a plain decimal number."""
     t = replace_decimal_comma(c) if comma else c

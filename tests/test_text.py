@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import parse_datetime_ntz, serial_date
-from ledgerlens.functions.text import normalize_header, normalize_header_text, parse_decimal, parse_float, split_fields, split_quoted
+from ledgerlens.functions.text import (
+    normalize_header,
+    normalize_header_text,
+    parse_decimal,
+    parse_float,
+    parse_grouped_decimal,
+    split_fields,
+    split_quoted,
+)
 from ledgerlens.sources.rankings import JCS, SCIMAGO
 
 
@@ -72,3 +80,14 @@ def test_serial_dates(spark):
     df = spark.createDataFrame([(46023,), (0,), (None,)], "d int")
     got = [r.v for r in df.select(serial_date(F.col("d")).alias("v")).collect()]
     assert [str(v) if v else None for v in got] == ["2026-01-01", "1899-12-30", None]
+
+
+@pytest.mark.parametrize(
+    "text, group, dec, expected",
+    [("12,345", ",", ".", Decimal("12345.00")), ("1,234,567", ",", ".", Decimal("1234567.00")), ("1,23", ",", ".", None),
+     ("1.033,06", ".", ",", Decimal("1033.06")), ("-592,10", ".", ",", Decimal("-592.10")), ("12345", ",", ".", Decimal("12345.00")),
+     ("1,2345", ",", ".", None), ("n/d", ".", ",", None)],
+)
+def test_grouped_numbers(spark, text, group, dec, expected):
+    got = spark.createDataFrame([(text,)], "t string").select(parse_grouped_decimal(F.col("t"), group, dec).alias("v")).first().v
+    assert got == expected

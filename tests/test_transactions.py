@@ -73,8 +73,11 @@ def test_approx_counts_within_bounds(spark, sf001, duck001):
 
 
 def test_flagship_plan_broadcasts_and_stays_in_the_jvm(spark, sf001):
+    import re
+
     plan = plan_text(T.decide_txns_batch(spark, sf001))
     assert "BroadcastHashJoin" in plan
+    assert not re.search(r"(?<!Broadcast)Exchange", plan)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(id)]" in plan
 
