@@ -119,8 +119,8 @@ def txns_not_encodable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_decisions_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bare Avro datum of the 14-field decision record per decided message."""
-    decided = decide_txns_batch(spark, tables_dir)
-    return avro.with_encoded(spread(decided).where(avro.encodable(DECISION_RECORD)), DECISION_RECORD)
+    decided = decisions.decide_txns(spread(txns(spark, tables_dir)), holders(spark, tables_dir), STREAM)
+    return avro.with_encoded(decided.where(avro.encodable(DECISION_RECORD)), DECISION_RECORD)
 
 
 def customer_rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
