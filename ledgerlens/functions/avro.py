@@ -58,6 +58,16 @@ def _varint(z: Column, max_bytes: int) -> Column:
     return F.concat(*pieces)
 
 
+def _little_endian(bits: Column) -> Column:
+    """The 8 bytes of a bigint in little-endian order: the bytes are swapped with fixed
+    shifts, then written out once."""
+    swapped = None
+    for k in range(8):
+        piece = F.shiftleft(F.shiftright(bits, 8 * k).bitwiseAND(0xFF), 8 * (7 - k))
+        swapped = piece if swapped is None else swapped.bitwiseOR(piece)
+    return F.unhex(F.lpad(F.hex(swapped), 16, "0"))
+
+
 def zigzag(c: Column) -> Column:
     """Zigzag form of a 32-bit int value, as a non-negative bigint."""
     v = c.cast("bigint")
@@ -135,8 +145,7 @@ def with_encoded(df: DataFrame, layout: Layout, keep: Sequence[str] = (), out: s
         if base == "int":
             body = _varint(F.col(f"_z{i}"), 5)
         elif base == "double":
-            bits = F.col(f"_b{i}")
-            body = F.concat(*[_byte(F.shiftright(bits, 8 * k).bitwiseAND(0xFF)) for k in range(8)])
+            body = _little_endian(F.col(f"_b{i}"))
         else:
             data = F.col(f"_s{i}")
             body = F.concat(_varint(zigzag(F.octet_length(data)), 5), data)
