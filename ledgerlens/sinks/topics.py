@@ -16,18 +16,13 @@ def _messages(df: DataFrame, value: str, topic: Topic) -> DataFrame:
     return df.select(F.lit(None).cast("binary").alias("key"), F.col(value).alias("value"), F.lit(topic.name).alias("topic"))
 
 
-def publish(df: DataFrame, topic: Topic, value: str = "value", batch_id: int | None = None) -> None:
-    """Publish one keyless message per row.
+def publish(df: DataFrame, topic: Topic, value: str = "value") -> None:
+    """Publish one keyless message per row, appending to the topic.
 
-    For a message log with a ``batch_id`` the batch's messages replace any earlier write
-    of the same batch, so a replayed micro-batch does not publish twice. Kafka delivery
-    is at least once.
+    Delivery is at least once, as with Kafka: a replayed micro-batch publishes again.
     """
     msgs = _messages(df, value, topic)
     if topic.servers:
         msgs.write.format("kafka").option("kafka.bootstrap.servers", topic.servers).option("topic", topic.name).save()
         return
-    if batch_id is None:
-        msgs.write.mode("append").parquet(topic.log_dir)
-    else:
-        msgs.write.mode("overwrite").parquet(f"{topic.log_dir}/epoch={int(batch_id)}")
+    msgs.write.mode("append").parquet(topic.log_dir)

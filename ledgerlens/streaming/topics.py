@@ -51,7 +51,7 @@ def decide_topic(
             decoded.unpersist()
         written = results.read_batch(batch.sparkSession, batch_id)
         values = avro.with_encoded(written.where(avro.encodable(DECISION_RECORD)), DECISION_RECORD)
-        publish(values, decisions_topic, batch_id=batch_id)
+        publish(values, decisions_topic)
 
     return start_foreach_batch(records, each, checkpoint, trigger)
 
