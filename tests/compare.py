@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference query as multisets."""
+"""Helpers that compare a Spark result with a DuckDB query stating the expected rows, as multisets."""
 
 from __future__ import annotations
 

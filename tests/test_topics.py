@@ -1,4 +1,4 @@
-"""Topic decoding and JSON envelopes, checked against independent Python references."""
+"""Topic decoding and JSON envelopes, checked against independent Python versions."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def _num(v):
     return None if v is None else float(v)
 
 
-def _reference_envelopes(con):
+def _expected_envelopes(con):
     """json.loads over each body: valid documents, their valid elements, bad documents."""
     docs = con.execute("SELECT doc_id, file_name, body FROM txn_envelopes").fetchall()
     elements, bad = [], []
@@ -60,7 +60,7 @@ def _norm(rows):
 def test_envelopes_match_python_json(spark, request, scale):
     folder = request.getfixturevalue(scale)
     con = request.getfixturevalue("duck001" if scale == "sf001" else "duck_odd")
-    elements, bad = _reference_envelopes(con)
+    elements, bad = _expected_envelopes(con)
     got = [tuple(r) for r in P.unwrap_txn_envelopes(spark, folder).collect()]
     assert _norm(got) == _norm(elements)
     assert Counter(tuple(r) for r in P.bad_envelopes(spark, folder).collect()) == Counter(bad)
