@@ -49,8 +49,8 @@ def test_stream_profile_edges(spark, row, expected):
     assert decisions_of(spark, [row], STREAM_ROW, STREAM) == [expected]
 
 
-def test_reference_samples(spark):
-    """The two sample messages of the stream consumer and the two of the notebook."""
+def test_worked_examples(spark):
+    """Two messages per profile whose decisions were worked out by hand."""
     assert decisions_of(spark, [(0, 401.8, 3988.0, 55, "Chefão", 274), (1, 999.8, 800.0, 36, "Povão", 614)], STREAM_ROW, STREAM) == [
         D,
         f"{O}/{D}",
