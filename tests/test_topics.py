@@ -119,3 +119,44 @@ def test_decision_topic_printer(spark, sf0001, scratch, capfd):
     q = print_decision_topic(spark, topic, f"{scratch}/cp", AVAILABLE_NOW)
     run_to_end(q, 600)
     assert q.lastProgress["numInputRows"] > 0
+
+
+# Made-up envelope documents for the test, covering JSON shapes the files may hold.
+CRAFTED = [
+    '{"customers": [{"id": 1, "agency": "0001", "operation_value": 2, "type": 0, "date": "d", "account_balance": 1.5}]}',
+    '{"customers": [{"id": true, "agency": "a", "type": 1}, {"id": 1.0, "agency": "a"}, {"id": 2147483648}, {"id": -2147483648}]}',
+    '{"customers": [{"id": 5, "operation_value": "12.5"}, {"id": 5, "operation_value": 1e3}, {"id": 5, "type": 1e0}]}',
+    '{"customers": [7, "x", null, [], {"id": 9, "extra": {"deep": [1, 2]}, "agency": "caf\\u00e9"}]}',
+    '{"customers": [{"agency": 12}, {"date": null, "agency": null}, {}]}',
+    '{"customers": []}',
+    '{"customers": null}',
+    '{"customers": {"id": 1}}',
+    '[{"customers": []}]',
+    '"just text"',
+    '{"customers": [{"id": 1}',
+    '',
+    '{"other": [{"id": 1}]}',
+    '{"customers": [{"id": -0, "operation_value": -0.0, "account_balance": 123456789012345678901234567890}]}',
+]
+
+
+def test_crafted_envelopes_match_python_json(spark, duckdb_crafted):
+    from ledgerlens.sources import envelopes
+
+    con, df = duckdb_crafted
+    elements, bad = _expected_envelopes(con)
+    rows = envelopes.elements(df).where("element_valid").select("doc_id", "position", "id", "agency", "operation_value", "type", "date", "account_balance")
+    assert _norm([tuple(r) for r in rows.collect()]) == _norm(elements)
+    docs = envelopes.parse_documents(df).where("reason IS NOT NULL").select("doc_id", "file_name", "reason")
+    assert Counter(tuple(r) for r in docs.collect()) == Counter(bad)
+
+
+@pytest.fixture()
+def duckdb_crafted(spark):
+    import duckdb
+
+    rows = [(i, f"crafted_{i}.json", body) for i, body in enumerate(CRAFTED)]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE txn_envelopes (doc_id BIGINT, file_name VARCHAR, body VARCHAR)")
+    con.executemany("INSERT INTO txn_envelopes VALUES (?, ?, ?)", rows)
+    return con, spark.createDataFrame(rows, "doc_id bigint, file_name string, body string")
