@@ -64,3 +64,37 @@ def test_only_decoding_runs_in_python(spark, sf001):
 def test_decoding_runs_once(spark, sf001):
     plan = plan_text(topics.decode_txn_topic(spark, sf001))
     assert plan.count("ArrowEvalPython (") == 1
+
+
+def test_hot_customer_is_split_when_not_broadcast(spark, sf001, duck001):
+    """Beyond the broadcast bound, the busiest customer's partition is split across tasks
+    at run time, and the result is unchanged."""
+    from ledgerlens.operators.decisions import decide_txns
+    from ledgerlens.sources.tables import read_table
+    from tests.compare import assert_same_rows
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        txns = read_table(spark, sf001, "bank_txns").repartition(8)
+        decided = decide_txns(txns, read_table(spark, sf001, "account_holders"), bounded=False)
+        decided.collect()
+        final = plan_text(decided, "simple")
+        assert "SortMergeJoin(skew=true)" in final
+        assert_same_rows(decided, duck001, transactions.DECIDED_TXNS_SQL)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
