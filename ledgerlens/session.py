@@ -64,3 +64,10 @@ def work_dir(spark: SparkSession, label: str) -> str:
 def local_path(path: str) -> str:
     """A plain file-system path for tools that need one (an embedded database)."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -15,9 +15,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import path_exists
 from ledgerlens.sinks.jdbc import replace_table
 from ledgerlens.sources.jdbc import jdbc_scan
-from ledgerlens.streaming.runner import path_exists
 
 
 @dataclass(frozen=True)
