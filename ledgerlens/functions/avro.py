@@ -267,6 +267,7 @@ def decoder(layout: Layout):
 
 
 def decode(c: Column, layout: Layout) -> Column:
+    """The decoded struct of a payload column (see :func:`decoder`)."""
     return decoder(layout)(c)
 
 

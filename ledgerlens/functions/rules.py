@@ -39,6 +39,8 @@ def num(name: str) -> Column:
 
 @dataclass(frozen=True)
 class Rule:
+    """One business rule: its code (O, L or D), its message and its predicate."""
+
     code: str
     message: str
     predicate: Callable[[], Column]
@@ -50,6 +52,8 @@ class Rule:
 
 @dataclass(frozen=True)
 class Profile:
+    """An ordered set of rules; the order is the order of messages in a decision."""
+
     name: str
     rules: tuple[Rule, ...]
 
@@ -58,6 +62,7 @@ class Profile:
 
 
 def overdraft(op_type: Callable[[], Column], value: str, balance: str) -> Callable[[], Column]:
+    """Predicate: a withdrawal whose amount is strictly above the balance sent with it."""
     return lambda: op_type() & (num(value) > num(balance))
 
 

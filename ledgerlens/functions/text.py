@@ -20,6 +20,7 @@ def replace_decimal_comma(c: Column) -> Column:
 
 
 def is_plain_decimal(c: Column, pattern: str = PLAIN_DECIMAL) -> Column:
+    """True when the text matches ``pattern`` (a plain decimal number by default)."""
     return c.rlike(pattern)
 
 

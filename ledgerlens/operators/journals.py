@@ -54,11 +54,13 @@ def unmatched_titles(lines: DataFrame) -> DataFrame:
 
 
 def sjr_decimals(lines: DataFrame) -> DataFrame:
+    """Per SCImago line: line_id, title, the SJR text and its two-place decimal."""
     rows = data_rows(lines, SCIMAGO)
     return rows.select("line_id", "title", F.col("sjr").alias("sjr_raw"), parse_decimal(F.col("sjr")).alias("scimago_value"))
 
 
 def jcs_floats(lines: DataFrame) -> DataFrame:
+    """Per JCS line: line_id, title and its three numbers as 32-bit floats."""
     rows = data_rows(lines, JCS)
     return rows.select(
         "line_id",

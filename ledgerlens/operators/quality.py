@@ -33,10 +33,12 @@ def flag_problems(df: DataFrame, checks: Sequence[tuple[str, Column]], keep: lis
 
 
 def blank(c: Column) -> Column:
+    """True for null, empty or white-space-only text."""
     return c.isNull() | c.rlike(BLANK)
 
 
 def txn_checks() -> list[tuple[str, Column]]:
+    """Checks of a transaction message, in reporting order."""
     value, balance = F.col("operation_value"), F.col("account_balance")
     return [
         ("id_null", F.col("id").isNull()),
@@ -48,6 +50,7 @@ def txn_checks() -> list[tuple[str, Column]]:
 
 
 def holder_checks() -> list[tuple[str, Column]]:
+    """Checks of a customer record, in reporting order."""
     age, score, tier = F.col("idade"), F.col("score_credito"), F.col("tipo_conta_corrente")
     return [
         ("age_missing", age.isNull()),
@@ -60,6 +63,7 @@ def holder_checks() -> list[tuple[str, Column]]:
 
 
 def post_checks() -> list[tuple[str, Column]]:
+    """Checks of a post, in reporting order."""
     return [
         ("author_missing", blank(F.col("nome"))),
         ("text_missing", blank(F.col("postagem"))),
@@ -69,6 +73,7 @@ def post_checks() -> list[tuple[str, Column]]:
 
 
 def lab_checks() -> list[tuple[str, Column]]:
+    """Typing checks of a notebook-form transaction, in reporting order."""
     data_op, saldo = F.col("data_op"), F.col("saldo_cli")
     return [
         ("data_op_invalid", data_op.isNotNull() & ~is_valid_datetime(data_op)),

@@ -15,6 +15,7 @@ MATCHED_FILE_NAME = "journals_matched.csv"
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking files' lines (``ranking_lines``)."""
     return read_table(spark, tables_dir, "ranking_lines")
 
 
@@ -32,39 +33,48 @@ def journals_matched(spark: SparkSession, tables_dir: str, export_file: str | No
 
 
 def count_matched_journals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of reconciled journal rows."""
     return journals.matched(lines(spark, tables_dir)).agg(F.count(F.lit(1)).alias("n"))
 
 
 def journals_unmatched_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JCS titles with no SCImago title equal after lower-casing, with how many JCS rows carry each."""
     return journals.unmatched_titles(lines(spark, tables_dir))
 
 
 def distinct_scimago_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (title, type, SJR as a decimal) of SCImago rows with an SJR field."""
     return journals.scimago_values(lines(spark, tables_dir))
 
 
 def distinct_jcs_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (title, impact factor as a decimal) of JCS rows."""
     return journals.jcs_values(lines(spark, tables_dir))
 
 
 def normalize_ranking_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's header fields with their normalised column names."""
     return header_fields(lines(spark, tables_dir))
 
 
 def parse_jcs_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JCS data lines as text columns under normalised names, blank-named columns included."""
     rows = data_rows(lines(spark, tables_dir), JCS)
     return rows.select("line_id", *[F.col(f"`{c}`") for c in JCS.columns])
 
 
 def parse_sjr_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each SCImago line's SJR text and its two-place decimal (null when unreadable)."""
     return journals.sjr_decimals(lines(spark, tables_dir))
 
 
 def parse_jcs_floats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each JCS line's Total Cites (decimal comma fixed), impact factor and Eigenfactor as 32-bit floats."""
     return journals.jcs_floats(lines(spark, tables_dir))
 
 
 def ranking_unparsable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric ranking fields whose text is not a number after the decimal-comma fix, for correction."""
     return journals.unparsable_values(lines(spark, tables_dir))
 
 

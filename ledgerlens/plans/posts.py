@@ -13,6 +13,7 @@ POST_COLUMNS = ["nome", "postagem", "data"]
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer posts table."""
     return read_table(spark, tables_dir, "posts")
 
 
@@ -23,14 +24,17 @@ def count_per_author(df: DataFrame) -> DataFrame:
 
 
 def posts_per_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per exact author name (null names form one group)."""
     return count_per_author(posts(spark, tables_dir))
 
 
 def posts_serial_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post with its spreadsheet day number turned into a calendar date."""
     return posts(spark, tables_dir).select(*POST_COLUMNS, serial_date(F.col("data")).alias("post_date"))
 
 
 def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts with missing or unusable fields, with every problem found."""
     return quality.flag_problems(posts(spark, tables_dir), quality.post_checks(), [*POST_COLUMNS, "src_file"])
 
 

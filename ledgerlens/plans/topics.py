@@ -30,6 +30,7 @@ def txn_topic(tables_dir: str) -> Topic:
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of the transactions topic."""
     return read_topic(spark, txn_topic(tables_dir))
 
 
@@ -44,10 +45,12 @@ def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_topic_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads carried by two or more records, with copies and first and last time."""
     return topics.duplicate_payloads(topic_records(spark, tables_dir))
 
 
 def topic_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: records, offset range and time range."""
     return topics.offset_ranges(topic_records(spark, tables_dir))
 
 

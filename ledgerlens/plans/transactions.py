@@ -18,10 +18,12 @@ from ledgerlens.sources.tables import read_table, spread
 
 
 def txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transaction messages table (``bank_txns``)."""
     return read_table(spark, tables_dir, "bank_txns")
 
 
 def holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer master table (``account_holders``)."""
     return read_table(spark, tables_dir, "account_holders")
 
 
@@ -31,6 +33,7 @@ def decide_txns_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages with a known customer and that customer's seven columns, values unchanged; unknown or null ids are dropped."""
     return joins.enrich(txns(spark, tables_dir), holders(spark, tables_dir))
 
 
@@ -41,18 +44,22 @@ def union_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def concat_customer_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer with at least one rule hit: every hit's message over all its messages, O's then L's then D's, joined with '/'."""
     return decisions.concat_customer_decisions(txns(spark, tables_dir), holders(spark, tables_dir), STREAM)
 
 
 def attach_customer_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every joined message with its customer's combined text (or N/A), attached by customer code."""
     return decisions.attach_customer_decisions(txns(spark, tables_dir), holders(spark, tables_dir), STREAM)
 
 
 def lookup_holders_for_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customers that at least one message refers to, each once."""
     return joins.lookup_holders(txns(spark, tables_dir), holders(spark, tables_dir))
 
 
 def unmatched_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages the customer join drops, with the reason (null_id or unknown_customer)."""
     return joins.unmatched(txns(spark, tables_dir), holders(spark, tables_dir))
 
 
@@ -75,35 +82,42 @@ def overdraft_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loan_offer_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers eligible for the personal-loan campaign: score 300 or more and tier exactly 'Ricão'."""
     rule = STREAM.rule("L")
     h = holders(spark, tables_dir)
     return h.where(rule.matches()).select("cod_cli", "nome", "tipo_conta_corrente", "score_credito", F.lit(rule.message).alias("message"))
 
 
 def debt_renegotiation_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers eligible for debt renegotiation: age 30 or more, or score 200 or less."""
     rule = STREAM.rule("D")
     h = holders(spark, tables_dir)
     return h.where(rule.matches()).select("cod_cli", "nome", "idade", "score_credito", F.lit(rule.message).alias("message"))
 
 
 def decision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decided messages per decision text."""
     return decisions.decision_counts(txns(spark, tables_dir), holders(spark, tables_dir), STREAM)
 
 
 def decision_counts_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decided messages per tier text (as stored) and decision text."""
     counts = decisions.decision_counts(txns(spark, tables_dir), holders(spark, tables_dir), STREAM, by=["tipo_conta_corrente"])
     return counts.select("tipo_conta_corrente", "decision", "n")
 
 
 def approx_distinct_customers_by_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per decision text (within 1% typically, exact for small counts)."""
     return decisions.approx_customers_by_decision(txns(spark, tables_dir), holders(spark, tables_dir), STREAM)
 
 
 def validate_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that break the record's rules (id, type, amounts, time), with every problem found."""
     return quality.flag_problems(txns(spark, tables_dir), quality.txn_checks(), TXN_COLUMNS)
 
 
 def validate_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose fields would mislead the rules (age, score, tier, account number), with every problem found."""
     return quality.flag_problems(holders(spark, tables_dir), quality.holder_checks(), ["cod_cli"])
 
 

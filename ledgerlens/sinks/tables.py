@@ -22,6 +22,8 @@ from ledgerlens.sources.jdbc import jdbc_scan
 
 @dataclass(frozen=True)
 class JdbcTable:
+    """A database table read whole and replaced whole."""
+
     url: str
     table: str
     properties: dict[str, str] = field(default_factory=dict)
@@ -35,6 +37,8 @@ class JdbcTable:
 
 @dataclass(frozen=True)
 class VersionedParquetTable:
+    """A Parquet table replaced by writing a new version; readers see the latest."""
+
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -55,6 +59,8 @@ class VersionedParquetTable:
 
 @dataclass(frozen=True)
 class ParquetSource:
+    """A Parquet table read whole."""
+
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -26,6 +26,8 @@ JCS_HEADER = "Rank;Full Journal Title;Total Cites;;Journal Impact Factor;Eigenfa
 
 @dataclass(frozen=True)
 class Ranking:
+    """One ranking: its name, the prefix of its files and its header line."""
+
     name: str
     file_prefix: str
     header: str
@@ -45,6 +47,7 @@ RANKINGS = (SCIMAGO, JCS)
 
 
 def of_ranking(lines: DataFrame, ranking: Ranking) -> DataFrame:
+    """The lines of one ranking's files."""
     return lines.where(F.col("file_name").startswith(ranking.file_prefix))
 
 

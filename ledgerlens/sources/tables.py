@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a table's Parquet file in a tables folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

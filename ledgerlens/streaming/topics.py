@@ -39,6 +39,7 @@ def decide_topic(
     profile: Profile = STREAM,
     max_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start the topic decision stream: decode, set bad payloads aside, join customers as they stand, decide, record and publish each micro-batch."""
     records = stream_topic(spark, source, max_per_trigger).select("partition", "offset", "timestamp", "value")
 
     def each(batch: DataFrame, batch_id: int) -> None:
