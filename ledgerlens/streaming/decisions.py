@@ -12,15 +12,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.rules import STREAM, Profile
-from ledgerlens.operators.decisions import attach_customer_decisions, decide_txns
+from ledgerlens.operators.decisions import attach_customer_decisions, decide_txns, decision_counts
 from ledgerlens.operators.joins import enrich
 from ledgerlens.streaming.runner import EpochFolders, start_foreach_batch
 
 HolderLoader = Callable[[], DataFrame]
 
+COUNTS = T.StructType([T.StructField("decision", T.StringType()), T.StructField("n", T.LongType())])
+
 
 def decide_stream(
     txns: DataFrame,
@@ -89,3 +92,30 @@ def decision_counts_stream(
         output.write(batch, batch_id)
 
     return start_foreach_batch(counts, each, checkpoint, trigger, output_mode="complete")
+
+
+def decision_counts_by_batch(
+    txns: DataFrame,
+    load_holders: HolderLoader,
+    output: EpochFolders,
+    checkpoint: str,
+    trigger: dict | None = None,
+    profile: Profile = STREAM,
+) -> StreamingQuery:
+    """Running counts per decision text for a customer table too large to broadcast.
+
+    Each micro-batch is reduced to (customer, overdraft flag) groups before the join, so a
+    hot customer collapses inside each task, and the join runs as an ordinary query with
+    adaptive skew handling. The batch's counts are added to the previous committed
+    snapshot and the whole table is restated as this batch's snapshot; a replayed batch
+    finds its snapshot committed and is skipped, so counts are neither lost nor doubled.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = decision_counts(batch, load_holders(), profile)
+        previous = output.read_latest(spark, COUNTS)
+        total = counts.unionByName(previous).groupBy("decision").agg(F.sum("n").cast("bigint").alias("n"))
+        output.write(total, batch_id)
+
+    return start_foreach_batch(txns, each, checkpoint, trigger)
