@@ -22,14 +22,32 @@ from ledgerlens.sources.jdbc import jdbc_scan
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A database table read whole and replaced whole."""
+    """A database table read whole and replaced whole.
+
+    ``ranges`` = (column, lower, upper, parts) reads a large table in ``parts`` parallel
+    range queries over a numeric column instead of through one connection; rows outside
+    the bounds still land in the first or last range.
+    """
 
     url: str
     table: str
     properties: dict[str, str] = field(default_factory=dict)
+    ranges: tuple[str, int, int, int] | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return jdbc_scan(spark, self.url, table=self.table, properties=self.properties)
+        if self.ranges is None:
+            return jdbc_scan(spark, self.url, table=self.table, properties=self.properties)
+        column, lower, upper, parts = self.ranges
+        return jdbc_scan(
+            spark,
+            self.url,
+            table=self.table,
+            properties=self.properties,
+            partition_column=column,
+            lower_bound=lower,
+            upper_bound=upper,
+            num_partitions=parts,
+        )
 
     def replace(self, df: DataFrame, skip_empty: bool = True) -> bool:
         return replace_table(df, self.url, self.table, self.properties, skip_empty=skip_empty)
