@@ -28,7 +28,7 @@ _HOLDER_FIELDS = ACCOUNT_HOLDERS.fields
 DECIDED_SCHEMA = T.StructType([*_TXN_FIELDS, *_HOLDER_FIELDS, T.StructField("decision", T.StringType())])
 ENRICHED_SCHEMA = T.StructType([*_TXN_FIELDS, *_HOLDER_FIELDS, T.StructField("batch_id", T.LongType())])
 GRAIN_SCHEMA = T.StructType([*DECIDED_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-COUNTS_SCHEMA = T.StructType([T.StructField("decision", T.StringType()), T.StructField("n", T.LongType())])
+COUNTS_SCHEMA = sd.COUNTS
 AUTHOR_COUNTS_SCHEMA = T.StructType([T.StructField("nome", T.StringType()), T.StructField("n", T.LongType())])
 TOPIC_DECIDED_SCHEMA = T.StructType(
     [
