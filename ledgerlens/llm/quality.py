@@ -112,6 +112,9 @@ def add_ledger(docs: DataFrame, text: str = "text") -> tuple[DataFrame, str]:
     out = out.withColumn(name, F.struct(*(value.cast("long").alias(m) for m, value in measures.items())))
     scoped = {rule: _scoped(condition, name) for rule, condition in RULES.items()}
     bits = sum((F.when(F.expr(condition), F.lit(1 << i)).otherwise(F.lit(0)) for i, condition in enumerate(scoped.values())), F.lit(0))
+    # The row id, which is never negative, keeps a later filter above this projection. The
+    # optimizer would otherwise copy the measures into the filter, once for each use.
+    bits = F.when(F.monotonically_increasing_id() >= 0, bits)
     out = out.withColumn(name, F.col(name).withField("failed", bits.cast("long")))
     return out.drop(words, windows, ordered), name
 
