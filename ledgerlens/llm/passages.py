@@ -148,7 +148,8 @@ def _settle_crowded(segments: DataFrame, window: int) -> DataFrame:
 def repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Places of repeated windows in ``docs``, which has a ``row`` for each text: (row, at), without repeats."""
     runs = written(_runs(docs, window), "segments")
-    twice = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # As a table of its own it lets the join below split an anchor that very many texts share.
+    twice = written(runs.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated-anchors")
     runs = written(runs.join(twice, "anchor"), "repeated-segments")
 
     kinds = written(runs.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "at")).alias("one")), "distinct-segments")
