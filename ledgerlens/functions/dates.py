@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'yyyy-MM-dd HH:mm:ss' exactly: four-digit year, two-digit fields, one space.
-DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Day zero of spreadsheet serial dates (serial 46023 is 2026-01-01).
 SERIAL_DAY_ZERO = "1899-12-30"
@@ -19,10 +19,10 @@ def parse_datetime_ntz(c: Column) -> Column:
     (no 30 February, month 13, hour 24 or second 60).
     """
     def part(start: int, length: int) -> Column:
-        return F.substring(c, start, length).cast("int")
+        return F.substring(c, start, length).try_cast("int")
 
     built = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    return F.when(c.rlike(DATETIME_SHAPE) & (F.substring(c, 18, 2).cast("int") < 60), built)
+    return F.when(c.rlike(DATETIME_SHAPE) & (F.substring(c, 18, 2).try_cast("int") < 60), built)
 
 
 def is_valid_datetime(c: Column) -> Column:

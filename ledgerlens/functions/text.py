@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, ASCII digits, optional '.' and more digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The same, with optional surrounding spaces.
-SPACED_DECIMAL = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+SPACED_DECIMAL = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
 def replace_decimal_comma(c: Column) -> Column:
@@ -41,7 +41,7 @@ def parse_grouped_decimal(c: Column, group: str = ",", decimal: str = ".", preci
     as is text that is not such a number. Rounds half away from zero.
     """
     g, d = re.escape(group), re.escape(decimal)
-    shape = rf"^[+-]?[0-9]{{1,3}}({g}[0-9]{{3}})*({d}[0-9]+)?$|^[+-]?[0-9]+({d}[0-9]+)?$"
+    shape = rf"^[+-]?[0-9]{{1,3}}({g}[0-9]{{3}})*({d}[0-9]+)?\z|^[+-]?[0-9]+({d}[0-9]+)?\z"
     plain = F.replace(F.replace(c, F.lit(group), F.lit("")), F.lit(decimal), F.lit("."))
     return F.when(c.rlike(shape), plain.try_cast(f"decimal({precision},{scale})"))
 

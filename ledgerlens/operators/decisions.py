@@ -22,7 +22,7 @@ from ledgerlens.functions.rules import (
     hits,
     repeated_messages,
 )
-from ledgerlens.operators.joins import MAX_BROADCAST_ROWS, dimension, enrich, has_at_most
+from ledgerlens.operators.joins import enrich
 from ledgerlens.schemas import HOLDER_COLUMNS, TXN_COLUMNS
 
 # Rules of the stream profile that read the message; the others read the customer only.
@@ -38,12 +38,11 @@ def decide_txns(
     txns: DataFrame,
     holders: DataFrame,
     profile: Profile = STREAM,
-    bounded: bool | None = None,
     txn_columns: list[str] | None = None,
 ) -> DataFrame:
     """Messages with a known customer: the message columns (default the six of the
     record), seven customer columns and the per-message decision."""
-    return decide(enrich(txns, holders, bounded, txn_columns), profile)
+    return decide(enrich(txns, holders, txn_columns), profile)
 
 
 def rule_hits(df: DataFrame, profile: Profile, keep: list[str]) -> DataFrame:
@@ -67,12 +66,12 @@ def _message_groups(txns: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
-def decided_groups(txns: DataFrame, holders: DataFrame, profile: Profile = STREAM, bounded: bool | None = None) -> DataFrame:
+def decided_groups(txns: DataFrame, holders: DataFrame, profile: Profile = STREAM) -> DataFrame:
     """Joined messages reduced to (customer, overdraft flag) groups with count ``n`` and
     the decision every message of the group carries. Equivalent, group for group, to
     the per-message decisions; built for counts over very many messages."""
     groups = _message_groups(txns, profile)
-    joined = groups.join(dimension(holders, bounded), groups["id"] == F.col("cod_cli"), "inner")
+    joined = groups.join(holders, groups["id"] == F.col("cod_cli"), "inner")
     parts = [(profile.rule("O").message, F.col("o_hit") == 1)]
     parts += [(r.message, r.matches()) for r in profile.rules if r.code not in MESSAGE_RULES]
     return joined.select(*HOLDER_COLUMNS, "n", decision_from_flags(parts).alias("decision"))
@@ -97,7 +96,7 @@ def approx_customers_by_decision(txns: DataFrame, holders: DataFrame, profile: P
 
 
 def customer_hit_counts(
-    txns: DataFrame, holders: DataFrame, profile: Profile = STREAM, bounded: bool | None = None, keep: list[str] | None = None
+    txns: DataFrame, holders: DataFrame, profile: Profile = STREAM, keep: list[str] | None = None
 ) -> DataFrame:
     """Per joined customer: the ``keep`` customer columns (default cod_cli) and the number
     of hits of each rule (k_O, k_L, k_D)."""
@@ -106,7 +105,7 @@ def customer_hit_counts(
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum(flag(profile.rule("O"))).alias("k_O"))
     )
-    joined = per_customer.join(dimension(holders, bounded), per_customer["id"] == F.col("cod_cli"), "inner")
+    joined = per_customer.join(holders, per_customer["id"] == F.col("cod_cli"), "inner")
     counts = [F.col("k_O").cast("bigint").alias("k_O")]
     counts += [
         F.when(r.matches(), F.col("n")).otherwise(F.lit(0)).cast("bigint").alias(f"k_{r.code}")
@@ -128,7 +127,7 @@ def concat_customer_decisions(txns: DataFrame, holders: DataFrame, profile: Prof
     return counts.select("cod_cli", customer_text(profile).alias("decision")).where(F.col("decision").isNotNull())
 
 
-def attach_customer_decisions(txns: DataFrame, holders: DataFrame, profile: Profile = STREAM, bounded: bool | None = None) -> DataFrame:
+def attach_customer_decisions(txns: DataFrame, holders: DataFrame, profile: Profile = STREAM) -> DataFrame:
     """Each joined message with its customer's combined text (N/A without hits),
     attached by customer code.
 
@@ -136,9 +135,7 @@ def attach_customer_decisions(txns: DataFrame, holders: DataFrame, profile: Prof
     counts (fixed width, one row per customer); the text is built after the join, so
     nothing of unbounded size is broadcast.
     """
-    if bounded is None:
-        bounded = has_at_most(holders, MAX_BROADCAST_ROWS)
-    extended = customer_hit_counts(txns, holders, profile, bounded, keep=HOLDER_COLUMNS)
-    joined = txns.join(dimension(extended, bounded), txns["id"] == F.col("cod_cli"), "inner")
+    extended = customer_hit_counts(txns, holders, profile, keep=HOLDER_COLUMNS)
+    joined = txns.join(extended, txns["id"] == F.col("cod_cli"), "inner")
     text = F.coalesce(customer_text(profile), F.lit(NO_DECISION))
     return joined.select(*TXN_COLUMNS, *HOLDER_COLUMNS, text.alias("decision"))

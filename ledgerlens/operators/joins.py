@@ -1,9 +1,9 @@
 """Joins of transaction facts to the customer dimension.
 
-The dimension is broadcast only after a bounded row count proves it small (the count
-reads at most ``max_rows + 1`` rows per partition). A larger dimension is joined with a
-sort-merge join, where adaptive execution splits the partitions of hot customers (one
-customer may hold a third of the messages) instead of letting one task take them all.
+Spark broadcasts the dimension when its size in bytes is within
+``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined with a sort-merge join,
+where adaptive execution splits the partitions of hot customers (one customer may hold a
+third of the messages) instead of letting one task take them all.
 """
 
 from __future__ import annotations
@@ -13,46 +13,19 @@ from pyspark.sql import functions as F
 
 from ledgerlens.schemas import HOLDER_COLUMNS, TXN_COLUMNS
 
-# Largest dimension broadcast to every task, in rows (about 100 bytes each).
-MAX_BROADCAST_ROWS = 500_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The count reads no columns (a Parquet scan then reads only row-group metadata) and
-    each partition stops after ``max_rows + 1`` rows, so the check stays cheap on a
-    dimension of any size.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def dimension(dim: DataFrame, bounded: bool | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when its size is proven within ``max_rows``."""
-    if bounded is None:
-        bounded = has_at_most(dim, max_rows)
-    return F.broadcast(dim) if bounded else dim
-
 
 def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    how: str = "inner",
-    bounded: bool | None = None,
-    max_rows: int = MAX_BROADCAST_ROWS,
+    facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner"
 ) -> DataFrame:
     """Equi-join facts to a dimension; null keys never match."""
-    right = dimension(dim, bounded, max_rows)
-    return facts.join(right, facts[fact_key] == right[dim_key], how)
+    return facts.join(dim, facts[fact_key] == dim[dim_key], how)
 
 
-def enrich(txns: DataFrame, holders: DataFrame, bounded: bool | None = None, txn_columns: list[str] | None = None) -> DataFrame:
+def enrich(txns: DataFrame, holders: DataFrame, txn_columns: list[str] | None = None) -> DataFrame:
     """Transaction messages with their customer's seven columns; messages of unknown or
     null customers are dropped. Repeated messages give repeated rows."""
     cols = txn_columns or TXN_COLUMNS
-    joined = join_dimension(txns, holders, "id", "cod_cli", "inner", bounded)
+    joined = join_dimension(txns, holders, "id", "cod_cli", "inner")
     return joined.select(*cols, *HOLDER_COLUMNS)
 
 
@@ -66,9 +39,9 @@ def lookup_holders(txns: DataFrame, holders: DataFrame) -> DataFrame:
     return holders.join(ids, holders["cod_cli"] == ids["id"], "left_semi")
 
 
-def unmatched(txns: DataFrame, holders: DataFrame, bounded: bool | None = None) -> DataFrame:
+def unmatched(txns: DataFrame, holders: DataFrame) -> DataFrame:
     """Messages the customer join drops, with ``reason`` null_id or unknown_customer."""
     keys = holders.select("cod_cli")
-    dropped = join_dimension(txns, keys, "id", "cod_cli", "left_anti", bounded)
+    dropped = join_dimension(txns, keys, "id", "cod_cli", "left_anti")
     reason = F.when(F.col("id").isNull(), F.lit("null_id")).otherwise(F.lit("unknown_customer"))
     return dropped.select(*TXN_COLUMNS, reason.alias("reason"))

@@ -116,19 +116,25 @@ def wide(lines: DataFrame) -> DataFrame:
         F.col("`citable_docs_(3years)`").alias("Citable_Docs_3_years"),
         parse_float(F.col("`cites_doc_(2years)`"), comma=True).alias("Cites_Doc_2_years"),
         parse_float(F.col("ref_doc"), comma=True).alias("Ref_Doc"),
+        F.col("sourceid").alias("Sourceid"),
+        F.col("issn").alias("Issn"),
+        F.col("country").alias("Country"),
+        F.col("publisher").alias("Publisher"),
+        F.col("categories").alias("Categories"),
     )
     return jcs.join(sci, jcs["Title_JCS"] == sci["Title_SCI"], "left")
 
 
 def infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
     """The narrowest type all non-null texts of each column fit: int, bigint, double or
-    string. One aggregation over the data; one row per column with its type."""
+    string; a column without any text is a string. One aggregation over the data; one row per column with its type."""
     checks = []
     for c in columns:
         col = F.col(f"`{c}`")
         for t in ("int", "bigint", "double"):
-            fits = col.isNull() | col.try_cast(t).isNotNull()
-            checks.append(F.min(fits.cast("int")).alias(f"{c}|{t}"))
+            # Null for a null text, which the minimum leaves out.
+            fits = F.when(col.isNotNull(), col.try_cast(t).isNotNull().cast("int"))
+            checks.append(F.min(fits).alias(f"{c}|{t}"))
     row = df.agg(*checks)
     entries = []
     for c in columns:

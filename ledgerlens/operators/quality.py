@@ -17,7 +17,7 @@ from ledgerlens.functions.text import SPACED_DECIMAL, parse_double
 
 # Account tiers of the customer master, in composed Unicode form.
 KNOWN_TIERS = ("Povão", "Ricão", "Chefão")
-ACCOUNT_NUMBER = r"^[0-9]{5}-[0-9]$"
+ACCOUNT_NUMBER = r"^[0-9]{5}-[0-9]\z"
 # Text made only of white space (Unicode-aware), or empty.
 BLANK = r"(?U)^\s*$"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import journals
 from ledgerlens.session import work_dir
-from ledgerlens.sinks.files import csv_single_file_sink
+from ledgerlens.sinks.files import csv_single_file_sink, csv_sink
 from ledgerlens.sources.rankings import JCS, RANKINGS, data_rows, header_fields
 from ledgerlens.sources.tables import read_table
 
@@ -78,9 +78,14 @@ def ranking_unparsable_values(spark: SparkSession, tables_dir: str) -> DataFrame
     return journals.unparsable_values(lines(spark, tables_dir))
 
 
-def journals_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every JCS row, cleaned, left-joined to the SCImago rows of the same exact title."""
-    return journals.wide(lines(spark, tables_dir))
+def journals_wide(spark: SparkSession, tables_dir: str, export_folder: str | None = None) -> DataFrame:
+    """Every JCS row, cleaned, left-joined to the SCImago rows of the same exact title;
+    also exported as CSV part files, by default under the session's checkpoint folder."""
+    staged = work_dir(spark, "journals-wide")
+    journals.wide(lines(spark, tables_dir)).write.parquet(staged)
+    joined = spark.read.parquet(staged)
+    csv_sink(joined, export_folder or work_dir(spark, "journals-wide-csv"))
+    return joined
 
 
 def infer_ranking_types(spark: SparkSession, tables_dir: str) -> DataFrame:

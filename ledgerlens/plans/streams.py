@@ -21,8 +21,6 @@ from ledgerlens.streaming import posts as sp
 from ledgerlens.streaming import topics as st
 from ledgerlens.streaming.runner import AVAILABLE_NOW, EpochFolders, run_to_end
 
-STREAM_TIMEOUT_SECONDS = 3600
-
 _TXN_FIELDS = BANK_TXNS.fields
 _HOLDER_FIELDS = ACCOUNT_HOLDERS.fields
 DECIDED_SCHEMA = T.StructType([*_TXN_FIELDS, *_HOLDER_FIELDS, T.StructField("decision", T.StringType())])
@@ -55,7 +53,7 @@ def decide_txns_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "decide-file-stream")
     out = EpochFolders(f"{base}/out")
     q = sd.decide_stream(_txn_stream(spark, tables_dir), _holder_loader(spark, tables_dir), out, f"{base}/checkpoint", AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_SECONDS)
+    run_to_end(q)
     return out.read_all(spark, DECIDED_SCHEMA)
 
 
@@ -64,7 +62,7 @@ def decide_customer_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "customer-grain")
     out = EpochFolders(f"{base}/out")
     q = sd.customer_grain_stream(_txn_stream(spark, tables_dir), _holder_loader(spark, tables_dir), out, f"{base}/checkpoint", AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_SECONDS)
+    run_to_end(q)
     return out.read_all(spark, GRAIN_SCHEMA)
 
 
@@ -73,7 +71,7 @@ def enrich_stream_current_holders(spark: SparkSession, tables_dir: str) -> DataF
     base = work_dir(spark, "enrich-current")
     out = EpochFolders(f"{base}/out")
     q = sd.enrich_current_stream(_txn_stream(spark, tables_dir), _holder_loader(spark, tables_dir), out, f"{base}/checkpoint", AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_SECONDS)
+    run_to_end(q)
     return out.read_all(spark, ENRICHED_SCHEMA)
 
 
@@ -83,7 +81,7 @@ def decision_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = EpochFolders(f"{base}/out")
     holders = read_table(spark, tables_dir, "account_holders")
     q = sd.decision_counts_stream(_txn_stream(spark, tables_dir), holders, out, f"{base}/checkpoint", AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_SECONDS)
+    run_to_end(q)
     return out.read_latest(spark, COUNTS_SCHEMA)
 
 
@@ -93,7 +91,7 @@ def posts_per_author_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = EpochFolders(f"{base}/out")
     posts = stream_table(spark, tables_dir, "posts", POSTS_WITH_SOURCE)
     q = sp.author_counts_stream(posts, out, f"{base}/checkpoint", AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_SECONDS)
+    run_to_end(q)
     return sp.latest_counts(spark, out, AUTHOR_COUNTS_SCHEMA)
 
 
@@ -113,7 +111,7 @@ def run_topic_decisions(spark: SparkSession, tables_dir: str, base: str, trigger
         f"{base}/checkpoint",
         trigger or AVAILABLE_NOW,
     )
-    run_to_end(q, STREAM_TIMEOUT_SECONDS)
+    run_to_end(q)
     return results.read_all(spark, TOPIC_DECIDED_SCHEMA)
 
 

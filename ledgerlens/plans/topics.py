@@ -17,7 +17,7 @@ from ledgerlens.schemas import DECISION_RECORD, TXN_COLUMNS, TXN_RECORD
 from ledgerlens.session import work_dir
 from ledgerlens.sinks.topics import publish
 from ledgerlens.sources import envelopes
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, table_pattern
 from ledgerlens.sources.topics import Topic, read_topic
 
 TXN_TOPIC = "bank.txn.events"
@@ -26,7 +26,7 @@ DECISION_TOPIC = "bank.txn.decisions"
 
 def txn_topic(tables_dir: str) -> Topic:
     """The transactions topic as held in the tables folder."""
-    return Topic(TXN_TOPIC, log_dir=tables_dir, log_glob="txn_topic.parquet")
+    return Topic(TXN_TOPIC, log_dir=table_pattern(tables_dir, "txn_topic"))
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,21 @@ def topic_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "txn_envelopes", spread_out=True)
+    # A field name that comes twice is valid JSON; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return read_table(spark, tables_dir, "txn_envelopes")
+
+
+def _publishable(spark: SparkSession, tables_dir: str, quarantine: str | None) -> DataFrame:
+    """The elements of readable documents that make a message. Everything else is written
+    under ``quarantine``, by default in the session's checkpoint folder: unreadable
+    ``documents`` with their reason, and the places of other ``elements``."""
+    quarantine = quarantine or work_dir(spark, "envelope-quarantine")
+    bad_envelopes(spark, tables_dir).write.parquet(f"{quarantine}/documents")
+    usable = F.col("element_valid") & F.col("agency").isNotNull() & F.col("date").isNotNull()
+    rows = envelopes.elements(_envelopes(spark, tables_dir))
+    rows.where(~usable).select("doc_id", "position").write.parquet(f"{quarantine}/elements")
+    return rows.where(usable)
 
 
 def unwrap_txn_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,31 +90,27 @@ def invalid_envelope_elements(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows.where(~F.col("element_valid")).select("doc_id", "file_name", "position")
 
 
-def decide_envelope_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decide_envelope_txns(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Envelope transactions decided as the topic consumer would: elements with an
     agency and a date, joined to customers, stream profile."""
-    rows = envelopes.elements(_envelopes(spark, tables_dir)).where(
-        F.col("element_valid") & F.col("agency").isNotNull() & F.col("date").isNotNull()
-    )
+    rows = _publishable(spark, tables_dir, quarantine)
     holders = read_table(spark, tables_dir, "account_holders")
     return decisions.decide_txns(rows, holders, STREAM, txn_columns=["doc_id", "position", *TXN_COLUMNS])
 
 
-def envelope_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def envelope_messages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """doc_id, position and the Avro value of every publishable envelope element."""
-    rows = envelopes.elements(_envelopes(spark, tables_dir)).where(
-        F.col("element_valid") & F.col("agency").isNotNull() & F.col("date").isNotNull()
-    )
+    rows = _publishable(spark, tables_dir, quarantine)
     return avro.with_encoded(rows, TXN_RECORD, keep=["doc_id", "position"])
 
 
-def publish_envelopes_to_topic(spark: SparkSession, tables_dir: str, target: Topic | None = None) -> DataFrame:
+def publish_envelopes_to_topic(spark: SparkSession, tables_dir: str, target: Topic | None = None, quarantine: str | None = None) -> DataFrame:
     """Publish one keyless Avro message per valid envelope element and return what was
     published (doc_id, position, value). Without a target, messages go to a message
     log under the session's checkpoint folder."""
     target = target or Topic(TXN_TOPIC, log_dir=work_dir(spark, "published-envelopes"))
     staged = work_dir(spark, "envelope-messages")
-    envelope_messages(spark, tables_dir).write.parquet(staged)
+    envelope_messages(spark, tables_dir, quarantine).write.parquet(staged)
     messages = spark.read.parquet(staged)
     publish(messages, target)
     return messages

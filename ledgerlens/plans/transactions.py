@@ -14,7 +14,7 @@ from ledgerlens.functions import avro
 from ledgerlens.functions.rules import MSG_DEBT_RENEGOTIATION, MSG_LOAN_OFFER, MSG_OVERDRAFT, STREAM
 from ledgerlens.operators import decisions, joins, quality
 from ledgerlens.schemas import DECISION_RECORD, TXN_COLUMNS, TXN_RECORD
-from ledgerlens.sources.tables import read_table, spread
+from ledgerlens.sources.tables import read_table
 
 
 def txns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def validate_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_txns_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bare Avro datum per message whose id fits 32 bits."""
-    return avro.with_encoded(spread(txns(spark, tables_dir)).where(avro.encodable(TXN_RECORD)), TXN_RECORD)
+    return avro.with_encoded(txns(spark, tables_dir).where(avro.encodable(TXN_RECORD)), TXN_RECORD)
 
 
 def txns_not_encodable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def txns_not_encodable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_decisions_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bare Avro datum of the 14-field decision record per decided message."""
-    decided = decisions.decide_txns(spread(txns(spark, tables_dir)), holders(spark, tables_dir), STREAM)
+    decided = decisions.decide_txns(txns(spark, tables_dir), holders(spark, tables_dir), STREAM)
     return avro.with_encoded(decided.where(avro.encodable(DECISION_RECORD)), DECISION_RECORD)
 
 

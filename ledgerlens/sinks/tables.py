@@ -13,9 +13,8 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlens.session import path_exists
+from ledgerlens.session import folder_names, path_exists
 from ledgerlens.sinks.jdbc import replace_table
 from ledgerlens.sources.jdbc import jdbc_scan
 
@@ -60,9 +59,10 @@ class VersionedParquetTable:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        df = spark.read.parquet(self.path)
-        latest = df.agg(F.max("version").alias("version"))
-        return df.join(latest, "version", "left_semi").drop("version")
+        versions = [name for name in folder_names(spark, self.path) if name.startswith("version=")]
+        complete = [name for name in versions if path_exists(spark, f"{self.path}/{name}/_SUCCESS")]
+        latest = max(complete, key=lambda name: int(name.removeprefix("version=")))
+        return spark.read.parquet(f"{self.path}/{latest}")
 
     def replace(self, df: DataFrame, skip_empty: bool = True) -> bool:
         if skip_empty and df.isEmpty():

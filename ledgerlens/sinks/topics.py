@@ -6,6 +6,8 @@ for a broker where none is reachable and keeps the same reader code.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,30 @@ def _messages(df: DataFrame, value: str, topic: Topic) -> DataFrame:
     return df.select(F.lit(None).cast("binary").alias("key"), F.col(value).alias("value"), F.lit(topic.name).alias("topic"))
 
 
+def _logged(messages: DataFrame) -> DataFrame:
+    """Messages with the place and time that a broker would give them.
+
+    A task's messages form one partition. Offsets count on from the clock's nanoseconds, so
+    they keep rising from one publishing to the next and, as a broker's may, leave gaps.
+    """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return messages.select(
+        "*",
+        F.spark_partition_id().alias("partition"),
+        (F.lit(time.time_ns()) + row_in_task).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def publish(df: DataFrame, topic: Topic, value: str = "value") -> None:
     """Publish one keyless message per row, appending to the topic.
 
     Delivery is at least once, as with Kafka: a replayed micro-batch publishes again.
     """
-    msgs = _messages(df, value, topic)
+    messages = _messages(df, value, topic)
     if topic.servers:
-        msgs.write.format("kafka").option("kafka.bootstrap.servers", topic.servers).option("topic", topic.name).save()
+        writer = messages.write.format("kafka").options(**dict(topic.options))
+        writer.option("kafka.bootstrap.servers", topic.servers).option("topic", topic.name).save()
         return
-    msgs.write.mode("append").parquet(topic.log_dir)
+    _logged(messages).write.mode("append").parquet(topic.log_dir)

@@ -19,6 +19,9 @@ INT32_MAX = 2**31 - 1
 
 NOT_JSON = "not_json"
 NO_ARRAY = "no_customers_array"
+TOO_LARGE = "too_large"
+# Largest document that the parser takes, less the brackets around it.
+MAX_BYTES = 128 * 1024 * 1024 - 16
 
 # Element fields of a transaction record and their JSON kinds.
 ELEMENT_FIELDS = [
@@ -59,12 +62,17 @@ def _field_value(v: Column, kind: str) -> Column:
 def parse_documents(envelopes: DataFrame, body: str = "body", field: str = "customers") -> DataFrame:
     """Adds ``doc`` (VARIANT or null), ``items`` (ARRAY<VARIANT> or null) and ``reason``
     (null for a valid document, else why it cannot be read)."""
-    doc = F.try_parse_json(F.col(body))
-    with_doc = envelopes.withColumn("doc", doc)
+    # The parser stops at the end of the first value. Inside brackets and as a field, text
+    # after it is an error in at least one of the two.
+    text = F.col(body)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    with_doc = envelopes.withColumn("doc", F.when(in_object.isNotNull(), F.variant_get(in_array, "$[0]", "variant")))
     items = F.try_variant_get(F.col("doc"), f"$.{field}", "array<variant>")
     return with_doc.withColumn("items", items).withColumn(
         "reason",
-        F.when(F.col("doc").isNull(), F.lit(NOT_JSON)).when(F.col("items").isNull(), F.lit(NO_ARRAY)),
+        F.when(F.col("doc").isNull() & (F.octet_length(text) > MAX_BYTES), F.lit(TOO_LARGE))
+        .when(F.col("doc").isNull(), F.lit(NOT_JSON)).when(F.col("items").isNull(), F.lit(NO_ARRAY)),
     )
 
 

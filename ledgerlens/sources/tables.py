@@ -11,38 +11,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = False) -> DataFrame:
-    """A batch read of one table; filters and projections reach the Parquet scan.
+def table_pattern(folder: str, name: str) -> str:
+    """A pattern for one table, stored as a file or as a folder of part files.
 
-    With ``spread_out`` an input that arrives in fewer partitions than there are cores
-    (a small file written as one row group) is spread over all cores first; a large
-    input, already split many ways, is read as it is.
+    A stream only watches folders and patterns, never a single file by its own path.
     """
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if spread_out else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over every core when it has fewer partitions; left as
-    it is otherwise, so a large input is never shuffled for this. Worth it only before
-    heavy per-row work (parsing, encoding, Python); a cheap join is faster unspread.
-    A stream is left as it is."""
-    if df.isStreaming:
-        return df
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions >= parallelism:
-        return df
-    return df.repartition(parallelism)
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A batch read of one table; filters and projections reach the Parquet scan."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the table's files. A file source watches folders, so the folder is
-    watched with a glob that admits only this table's file(s)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stream of the table's files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table_pattern(folder, name))

@@ -17,20 +17,17 @@ from ledgerlens.schemas import TOPIC_RECORDS
 class Topic:
     """A Kafka topic (``servers`` set) or a message log folder (``log_dir`` set).
 
-    ``log_glob`` restricts a log folder to matching file names.
+    ``log_dir`` may be a pattern when the log is only read. ``options`` are connection
+    settings, such as a login, for reading and publishing alike.
     """
 
     name: str
     servers: str | None = None
     log_dir: str | None = None
-    log_glob: str | None = None
     options: tuple[tuple[str, str], ...] = ()
 
     def _log_reader(self, reader):
-        reader = reader.schema(TOPIC_RECORDS)
-        if self.log_glob:
-            reader = reader.option("pathGlobFilter", self.log_glob)
-        return reader
+        return reader.schema(TOPIC_RECORDS)
 
 
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:

@@ -87,7 +87,7 @@ def test_hot_customer_is_split_when_not_broadcast(spark, sf001, duck001):
         spark.conf.set(k, v)
     try:
         txns = read_table(spark, sf001, "bank_txns").repartition(8)
-        decided = decide_txns(txns, read_table(spark, sf001, "account_holders"), bounded=False)
+        decided = decide_txns(txns, read_table(spark, sf001, "account_holders"))
         decided.collect()
         final = plan_text(decided, "simple")
         assert "SortMergeJoin(skew=true)" in final

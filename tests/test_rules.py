@@ -51,12 +51,12 @@ def test_stream_profile_edges(spark, row, expected):
 
 def test_worked_examples(spark):
     """Two messages per profile whose decisions were worked out by hand."""
-    assert decisions_of(spark, [(0, 401.8, 3988.0, 55, "Chefão", 274), (1, 999.8, 800.0, 36, "Povão", 614)], STREAM_ROW, STREAM) == [
+    assert decisions_of(spark, [(0, 20.0, 75.5, 31, "Povão", 450), (1, 90.0, 15.0, 64, "Chefão", 210)], STREAM_ROW, STREAM) == [
         D,
         f"{O}/{D}",
     ]
     lab_schema = "tipo_op string, trans_value double, saldo_cli double, idade int, tipo_conta_corrente string, score_credito int"
-    lab_rows = [("Deposito", 323.23, 1033.06, 60, "Povão", 39), ("Saque", 213.22, 10.33, 80, "Ricão", 267)]
+    lab_rows = [("Deposito", 40.0, 500.0, 47, "Chefão", 120), ("Saque", 61.0, 9.5, 52, "Povão", 180)]
     assert decisions_of(spark, lab_rows, lab_schema, LAB) == [D, f"{O}/{D}"]
 
 

@@ -88,15 +88,14 @@ def test_counts_pre_aggregate_before_the_join(spark, sf001):
 
 
 def test_large_dimension_falls_back_to_shuffle_join(spark, sf001, duck001):
-    """Beyond the row bound the dimension is not broadcast; the result is unchanged."""
-    from ledgerlens.operators import decisions, joins
+    """Beyond Spark's size threshold the dimension is not broadcast; the result is unchanged."""
+    from ledgerlens.operators import decisions
 
     txns, holders = T.txns(spark, sf001), T.holders(spark, sf001)
-    assert not joins.has_at_most(holders, 10)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        decided = decisions.decide_txns(txns, holders, bounded=False)
+        decided = decisions.decide_txns(txns, holders)
         assert "SortMergeJoin" in plan_text(decided)
         assert_same_rows(decided, duck001, T.DECIDED_TXNS_SQL)
     finally:
