@@ -12,11 +12,12 @@ text is an empty one, which has no ids. Any text decodes to itself.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ NO_RANK = np.iinfo(np.int32).max
 #: Words merged together; few enough to stay in the processor's cache.
 BLOCK = 1 << 14
 #: Words whose ids a Python worker remembers; beyond it, the memory starts anew.
-MEMORY = 700_000
+MEMORY = 900_000
 #: Splits a text into words for a byte-level vocabulary. White space is Unicode's, without the ASCII separators.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
@@ -42,6 +43,10 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+#: A space between two characters that aren't white space.
+SINGLE_SPACE = re.compile(r" (?=\S)(?<=\S )")
+
+
 class Merges:
     """The merge rules of a vocabulary, searchable by pairs of ids."""
 
@@ -122,34 +127,50 @@ class ByteLevelBpe:
             _coders[definition] = cls(definition)
         return _coders[definition]
 
-    def _words(self, text: str) -> list[str]:
-        """The words and special tokens of a text, in order."""
-        words, start = [], 0
-        for found in self.specials.finditer(text):
-            words += WORDS.findall(text[start : found.start()])
-            words.append(found.group())
-            start = found.end()
-        return words + WORDS.findall(text[start:] if start else text)
+    def _parts(self, text: str) -> list[str]:
+        """The text cut at single spaces, where words never join, and around special tokens.
+
+        A part stands for itself after a space. What no space precedes is marked by a line
+        feed, with which no other part begins.
+        """
+        if not text:
+            return []
+        found = self.specials.search(text)
+        if found:
+            return [*self._parts(text[: found.start()]), "\n" + found.group(), *self._parts(text[found.end() :])]
+        parts = SINGLE_SPACE.split(text)
+        parts[0] = "\n" + parts[0]
+        return parts
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         for block in blocks(texts):
-            split = [self._words(text) for text in block]
+            split = [self._parts(text) for text in block]
             if len(self.known) > MEMORY:
                 self.known.clear()
             if not self.known:
-                self.known |= self.special
+                self.known |= {"\n" + token: ids for token, ids in self.special.items()}
             self._learn(list(set().union(*split).difference(self.known)))
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+            for parts in split:
+                yield b"".join(map(self.known.__getitem__, parts))
 
-    def _learn(self, words: list[str]) -> None:
-        if not words:
+    def _learn(self, parts: list[str]) -> None:
+        if not parts:
             return
-        raw = [word.encode() for word in words]
+        # Parts that begin a text or end in white space are read alone, the others together.
+        alone = [part for part in parts if part[0] == "\n" or part[-1].isspace()]
+        others = list(set(parts).difference(alone))
+        words = [WORDS.findall(part[1:] if part[0] == "\n" else " " + part) for part in alone]
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        together = WORDS.findall(" " + " ".join(others)) if others else []
+        ends = np.cumsum(np.fromiter(map(len, others), np.int64, len(others)) + 1)
+        places = np.searchsorted(np.cumsum(np.fromiter(map(len, together), np.int64, len(together))), ends) + 1
+        last = np.r_[0, np.cumsum(counts), counts.sum() + places]
+
+        raw = [word.encode() for word in (*(word for found in words for word in found), *together)]
         merged, lengths = self.merges.apply(self.first[np.frombuffer(b"".join(raw), np.uint8)], np.fromiter(map(len, raw), np.int64, len(raw)))
-        data, ends = merged.astype("<i4").tobytes(), (4 * np.cumsum(lengths)).tolist()
-        self.known.update(zip(words, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        data, ends = merged.astype("<i4").tobytes(), (4 * np.r_[0, np.cumsum(lengths)][last]).tolist()
+        self.known.update(zip((*alone, *others), (data[a:b] for a, b in zip(ends, ends[1:], strict=False)), strict=True))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that aren't UTF-8 become replacement characters."""
@@ -163,9 +184,11 @@ def encoder(tokenizer: str) -> Callable[[str], Column]:
     """A function from a text column to its ids, by the byte-level tokenizer file at this path, read by the driver."""
     definition = Path(tokenizer).read_text()
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.frombuffer(ids, "<i4") for ids in ByteLevelBpe.of(definition).encode(texts)], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = list(ByteLevelBpe.of(definition).encode(text.as_py() for text in texts))
+        ends = np.cumsum([0, *(len(one) // 4 for one in ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))
 
     return encode
 
@@ -174,9 +197,9 @@ def decoder(tokenizer: str) -> Callable[[str], Column]:
     """A function from a column of ids to their text, by the same file."""
     definition = Path(tokenizer).read_text()
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
         coder = ByteLevelBpe.of(definition)
-        return pd.Series([None if one is None else coder.decode(np.asarray(one, np.int32)) for one in ids], dtype=object)
+        return pa.array((coder.decode(one.values.to_numpy()) if one.is_valid else None for one in ids), pa.string())
 
     return decode
