@@ -50,7 +50,8 @@ class FmIndex:
     """
 
     def __init__(self, text: np.ndarray, size: int, depth: int) -> None:
-        self.text = text = text.astype(np.int64)
+        text, size = np.r_[text.astype(np.int64), size], size + 1  # an end mark, so that no pattern runs on at the start
+        self.text = text
         ranks, reach = text, 1
         while True:
             keys = ranks * (ranks.max(initial=0) + 2)

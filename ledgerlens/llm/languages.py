@@ -89,7 +89,7 @@ def train(docs: DataFrame, language: str = "lang") -> LanguageModel:
 
     def rows(held: dict[str, np.ndarray]) -> pd.DataFrame:
         found = [pd.DataFrame({"language": name, "place": np.flatnonzero(sums), "n": sums[sums > 0]}) for name, sums in held.items()]
-        return pd.concat([pd.DataFrame({"language": [], "place": [], "n": []}), *found])
+        return pd.concat([pd.DataFrame({"language": pd.Series(dtype=object), "place": [], "n": []}), *found])
 
     labelled = docs.select("text", F.col(language).cast("string").alias("language")).dropna()
     counts = labelled.mapInPandas(count, "language string, place int, n long").groupBy("language", "place").agg(F.sum("n").alias("n")).toPandas()
