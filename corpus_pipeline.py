@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import lines, packing, passages, quality, simhash
-from ledgerlens.llm.frames import written
+from ledgerlens.llm.frames import documents, written
 from ledgerlens.llm.queries import PACKING_END, tokenizer_path
 from ledgerlens.sources.tables import read_table
 
@@ -25,27 +25,27 @@ def _measured(docs: DataFrame, like: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that fail a quality rule."""
-    return quality.keep_good(docs)
+    return quality.keep_good(documents(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves lines that many documents share in one of them."""
-    return _measured(lines.clean(docs, lines.build(docs)), docs)
+    return _measured(lines.clean(docs, lines.build(documents(docs))), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate group."""
-    return simhash.keep_one(docs)
+    return simhash.keep_one(documents(docs))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes passages of 35 words or more that occur more than once."""
-    return _measured(passages.remove_repeats(docs), docs)
+    return _measured(passages.remove_repeats(documents(docs)), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Packs the tokenised documents into training windows."""
-    return packing.pack(docs, tokenizer_path(None, "word_bpe_49k.json"), PACKING_END)
+    return packing.pack(documents(docs), tokenizer_path(None, "word_bpe_49k.json"), PACKING_END)
 
 
 STAGES = [

@@ -17,6 +17,19 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+#: Bytes of documents that a Python worker gets at once.
+BATCH_BYTES = 4 << 20
+
+
+def documents(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to hand texts to Python workers in small batches.
+
+    Batches are otherwise cut by rows alone, and thousands of long texts fill a worker.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as a table in the session's shared work folder and read back.
 

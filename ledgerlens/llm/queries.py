@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe, languages, lines, order_minhash, packing, pages, passages, quality, sharding, simhash
+from ledgerlens.llm.frames import documents
 from ledgerlens.sources.tables import read_table
 
 SHARDS = 24
@@ -21,7 +22,7 @@ PACKING_END = 1
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "documents")
+    return documents(read_table(spark, tables_dir, "documents"))
 
 
 def tokenizer_path(folder: str | None, name: str) -> str:
@@ -69,7 +70,7 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def render_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every web page."""
-    return read_table(spark, tables_dir, "pages").select("page_id", "url", pages.visible_text("html").alias("text"))
+    return documents(read_table(spark, tables_dir, "pages")).select("page_id", "url", pages.visible_text("html").alias("text"))
 
 
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
