@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import avro
+from ledgerlens.functions.dates import parse_datetime_ntz
 from ledgerlens.functions.rules import MSG_DEBT_RENEGOTIATION, MSG_LOAN_OFFER, MSG_OVERDRAFT, STREAM
 from ledgerlens.operators import decisions, joins, quality
 from ledgerlens.schemas import DECISION_RECORD, TXN_COLUMNS, TXN_RECORD
+from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import read_table
 
 
@@ -69,6 +71,24 @@ def dedupe_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return txns(spark, tables_dir).select(*TXN_COLUMNS).distinct()
 
 
+def branch_daily_report(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Deposits, withdrawals and overdraft attempts per branch and day, redelivered messages
+    counted once. Messages without a known type, an amount or a real time are written to
+    ``quarantine``, by default under the session's checkpoint folder."""
+    distinct = dedupe_txns(spark, tables_dir).withColumn("day", parse_datetime_ntz(F.col("date")).cast("date"))
+    value = F.col("operation_value")
+    usable = F.coalesce(F.col("type").isin(0, 1) & value.isNotNull() & ~F.isnan(value) & F.col("day").isNotNull(), F.lit(False))
+    distinct.where(~usable).drop("day").write.parquet(quarantine or work_dir(spark, "unusable-messages"))
+    deposit, withdrawal = F.col("type") == 0, F.col("type") == 1
+    return distinct.where(usable).groupBy("agency", "day").agg(
+        F.count_if(deposit).alias("deposits"),
+        F.sum(F.when(deposit, value).otherwise(0.0)).alias("deposit_total"),
+        F.count_if(withdrawal).alias("withdrawals"),
+        F.sum(F.when(withdrawal, value).otherwise(0.0)).alias("withdrawal_total"),
+        F.count_if(withdrawal & (value > F.col("account_balance"))).alias("overdrafts"),
+    )
+
+
 def decide_distinct_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages decided once each; copies collapse before the join."""
     distinct = txns(spark, tables_dir).select(*TXN_COLUMNS).distinct()
@@ -266,3 +286,17 @@ SELECT * FROM (
     ], lambda x: x IS NOT NULL) AS problems
   FROM account_holders) WHERE len(problems) > 0
 """
+
+BRANCH_DAILY_REPORT_SQL = f"""
+SELECT agency, CAST(day AS DATE) AS day,
+       COUNT(*) FILTER (type = 0) AS deposits, COALESCE(SUM(operation_value) FILTER (type = 0), 0) AS deposit_total,
+       COUNT(*) FILTER (type = 1) AS withdrawals, COALESCE(SUM(operation_value) FILTER (type = 1), 0) AS withdrawal_total,
+       COUNT(*) FILTER (type = 1 AND operation_value > account_balance) AS overdrafts
+FROM (
+    SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                   THEN TRY_CAST(date AS TIMESTAMP) END AS day
+    FROM ({DISTINCT_TXNS_SQL})
+)
+WHERE type IN (0, 1) AND operation_value IS NOT NULL AND NOT isnan(operation_value) AND day IS NOT NULL
+GROUP BY ALL
+"""

@@ -72,3 +72,20 @@ def test_scored_table_keeps_previous_content_on_empty_input(spark, scratch):
     assert [r.decision for r in first] == [f"{L.MSG_OVERDRAFT_EN}/{L.MSG_LOAN_OFFER}"]
     again = L.decide_scored_table_job(spark, Source(spark.createDataFrame([], schema)), table).collect()
     assert again == first
+
+
+@pytest.mark.parametrize("con, folder", [("duck001", "sf001"), ("duck_odd", "odd")])
+def test_posts_of_repeated_files_are_dropped_once(spark, request, con, folder):
+    from ledgerlens.plans import posts
+
+    assert_same_rows(posts.drop_repeated_post_files(spark, request.getfixturevalue(folder)), request.getfixturevalue(con), posts.DISTINCT_POST_FILES_SQL)
+
+
+@pytest.mark.parametrize("con, folder", [("duck001", "sf001"), ("duck_odd", "odd")])
+def test_branch_daily_report(spark, request, con, folder):
+    from ledgerlens.plans import transactions
+
+    found = {(r.agency, r.day): r[2:] for r in transactions.branch_daily_report(spark, request.getfixturevalue(folder)).collect()}
+    want = {row[:2]: row[2:] for row in request.getfixturevalue(con).execute(transactions.BRANCH_DAILY_REPORT_SQL).fetchall()}
+    assert found.keys() == want.keys()
+    assert all(list(found[key]) == pytest.approx(list(want[key])) for key in want)
