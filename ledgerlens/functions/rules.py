@@ -66,18 +66,25 @@ def overdraft(op_type: Callable[[], Column], value: str, balance: str) -> Callab
     return lambda: op_type() & (num(value) > num(balance))
 
 
-STREAM = Profile(
-    "stream",
-    (
-        Rule("O", MSG_OVERDRAFT, overdraft(lambda: F.col("type") == 1, "operation_value", "account_balance")),
-        Rule(
-            "L",
-            MSG_LOAN_OFFER,
-            lambda: (F.col("score_credito") >= 300) & (F.col("tipo_conta_corrente") == F.lit(PREMIUM_TIER)),
+def message_profile(name: str, loan_score: int, debt_score: int) -> Profile:
+    """The rules for transaction messages, with the score from which a loan is offered and the one up to which debts are renegotiated."""
+    return Profile(
+        name,
+        (
+            Rule("O", MSG_OVERDRAFT, overdraft(lambda: F.col("type") == 1, "operation_value", "account_balance")),
+            Rule(
+                "L",
+                MSG_LOAN_OFFER,
+                lambda: (F.col("score_credito") >= loan_score) & (F.col("tipo_conta_corrente") == F.lit(PREMIUM_TIER)),
+            ),
+            Rule("D", MSG_DEBT_RENEGOTIATION, lambda: (F.col("idade") >= 30) | (F.col("score_credito") <= debt_score)),
         ),
-        Rule("D", MSG_DEBT_RENEGOTIATION, lambda: (F.col("idade") >= 30) | (F.col("score_credito") <= 200)),
-    ),
-)
+    )
+
+
+STREAM = message_profile("stream", loan_score=300, debt_score=200)
+# The lab's thresholds, applied to messages.
+STRICT = message_profile("strict", loan_score=700, debt_score=400)
 
 LAB = Profile(
     "lab",
@@ -105,7 +112,7 @@ TABLE = Profile(
     ),
 )
 
-PROFILES = {p.name: p for p in (STREAM, LAB, TABLE)}
+PROFILES = {p.name: p for p in (STREAM, STRICT, LAB, TABLE)}
 
 
 def decision(profile: Profile, sep: str = SEPARATOR, default: str = NO_DECISION) -> Column:

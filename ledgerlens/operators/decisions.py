@@ -72,9 +72,26 @@ def decided_groups(txns: DataFrame, holders: DataFrame, profile: Profile = STREA
     the per-message decisions; built for counts over very many messages."""
     groups = _message_groups(txns, profile)
     joined = groups.join(holders, groups["id"] == F.col("cod_cli"), "inner")
+    return joined.select(*HOLDER_COLUMNS, "n", _group_decision(profile).alias("decision"))
+
+
+def _group_decision(profile: Profile) -> Column:
+    """The decision of a message group joined to its customer."""
     parts = [(profile.rule("O").message, F.col("o_hit") == 1)]
     parts += [(r.message, r.matches()) for r in profile.rules if r.code not in MESSAGE_RULES]
-    return joined.select(*HOLDER_COLUMNS, "n", decision_from_flags(parts).alias("decision"))
+    return decision_from_flags(parts)
+
+
+def decision_changes(txns: DataFrame, holders: DataFrame, before: Profile, after: Profile) -> DataFrame:
+    """Messages and distinct customers per pair of decisions under two profiles.
+
+    The profiles must share their overdraft rule. Messages are reduced to two groups per
+    customer before the join, so counting customers exactly is cheap.
+    """
+    groups = _message_groups(txns, before)
+    joined = groups.join(holders, groups["id"] == F.col("cod_cli"), "inner")
+    pair = [_group_decision(before).alias("decision_before"), _group_decision(after).alias("decision_after")]
+    return joined.groupBy(*pair).agg(F.sum("n").cast("bigint").alias("messages"), F.count_distinct("cod_cli").alias("customers"))
 
 
 def decision_counts(txns: DataFrame, holders: DataFrame, profile: Profile = STREAM, by: list[str] | None = None) -> DataFrame:

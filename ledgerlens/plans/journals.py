@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import journals
+from ledgerlens.operators.titles import similar_titles
 from ledgerlens.session import work_dir
 from ledgerlens.sinks.files import csv_single_file_sink, csv_sink
-from ledgerlens.sources.rankings import JCS, RANKINGS, data_rows, header_fields
+from ledgerlens.sources.rankings import JCS, RANKINGS, SCIMAGO, data_rows, header_fields
 from ledgerlens.sources.tables import read_table
 
 MATCHED_FILE_NAME = "journals_matched.csv"
@@ -42,6 +43,12 @@ def journals_unmatched_titles(spark: SparkSession, tables_dir: str) -> DataFrame
     return journals.unmatched_titles(lines(spark, tables_dir))
 
 
+def suggest_journal_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each JCS title without a SCImago title equal after lower-casing, all SCImago titles that share at least 80% of their words with it."""
+    missing = journals.unmatched_titles(lines(spark, tables_dir)).select("full_journal_title")
+    return similar_titles(missing, data_rows(lines(spark, tables_dir), SCIMAGO).select("title").distinct())
+
+
 def distinct_scimago_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (title, type, SJR as a decimal) of SCImago rows with an SJR field."""
     return journals.scimago_values(lines(spark, tables_dir))

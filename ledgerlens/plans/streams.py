@@ -17,6 +17,7 @@ from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import read_table, stream_table
 from ledgerlens.sources.topics import Topic
 from ledgerlens.streaming import decisions as sd
+from ledgerlens.streaming import overdrafts
 from ledgerlens.streaming import posts as sp
 from ledgerlens.streaming import topics as st
 from ledgerlens.streaming.runner import AVAILABLE_NOW, EpochFolders, run_to_end
@@ -85,6 +86,18 @@ def decision_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.read_latest(spark, COUNTS_SCHEMA)
 
 
+def overdraft_burst_alerts(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Each customer's bursts of overdraft attempts, no more than 24 hours apart, for the account manager.
+
+    Reads what is new in the transactions topic since the checkpoint in ``base`` (everything
+    when new) and returns all bursts recorded there, the ones still open included.
+    """
+    base = base or work_dir(spark, "overdraft-bursts")
+    out = EpochFolders(f"{base}/attempts")
+    run_to_end(overdrafts.record_attempts(spark, txn_topic(tables_dir), out, f"{base}/checkpoint", AVAILABLE_NOW))
+    return overdrafts.bursts(out.read_all(spark, overdrafts.ATTEMPTS), read_table(spark, tables_dir, "account_holders"))
+
+
 def posts_per_author_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running post counts per author, update mode; returns every author's final count."""
     base = work_dir(spark, "posts-per-author-stream")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import avro
 from ledgerlens.functions.dates import parse_datetime_ntz
-from ledgerlens.functions.rules import MSG_DEBT_RENEGOTIATION, MSG_LOAN_OFFER, MSG_OVERDRAFT, STREAM
+from ledgerlens.functions.rules import MSG_DEBT_RENEGOTIATION, MSG_LOAN_OFFER, MSG_OVERDRAFT, STREAM, STRICT
 from ledgerlens.operators import decisions, joins, quality
 from ledgerlens.schemas import DECISION_RECORD, TXN_COLUMNS, TXN_RECORD
 from ledgerlens.session import work_dir
@@ -126,6 +126,11 @@ def decision_counts_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("tipo_conta_corrente", "decision", "n")
 
 
+def rule_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and customers per pair of today's decision and the one under the stricter thresholds, unchanged decisions included."""
+    return decisions.decision_changes(txns(spark, tables_dir), holders(spark, tables_dir), STREAM, STRICT)
+
+
 def approx_distinct_customers_by_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct customers per decision text (within 1% typically, exact for small counts)."""
     return decisions.approx_customers_by_decision(txns(spark, tables_dir), holders(spark, tables_dir), STREAM)
@@ -179,6 +184,8 @@ _NUM = "(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
 _O = f"(t.type = 1 AND {_NUM.format(c='t.operation_value')} > {_NUM.format(c='t.account_balance')})"
 _L = "(h.score_credito >= 300 AND h.tipo_conta_corrente = 'Ricão')"
 _D = "(h.idade >= 30 OR h.score_credito <= 200)"
+_L_STRICT = "(h.score_credito >= 700 AND h.tipo_conta_corrente = 'Ricão')"
+_D_STRICT = "(h.idade >= 30 OR h.score_credito <= 400)"
 _TXN = "t.id, t.agency, t.operation_value, t.type, t.date, t.account_balance"
 _HOLDER = "h.cod_cli, h.nome, h.idade, h.gerente_conta, h.conta_corrente, h.tipo_conta_corrente, h.score_credito"
 _DECISION = (
@@ -241,6 +248,12 @@ FROM account_holders h WHERE {_D}
 
 DECISION_COUNTS_SQL = f"SELECT decision, COUNT(*) AS n FROM ({DECIDED_TXNS_SQL}) GROUP BY decision"
 
+RULE_CHANGE_IMPACT_SQL = f"""
+SELECT {_DECISION} AS decision_before, {_DECISION.replace(_L, _L_STRICT).replace(_D, _D_STRICT)} AS decision_after,
+       COUNT(*) AS messages, COUNT(DISTINCT h.cod_cli) AS customers
+FROM bank_txns t JOIN account_holders h ON t.id = h.cod_cli GROUP BY ALL
+"""
+
 DECISION_COUNTS_BY_TIER_SQL = (
     f"SELECT tipo_conta_corrente, decision, COUNT(*) AS n FROM ({DECIDED_TXNS_SQL}) GROUP BY tipo_conta_corrente, decision"
 )

@@ -12,6 +12,7 @@ import duckdb
 
 TABLES = [
     "account_holders",
+    "holder_changes",
     "bank_txns",
     "txn_topic",
     "txn_envelopes",

@@ -24,6 +24,7 @@ CASES = [
     ("approx_distinct_customers_by_decision", T.DISTINCT_CUSTOMERS_BY_DECISION_SQL),
     ("validate_txns", T.TXN_PROBLEMS_SQL),
     ("validate_holders", T.HOLDER_PROBLEMS_SQL),
+    ("rule_change_impact", T.RULE_CHANGE_IMPACT_SQL),
     ("customer_rule_hit_counts", T.CUSTOMER_RULE_HIT_COUNTS_SQL),
 ]
 
