@@ -5,17 +5,16 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-
-@F.pandas_udf(StringType())
-def _decomposed(texts: pd.Series) -> pd.Series:
-    return texts.str.normalize("NFD")
 
 
 def title_words(title: Column) -> Column:
     """The distinct runs of letters and digits of a title in lower case without accents, sorted."""
-    plain = F.regexp_replace(_decomposed(F.lower(title)), r"\p{M}+", "")
+
+    @F.pandas_udf("string")
+    def decomposed(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFD")
+
+    plain = F.regexp_replace(decomposed(F.lower(title)), r"\p{M}+", "")
     return F.sort_array(F.array_distinct(F.regexp_extract_all(plain, F.lit(r"([\p{L}\p{Nd}]+)"))))
 
 
