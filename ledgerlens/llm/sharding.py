@@ -4,7 +4,8 @@ Documents are ordered by a hash of their text, so equal texts lie together. A si
 sample of the keys gives the boundaries of many small key ranges, each sorted by one task.
 Ranges that turn out overfull, such as one with a text that a third of all documents
 share, are subdivided by document. The exact sizes of the ranges then say where every
-document stands in the whole order, and a shard takes the next equal part of the bytes.
+document stands in the whole order, and a shard takes the next equal part of the bytes:
+all documents whose middle lies in it.
 
 A null text has no bytes. Repeated rows each get a place of their own, and rows without an
 id are placed like any other. An empty table gives an empty one.
@@ -46,7 +47,7 @@ def assign(docs: DataFrame, shards: int) -> DataFrame:
     inside = Window.partitionBy("range", "part").orderBy("key", "doc_id", "size")
     placed = rows.join(before, ["range", "part"])
     placed = placed.withColumn("at", F.col("before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    placed = placed.withColumn("shard", F.least(F.floor(F.col("at") * F.lit(shards) / F.lit(max(total, 1))), F.lit(shards - 1)).cast("int"))
+    placed = placed.withColumn("shard", F.least(F.floor((F.col("at") + F.col("size") / 2) * F.lit(shards) / F.lit(max(total, 1))), F.lit(shards - 1)).cast("int"))
     placed = placed.withColumn("row", F.row_number().over(Window.partitionBy("range", "part", "shard").orderBy("at")))
     placed = written(placed.select("doc_id", "size", "text_crc32", "range", "part", "shard", "row"), "document-places")
 
