@@ -8,8 +8,8 @@ a varint byte length followed by UTF-8 bytes, a union writes its branch index fi
 Datums are bare: no container header, no schema id, no prefix.
 
 Encoding is built from Spark SQL expressions (JVM side, no Python), so it runs in the
-same stage as the query that feeds it. Decoding needs byte-level control flow, so it
-runs as an Arrow-batched UDF over each partition; the per-payload loop is small.
+same stage as the query that feeds it. Decoding runs as an Arrow-batched UDF, which reads
+each field of all payloads of a batch at once.
 
 When the cluster ships the ``spark-avro`` package, ``pyspark.sql.avro.functions`` can
 replace the encoder; the decoder is still needed where malformed payloads must be set
@@ -18,11 +18,12 @@ aside by the strict rules below (trailing bytes, 32-bit ints, valid UTF-8).
 
 from __future__ import annotations
 
-import struct
 import sys
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -160,67 +161,68 @@ def with_encoded(df: DataFrame, layout: Layout, keep: Sequence[str] = (), out: s
 # ---------------------------------------------------------------- decoding (per batch)
 
 
-class _Invalid(Exception):
-    pass
-
-
-def _read_varint(buf: bytes, pos: int, end: int) -> tuple[int, int]:
-    """An int32 zigzag varint at ``pos``; raises when truncated, too long or over 32 bits."""
-    result = 0
-    shift = 0
-    while True:
-        if pos >= end:
-            raise _Invalid
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if b < 0x80:
-            break
-        shift += 7
-        if shift >= 35:
-            raise _Invalid
-    if result >> 32:
-        raise _Invalid
-    return (result >> 1) ^ -(result & 1), pos
-
-
-def decode_one(payload: bytes | None, layout: Layout) -> tuple | None:
-    """Decode one bare datum; None unless it is exactly one complete valid record."""
-    if payload is None:
-        return None
-    buf = bytes(payload)
-    end = len(buf)
-    pos = 0
-    out = []
-    try:
-        for _name, avro_type in layout:
-            if avro_type.endswith("?"):
-                branch, pos = _read_varint(buf, pos, end)
-                if branch == 1:
-                    out.append(None)
-                    continue
-                if branch != 0:
-                    raise _Invalid
-            base = avro_type.rstrip("?")
-            if base == "int":
-                value, pos = _read_varint(buf, pos, end)
-            elif base == "double":
-                if pos + 8 > end:
-                    raise _Invalid
-                value = struct.unpack_from("<d", buf, pos)[0]
-                pos += 8
-            else:
-                length, pos = _read_varint(buf, pos, end)
-                if length < 0 or pos + length > end:
-                    raise _Invalid
-                value = buf[pos : pos + length].decode("utf-8")
-                pos += length
-            out.append(value)
-    except (_Invalid, UnicodeDecodeError):
-        return None
-    if pos != end:
-        return None
-    return tuple(out)
+class _Payloads:
+    """A batch of payloads read in step, one field of all of them at a time.
+
+    ``ok`` turns false for a payload that breaks the format; it is then read no further.
+    Methods take the mask of the payloads to read from, and leave the others where they are.
+    """
+
+    def __init__(self, payloads: pa.Array):
+        payloads = payloads.cast(pa.large_binary())
+        _, offsets, data = payloads.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[payloads.offset : payloads.offset + len(payloads) + 1]
+        self.data = np.r_[np.frombuffer(data or b"", np.uint8), np.zeros(8, np.uint8)]
+        self.at, self.end = offsets[:-1].copy(), offsets[1:]
+        self.ok = payloads.is_valid().to_numpy(zero_copy_only=False).copy()
+
+    def ints(self, here: np.ndarray) -> np.ndarray:
+        """Zigzag varints of at most five bytes and 32 bits."""
+        found, more = np.zeros(len(here), np.int64), here & self.ok
+        for shift in range(0, 35, 7):
+            self.ok &= ~more | (self.at < self.end)
+            more &= self.ok
+            byte = np.where(more, self.data[np.where(more, self.at, 0)], 0).astype(np.int64)
+            found |= (byte & 0x7F) << shift
+            self.at += more
+            more &= byte >= 0x80
+        self.ok &= ~more & (found >> 32 == 0)
+        return (found >> 1) ^ -(found & 1)
+
+    def doubles(self, here: np.ndarray) -> np.ndarray:
+        self.ok &= ~here | (self.at + 8 <= self.end)
+        here = here & self.ok
+        found = self.data[np.where(here, self.at, 0)[:, None] + np.arange(8)].view("<f8")[:, 0]
+        self.at += 8 * here
+        return found
+
+    def texts(self, here: np.ndarray) -> pa.Array:
+        lengths = self.ints(here)
+        self.ok &= ~here | ((lengths >= 0) & (self.at + lengths <= self.end))
+        lengths = np.where(here & self.ok, lengths, 0)
+        offsets = np.r_[0, np.cumsum(lengths)]
+        data = self.data[np.repeat(self.at - offsets[:-1], lengths) + np.arange(offsets[-1])]
+        self.at += lengths
+        self.ok &= ~_not_utf8(data, offsets)
+        return pa.LargeStringArray.from_buffers(len(here), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def _not_utf8(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which of the texts that lie one after another in ``data`` are not UTF-8."""
+    bad = np.zeros(len(offsets) - 1, bool)
+    if not (data >= 0x80).any():
+        return bad
+    # Bytes that belong to no character become lone surrogates, which UTF-8 can't hold.
+    text = data.tobytes().decode("utf-8", "surrogateescape").encode("utf-32-le", "surrogatepass")
+    chars = np.frombuffer(text, np.uint32)
+    stray = (chars >= 0xDC80) & (chars <= 0xDCFF)
+    widths = np.where(stray, 1, 1 + (chars >= 0x80) + (chars >= 0x800) + (chars >= 0x10000))
+    ends = np.cumsum(widths)
+    owner = np.searchsorted(offsets, ends - widths, "right") - 1
+    bad[owner[stray | (ends > offsets[owner + 1])]] = True
+    filled = np.flatnonzero(np.diff(offsets))
+    bad[filled[data[offsets[filled]] & 0xC0 == 0x80]] = True  # begins inside a character
+    return bad
 
 
 def decoded_type(layout: Layout) -> T.StructType:
@@ -231,23 +233,28 @@ def decoded_type(layout: Layout) -> T.StructType:
     return T.StructType(fields)
 
 
-def _decode_array(payloads: pa.Array, layout: Layout) -> pa.StructArray:
-    columns: list[list] = [[] for _ in layout]
-    valid = []
-    for p in payloads.to_pylist():
-        rec = decode_one(p, layout)
-        if rec is None:
-            valid.append(False)
-            for col in columns:
-                col.append(None)
+def decode_array(payloads: pa.Array, layout: Layout) -> pa.StructArray:
+    """The struct of each payload: ``valid`` and the fields, which are null unless it is exactly one complete datum."""
+    batch = _Payloads(payloads)
+    columns = []
+    for _name, avro_type in layout:
+        here = batch.ok.copy()
+        if avro_type.endswith("?"):
+            branch = batch.ints(here)
+            batch.ok &= (branch == 0) | (branch == 1)
+            here = batch.ok & (branch == 0)
+        base = avro_type.rstrip("?")
+        if base == "int":
+            column = pa.array(batch.ints(here).astype(np.int32))
+        elif base == "double":
+            column = pa.array(batch.doubles(here))
         else:
-            valid.append(True)
-            for col, value in zip(columns, rec):
-                col.append(value)
-    arrow_type = {"int": pa.int32(), "double": pa.float64(), "string": pa.string()}
-    arrays = [pa.array(valid, pa.bool_())]
-    arrays += [pa.array(col, arrow_type[t.rstrip("?")]) for col, (_n, t) in zip(columns, layout)]
-    return pa.StructArray.from_arrays(arrays, names=["valid"] + [n for n, _ in layout])
+            column = batch.texts(here)
+        columns.append((here, column))
+    valid = batch.ok & (batch.at == batch.end)
+    fields = [pc.if_else(pa.array(valid & here), column, pa.scalar(None, column.type)) for here, column in columns]
+    fields = [field.cast(pa.string()) if field.type == pa.large_string() else field for field in fields]
+    return pa.StructArray.from_arrays([pa.array(valid), *fields], names=["valid", *(name for name, _ in layout)])
 
 
 def decoder(layout: Layout):
@@ -259,7 +266,7 @@ def decoder(layout: Layout):
     layout = list(layout)
 
     def run(payloads: pa.Array) -> pa.Array:
-        return _decode_array(payloads, layout)
+        return decode_array(payloads, layout)
 
     # Marked nondeterministic only so the optimizer never copies the decode into a
     # pushed-down filter, which would run it twice.
