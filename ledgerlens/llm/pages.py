@@ -30,12 +30,17 @@ IMPLIED = {
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "tr": ({"tr"}, {"table"}),
-    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"})),
     "body": ({"head"}, set()),
 }
+#: For a part of a table: the open elements that can hold it. All others in the table end before it.
+HOLDERS = {
+    **dict.fromkeys(("td", "th"), {"tr", "thead", "tbody", "tfoot", "table"}),
+    "tr": {"thead", "tbody", "tfoot", "table"},
+    **dict.fromkeys(("thead", "tbody", "tfoot"), {"table"}),
+}
+#: What may stand in a head. Anything else ends it, as its end tag may be left out.
+HEAD = {"base", "link", "meta", "title", "noscript", "noframes", "style", "script", "template"}
+SPACE = " \t\n\r\f"
 SCOPE = {"td", "th", "table", "button", "object", "html"}
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 #: Elements nested deeper stand beside each other at this depth.
@@ -69,11 +74,22 @@ class _Builder(HTMLParser):
             if self.open[i].tag in stops:
                 return
 
+    def _clear(self, holders: set[str]) -> None:
+        """Closes what is open within the innermost of ``holders``."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag in holders:
+                del self.open[i + 1 :]
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD:
+            self.open.pop()
         if tag in BLOCKS:
             self._close({"p"}, SCOPE)
         if tag in IMPLIED:
             self._close(*IMPLIED[tag])
+        if tag in HOLDERS:
+            self._clear(HOLDERS[tag])
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < DEPTH:
@@ -83,6 +99,8 @@ class _Builder(HTMLParser):
         self._close({tag}, {"table"} if tag not in {"table", "html", "body"} else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(SPACE):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
@@ -156,21 +174,25 @@ def _indented(element: Element, out: _Layout, mark: str, gap: int = 0) -> None:
 
 
 def _table(table: Element, out: _Layout) -> None:
-    """The rows of a table, each cell as wide as the widest of its column."""
-    rows, groups = [], [table]
+    """The rows of a table, each cell as wide as the widest of its column. What stands outside the cells comes first."""
+    rows, groups, loose = [], [table], Element("div")
     while groups:
         for child in groups.pop(0).children:
             if isinstance(child, str):
-                out.text(child)
+                loose.children.append(child)
             elif child.hidden:
                 continue
             elif child.tag in ("thead", "tbody", "tfoot"):
                 groups.append(child)
             elif child.tag == "tr":
-                rows.append([_lines(cell) for cell in child.children if isinstance(cell, Element) and not cell.hidden])
+                cells = [part for part in child.children if isinstance(part, Element) and part.tag in ("td", "th")]
+                loose.children += [part for part in child.children if isinstance(part, str) or part.tag not in ("td", "th")]
+                rows.append([_lines(cell) for cell in cells if not cell.hidden])
+            elif child.tag in ("td", "th"):
+                loose.children.append(Element("div", children=[child]))
             elif child.tag not in ("col", "colgroup"):
-                out.end()
-                _lay(Element("div", children=[child]), out)
+                loose.children.append(child)
+    _lay(loose, out)
     out.end()
     widths: dict[int, int] = {}
     for row in rows:

@@ -121,6 +121,13 @@ def test_page_layout():
     assert render(None) is None and render("") == "" and render("<div>" * 5000 + "deep") == "deep"
 
 
+def test_head_without_end_tag_and_text_between_cells():
+    assert render("<head><title>no</title><p>Text") == "Text"
+    assert render("<html><head>\n<meta name=a><style>no</style>\nText <b>too</b>") == "Text too"
+    assert render("<head><noscript><p>no</noscript><title>no</title></head>Text") == "Text"
+    assert render("<table><tr>all <b>of</b> it<td>a<td>b<tr><form><td>c<td>d</form></table>") == "all of it\na  b\nc  d"
+
+
 def test_edited_text_digest(spark):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_tables()}/documents.parquet").collect()}
     ids = sorted(texts)
