@@ -107,20 +107,33 @@ class _Builder(HTMLParser):
 class _Layout:
     """Lines of text with the blank lines that blocks ask for between them."""
 
-    def __init__(self) -> None:
+    def __init__(self, preformatted: bool = False) -> None:
+        self.preformatted = preformatted
         self.lines: list[str] = []
         self.line, self.gap = "", 0
 
     def text(self, words: str) -> None:
+        if self.preformatted:
+            first, *others = words.split("\n")
+            self.line += first
+            for other in others:
+                self.feed()
+                self.line = other
+            return
         words = re.sub(r"[ \t\n\r\f]+", " ", words)
         self.line += words.lstrip(" ") if not self.line or self.line.endswith(" ") else words
 
     def end(self, gap: int = 0) -> None:
         """Ends the line, if it has text, and asks for blank lines before the next."""
-        if self.line.strip(" "):
-            self.put([self.line.rstrip(" ")])
+        if self.line if self.preformatted else self.line.strip(" "):
+            self.feed()
         self.line, self.gap = "", max(self.gap, gap)
 
+    def feed(self) -> None:
+        """Ends the line, even an empty one."""
+        self.put([self.line if self.preformatted else self.line.rstrip(" ")])
+        self.line = ""
+
     def put(self, lines: list[str]) -> None:
         self.lines += [""] * (self.gap if self.lines else 0) + lines
         self.gap = 0
@@ -130,16 +143,11 @@ def _lay(element: Element, out: _Layout) -> None:
     number = 0
     for child in element.children:
         if isinstance(child, str):
-            if element.tag == "pre":
-                out.put(child.strip("\n").split("\n"))
-            else:
-                out.text(child)
+            out.text(child)
         elif child.hidden:
             continue
         elif child.tag == "br":
-            out.line = out.line or " "
-            out.put([out.line.rstrip(" ")])
-            out.line = ""
+            out.feed()
         elif child.tag == "img":
             out.text(child.attributes.get("alt") or "")
         elif child.tag == "li":
@@ -147,6 +155,11 @@ def _lay(element: Element, out: _Layout) -> None:
             _indented(child, out, f"{number}. " if element.tag == "ol" else "- ")
         elif child.tag in ("dd", "blockquote"):
             _indented(child, out, "  ", BLOCKS[child.tag])
+        elif child.tag == "pre":
+            out.end(1)
+            if text := "\n".join(_lines(child, True)).strip("\n"):
+                out.put(text.split("\n"))
+            out.end(1)
         elif child.tag == "table":
             out.end(1)
             _table(child, out)
@@ -159,8 +172,8 @@ def _lay(element: Element, out: _Layout) -> None:
             _lay(child, out)
 
 
-def _lines(element: Element) -> list[str]:
-    own = _Layout()
+def _lines(element: Element, preformatted: bool) -> list[str]:
+    own = _Layout(preformatted)
     _lay(element, own)
     own.end()
     return own.lines
@@ -168,7 +181,7 @@ def _lines(element: Element) -> list[str]:
 
 def _indented(element: Element, out: _Layout, mark: str, gap: int = 0) -> None:
     out.end(gap)
-    if lines := _lines(element):
+    if lines := _lines(element, out.preformatted):
         out.put([mark + lines[0], *(" " * len(mark) + line if line else "" for line in lines[1:])])
     out.end(gap)
 
@@ -187,11 +200,13 @@ def _table(table: Element, out: _Layout) -> None:
             elif child.tag == "tr":
                 cells = [part for part in child.children if isinstance(part, Element) and part.tag in ("td", "th")]
                 loose.children += [part for part in child.children if isinstance(part, str) or part.tag not in ("td", "th")]
-                rows.append([_lines(cell) for cell in cells if not cell.hidden])
+                rows.append([_lines(cell, out.preformatted) for cell in cells if not cell.hidden])
             elif child.tag in ("td", "th"):
                 loose.children.append(Element("div", children=[child]))
             elif child.tag not in ("col", "colgroup"):
                 loose.children.append(child)
+    if out.preformatted:  # the space between the parts of a table is never shown
+        loose.children = [part for part in loose.children if isinstance(part, Element) or part.strip(SPACE)]
     _lay(loose, out)
     out.end()
     widths: dict[int, int] = {}
@@ -210,7 +225,7 @@ def render(html: str | None) -> str | None:
     builder = _Builder()
     builder.feed(html)
     builder.close()
-    return "\n".join(_lines(builder.open[0])).strip("\n")
+    return "\n".join(_lines(builder.open[0], False)).strip("\n")
 
 
 @F.pandas_udf(StringType())

@@ -128,6 +128,12 @@ def test_head_without_end_tag_and_text_between_cells():
     assert render("<table><tr>all <b>of</b> it<td>a<td>b<tr><form><td>c<td>d</form></table>") == "all of it\na  b\nc  d"
 
 
+def test_preformatted_text_with_elements_in_it():
+    assert render("<pre><code>a\n b</code></pre>") == "a\n b"
+    assert render("A<pre>\nx  = <b>1</b>\n\n<i>  y\n</i>z </pre>B") == "A\n\nx  = 1\n\n  y\nz \n\nB"
+    assert render("<pre>a  b<br>c<ul><li>d\n  e</ul><table>\n<tr>\n<td>f  g</table></pre>") == "a  b\nc\n\n- d\n    e\n\nf  g"
+
+
 def test_edited_text_digest(spark):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_tables()}/documents.parquet").collect()}
     ids = sorted(texts)
