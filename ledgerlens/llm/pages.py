@@ -12,8 +12,12 @@ Broken markup never fails: what can't be a tag is text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Generator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import chain
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -43,8 +47,8 @@ HEAD = {"base", "link", "meta", "title", "noscript", "noframes", "style", "scrip
 SPACE = " \t\n\r\f"
 SCOPE = {"td", "th", "table", "button", "object", "html"}
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
-#: Elements nested deeper stand beside each other at this depth.
-DEPTH = 150
+#: Lists, quotes and tables nested deeper than this are indented no further, or their text would grow with the square of the page.
+INDENTS = 150
 
 
 @dataclass
@@ -65,25 +69,30 @@ class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("html")]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements below the root, by tag
+
+    def _innermost(self, tags: set[str]) -> int:
+        """The place of the innermost open element with one of ``tags``; 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def _cut(self, start: int) -> None:
+        for element in self.open[start:]:
+            self.places[element.tag].pop()
+        del self.open[start:]
 
     def _close(self, tags: set[str], stops: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in stops:
-                return
+        at = self._innermost(tags)
+        if at and at >= self._innermost(stops):
+            self._cut(at)
 
     def _clear(self, holders: set[str]) -> None:
         """Closes what is open within the innermost of ``holders``."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in holders:
-                del self.open[i + 1 :]
-                return
+        if at := self._innermost(holders):
+            self._cut(at + 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in HEAD:
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         if tag in BLOCKS:
             self._close({"p"}, SCOPE)
         if tag in IMPLIED:
@@ -92,7 +101,8 @@ class _Builder(HTMLParser):
             self._clear(HOLDERS[tag])
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEPTH:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -100,15 +110,15 @@ class _Builder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(SPACE):
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
 class _Layout:
     """Lines of text with the blank lines that blocks ask for between them."""
 
-    def __init__(self, preformatted: bool = False) -> None:
-        self.preformatted = preformatted
+    def __init__(self, preformatted: bool = False, indents: int = 0) -> None:
+        self.preformatted, self.indents = preformatted, indents
         self.lines: list[str] = []
         self.line, self.gap = "", 0
 
@@ -139,7 +149,26 @@ class _Layout:
         self.gap = 0
 
 
-def _lay(element: Element, out: _Layout) -> None:
+#: A step of the layout. It yields the steps that it needs done first and gets their results.
+Step = Generator["Step", Any, Any]
+
+
+def _run(step: Step) -> Any:
+    """The result of a step. Steps wait in a list, so that elements can be nested to any depth."""
+    waiting, result = [step], None
+    while waiting:
+        try:
+            step = waiting[-1].send(result)
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+        else:
+            waiting.append(step)
+            result = None
+    return result
+
+
+def _lay(element: Element, out: _Layout) -> Step:
     number = 0
     for child in element.children:
         if isinstance(child, str):
@@ -152,41 +181,44 @@ def _lay(element: Element, out: _Layout) -> None:
             out.text(child.attributes.get("alt") or "")
         elif child.tag == "li":
             number += 1
-            _indented(child, out, f"{number}. " if element.tag == "ol" else "- ")
+            yield _indented(child, out, f"{number}. " if element.tag == "ol" else "- ")
         elif child.tag in ("dd", "blockquote"):
-            _indented(child, out, "  ", BLOCKS[child.tag])
-        elif child.tag == "pre":
+            yield _indented(child, out, "  ", BLOCKS[child.tag])
+        elif child.tag == "pre" and not out.preformatted:
             out.end(1)
-            if text := "\n".join(_lines(child, True)).strip("\n"):
+            lines = yield _lines(child, True, out.indents)
+            if text := "\n".join(lines).strip("\n"):
                 out.put(text.split("\n"))
             out.end(1)
         elif child.tag == "table":
             out.end(1)
-            _table(child, out)
+            yield _table(child, out)
             out.end(1)
         elif child.tag in BLOCKS:
             out.end(BLOCKS[child.tag])
-            _lay(child, out)
+            yield _lay(child, out)
             out.end(BLOCKS[child.tag])
         else:
-            _lay(child, out)
+            yield _lay(child, out)
 
 
-def _lines(element: Element, preformatted: bool) -> list[str]:
-    own = _Layout(preformatted)
-    _lay(element, own)
+def _lines(element: Element, preformatted: bool, indents: int) -> Step:
+    own = _Layout(preformatted, indents)
+    yield _lay(element, own)
     own.end()
     return own.lines
 
 
-def _indented(element: Element, out: _Layout, mark: str, gap: int = 0) -> None:
+def _indented(element: Element, out: _Layout, mark: str, gap: int = 0) -> Step:
     out.end(gap)
-    if lines := _lines(element, out.preformatted):
+    if out.indents == INDENTS:
+        yield _lay(element, out)
+    elif lines := (yield _lines(element, out.preformatted, out.indents + 1)):
         out.put([mark + lines[0], *(" " * len(mark) + line if line else "" for line in lines[1:])])
     out.end(gap)
 
 
-def _table(table: Element, out: _Layout) -> None:
+def _table(table: Element, out: _Layout) -> Step:
     """The rows of a table, each cell as wide as the widest of its column. What stands outside the cells comes first."""
     rows, groups, loose = [], [table], Element("div")
     while groups:
@@ -200,18 +232,24 @@ def _table(table: Element, out: _Layout) -> None:
             elif child.tag == "tr":
                 cells = [part for part in child.children if isinstance(part, Element) and part.tag in ("td", "th")]
                 loose.children += [part for part in child.children if isinstance(part, str) or part.tag not in ("td", "th")]
-                rows.append([_lines(cell, out.preformatted) for cell in cells if not cell.hidden])
+                rows.append([cell for cell in cells if not cell.hidden])
             elif child.tag in ("td", "th"):
                 loose.children.append(Element("div", children=[child]))
             elif child.tag not in ("col", "colgroup"):
                 loose.children.append(child)
     if out.preformatted:  # the space between the parts of a table is never shown
         loose.children = [part for part in loose.children if isinstance(part, Element) or part.strip(SPACE)]
-    _lay(loose, out)
+    yield _lay(loose, out)
     out.end()
+    if out.indents == INDENTS:
+        for cell in chain(*rows):
+            yield _lay(cell, out)
+            out.end()
+        return
     widths: dict[int, int] = {}
     for row in rows:
         for i, cell in enumerate(row):
+            row[i] = cell = yield _lines(cell, out.preformatted, out.indents + 1)
             widths[i] = max(widths.get(i, 0), *map(len, cell), 0)
     for row in rows:
         for at in range(max(map(len, row), default=0)):
@@ -225,7 +263,7 @@ def render(html: str | None) -> str | None:
     builder = _Builder()
     builder.feed(html)
     builder.close()
-    return "\n".join(_lines(builder.open[0], False)).strip("\n")
+    return "\n".join(_run(_lines(builder.open[0], False, 0))).strip("\n")
 
 
 @F.pandas_udf(StringType())

@@ -134,6 +134,14 @@ def test_preformatted_text_with_elements_in_it():
     assert render("<pre>a  b<br>c<ul><li>d\n  e</ul><table>\n<tr>\n<td>f  g</table></pre>") == "a  b\nc\n\n- d\n    e\n\nf  g"
 
 
+def test_deeply_nested_elements():
+    deep = "<font>" * 3000
+    assert render(f"{deep}<script>no</script><i hidden>no<b>no</b></i>Text") == "Text"
+    assert render(f"<div hidden>{deep}<div>no</div>no</div>Text") == "Text"
+    for nested in ("<ul><li>", "<blockquote>", "<table><tr><td>", "<pre>", "<ol><li><table><tr><td>a<td>"):
+        assert render(nested * 3000 + "Text <u hidden>no</u>end").endswith("Text end")
+
+
 def test_edited_text_digest(spark):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_tables()}/documents.parquet").collect()}
     ids = sorted(texts)
