@@ -71,16 +71,20 @@ def _shard() -> F.Column:
     return F.pmod("high", F.lit(SHARDS)).cast("int").alias("shard")
 
 
-def build(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> LineIndex:
-    """The index of a document table."""
-    references = written(_references(docs, min_chars), "line-references")
+def _filled(keys: DataFrame) -> DataFrame:
+    """A new filter for each shard of the common ``keys``."""
 
     def fill(keys: pd.DataFrame) -> pd.DataFrame:
         made = CuckooFilter.of(np.unique(keys["low"].to_numpy()))
         return pd.DataFrame({"shard": keys["shard"].iloc[:1], "filter": [made.to_bytes()]})
 
-    keys = _common(references, min_documents).select(_shard(), "low")
-    return LineIndex(references, written(keys.groupBy("shard").applyInPandas(fill, FILTER), "line-filters"), min_chars, min_documents)
+    return keys.select(_shard(), "low").groupBy("shard").applyInPandas(fill, FILTER)
+
+
+def build(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> LineIndex:
+    """The index of a document table."""
+    references = written(_references(docs, min_chars), "line-references")
+    return LineIndex(references, written(_filled(_common(references, min_documents)), "line-filters"), min_chars, min_documents)
 
 
 def add(index: LineIndex, docs: DataFrame) -> LineIndex:
@@ -96,7 +100,10 @@ def remove(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
 
 
 def _changed(index: LineIndex, references: DataFrame, touched: DataFrame) -> LineIndex:
-    """Recounts the touched keys only, and moves those that became or ceased to be common in or out of their filter."""
+    """Recounts the touched keys only, and moves those that became or ceased to be common in or out of their filter.
+
+    A filter that can't hold its new keys is built anew, and larger, from the exact references.
+    """
     references = written(references, "line-references")
     keys = touched.select(*KEY).distinct()
     before, after = (_common(r.join(keys, KEY, "left_semi"), index.min_documents).select(*KEY) for r in (index.references, references))
@@ -109,13 +116,16 @@ def _changed(index: LineIndex, references: DataFrame, touched: DataFrame) -> Lin
             return pd.DataFrame({"shard": [shard], "filter": [CuckooFilter.of(entered).to_bytes()]})
         found = CuckooFilter.from_bytes(filters["filter"].iloc[0])
         found.remove(left)
-        if not found.add(entered):
-            raise OverflowError(f"line filter {shard} is full: build the index anew")
-        return pd.DataFrame({"shard": [shard], "filter": [found.to_bytes()]})
+        fits = found.add(entered)
+        return pd.DataFrame({"shard": [shard], "filter": [found.to_bytes() if fits else None]})
 
     moved = changes.select(_shard(), "low", "entered").groupBy("shard")
-    filters = index.filters.groupBy("shard").cogroup(moved).applyInPandas(update, FILTER)
-    return LineIndex(references, written(filters, "line-filters"), index.min_chars, index.min_documents)
+    filters = written(index.filters.groupBy("shard").cogroup(moved).applyInPandas(update, FILTER), "line-filters")
+    full = [row.shard for row in filters.filter("filter is null").select("shard").collect()]  # at most SHARDS rows
+    if full:
+        larger = _filled(_common(references.filter(_shard().isin(full)), index.min_documents))
+        filters = written(filters.filter("filter is not null").union(larger), "line-filters")
+    return LineIndex(references, filters, index.min_chars, index.min_documents)
 
 
 def _may_be_common(index: LineIndex, references: DataFrame) -> DataFrame:

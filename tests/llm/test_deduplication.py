@@ -47,6 +47,14 @@ def test_added_and_removed_documents_leave_no_trace(spark):
         assert found == kept_lines([(r.doc_id, r.text) for r in held.collect()])
 
 
+def test_index_grows_far_beyond_its_first_documents(spark):
+    texts = ["\n".join(f"made-up line {i} that stands in all of the documents" for i in range(n)) for n in (70, 4000)]
+    first, rest = (spark.createDataFrame([(i, text) for i in ids], "doc_id long, text string") for ids, text in zip((range(5), range(5, 11)), texts, strict=True))
+    docs = first.union(rest)
+    found = lines.clean(docs, lines.add(lines.build(first), rest))
+    assert Counter((r.doc_id, r.text) for r in found.collect()) == kept_lines([(r.doc_id, r.text) for r in docs.collect()])
+
+
 def test_cuckoo_filter_holds_what_was_added():
     keys = np.random.default_rng(1).integers(-(2**63), 2**63, 40_000)
     held = CuckooFilter.from_bytes(CuckooFilter.of(keys[:20_000]).to_bytes())
