@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -133,13 +134,14 @@ class ByteLevelBpe:
         A part stands for itself after a space. What no space precedes is marked by a line
         feed, with which no other part begins.
         """
-        if not text:
-            return []
-        found = self.specials.search(text)
-        if found:
-            return [*self._parts(text[: found.start()]), "\n" + found.group(), *self._parts(text[found.end() :])]
-        parts = SINGLE_SPACE.split(text)
-        parts[0] = "\n" + parts[0]
+        parts, start = [], 0
+        for found in chain(self.specials.finditer(text), [None]):
+            if plain := text[start : found.start() if found else None]:
+                first, *others = SINGLE_SPACE.split(plain)
+                parts += ["\n" + first, *others]
+            if found:
+                parts.append("\n" + found.group())
+                start = found.end()
         return parts
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:

@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -25,6 +26,15 @@ def test_byte_level_ids_and_round_trip(spark):
         assert row.back == (row.text or "")
 
 
+def test_thousands_of_special_tokens_in_one_text():
+    tokenizer = Tokenizer.from_file(BYTE_TOKENIZER)
+    coder = bpe.ByteLevelBpe.of(Path(BYTE_TOKENIZER).read_text())
+    text = "One made-up document. <|endoftext|><|endoftext|> another\n" * 4000
+    ids = np.frombuffer(next(coder.encode([text])), "<i4")
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert coder.decode(ids) == text
+
+
 def test_packing_places_every_token_once(spark):
     tokenizer = Tokenizer.from_file(WORD_TOKENIZER)
     docs = plain_docs(spark)
