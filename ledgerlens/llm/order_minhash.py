@@ -1,13 +1,14 @@
 """Document fingerprints that follow edit distance: Order MinHash.
 
-A text's words form runs of ``k``. Equal runs are numbered as they occur, so that a run
-that comes twice counts twice. Each hash function picks the few smallest of the numbered
+A text's characters form overlapping runs of ``k``, so that texts with and without spaces
+are treated alike; white space counts as one space. Equal runs are numbered as they occur,
+so that a run that comes twice counts twice. Each hash function picks the few smallest of the numbered
 runs, puts them back in text order and hashes the tuple. Two texts agree in a function's
 hash when they share its runs in the same order, so moved passages lower the likeness,
 which plain MinHash would not notice. The likeness of two fingerprints is the share of
 functions that agree.
 
-A text with fewer words than ``k`` is one run. Texts without words share one fingerprint.
+A text with fewer characters than ``k`` is one run. Texts without words share one fingerprint.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
@@ -24,11 +24,11 @@ from pyspark.sql.types import BinaryType, DoubleType
 from ledgerlens.llm.frames import free_name
 from ledgerlens.llm.ranges import range_of, splitters
 
-FUNCTIONS, PICKED, RUN = 64, 2, 2
+FUNCTIONS, PICKED, RUN = 64, 2, 5
 #: Rows with which one task lays documents beside their next.
 RANGE_ROWS = 10_000
-#: Hashes computed at once.
-CELLS = 1 << 22
+#: Hashes computed at once; few enough to stay in the processor's cache.
+CELLS = 1 << 16
 LOWEST = -(2**63)
 _ODD = np.random.default_rng(7).integers(0, 2**31, FUNCTIONS, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = np.uint64(32)
@@ -44,10 +44,11 @@ def sketch(text: str | None, k: int = RUN) -> np.ndarray:
     words = (text or "").encode().split()
     if not words:
         return np.zeros(FUNCTIONS, np.uint16)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    runs = _mix(hashes[: max(1, len(hashes) - k + 1)])
-    for i in range(1, min(k, len(hashes))):
-        runs = _mix(runs ^ hashes[i : len(runs) + i])
+    letters = np.frombuffer(b" ".join(words).decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    runs = letters[: max(1, len(letters) - k + 1)]
+    for i in range(1, min(k, len(letters))):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + letters[i : len(runs) + i]
+    runs = _mix(runs)
     order = np.argsort(runs, kind="stable")
     ordered = runs[order]
     starts = np.r_[True, ordered[1:] != ordered[:-1]]

@@ -99,6 +99,15 @@ def test_next_document_and_likeness(spark, monkeypatch):
     assert (order_minhash.sketch(a) == order_minhash.sketch(swapped)).mean() < 0.8
 
 
+def test_likeness_of_texts_without_spaces():
+    # Made-up strings of Chinese characters, and one long word.
+    a, b = ("".join(chr(0x4E00 + int(i)) for i in np.random.default_rng(seed).integers(0, 3000, 400)) for seed in (1, 2))
+    for text, other in ((a, b), ("".join(f"{i:03}x" for i in range(100)), "yz" * 200)):
+        edits = (text, text[:200] + "-" + text[201:], text[:200] + other[:200], other)
+        like = [(order_minhash.sketch(text) == order_minhash.sketch(edited)).mean() for edited in edits]
+        assert like[0] == 1 > like[1] > 0.8 > like[2] > 0.05 > like[3]
+
+
 def measured(text):
     words = (text or "").encode().split()
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
