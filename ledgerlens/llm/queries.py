@@ -11,14 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, languages, lines, order_minhash, packing, pages, passages, quality, sharding, simhash
-from ledgerlens.llm.frames import documents
+from ledgerlens.llm import alignment, bpe, languages, lines, order_minhash, packing, pages, passages, quality, sharding, simhash, token_files
+from ledgerlens.llm.frames import documents, written
+from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import read_table
 
 SHARDS = 24
 #: One fifth of the documents is held out of training, by a checksum of the id.
 FOLDS = 5
 PACKING_END = 1
+STORED_END = 2
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,3 +116,26 @@ def compare_edited(spark: SparkSession, tables_dir: str) -> DataFrame:
         order_minhash.likeness("print", "edited_print").alias("near_edited"),
         order_minhash.likeness("print", "next_print").alias("near_next"),
     )
+
+
+def store_token_ids(spark: SparkSession, tables_dir: str, tokenizers: str | None = None, path: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in the files they were written to, with a checksum of the ids read back.
+
+    The files go to ``path``, by default a new folder under the session's shared work folder.
+    """
+    path = path or work_dir(spark, "token-files")
+    token_files.write(_documents(spark, tables_dir), path, tokenizer_path(tokenizers, "byte_bpe_50k.json"), STORED_END)
+    found = token_files.read(spark, path)
+    return found.select("doc_id", "start", (F.octet_length("ids") / token_files.ID_BYTES).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its links are among all documents."""
+    align = alignment.aligner(*(tokenizer_path(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    found = _documents(spark, tables_dir).select("doc_id", F.monotonically_increasing_id().alias("row"), align("text").alias("found"))
+    groups = F.when(F.col("found.n_groups") > 0, F.sha2("found.groups", 256)).otherwise("")
+    numbers = ["n_a", "n_b", "n_groups", "n_links"]
+    found = written(found.select("doc_id", "row", *(f"found.{n}" for n in numbers), groups.alias("groups_sha256"), "found.links"), "aligned-documents")
+    rated = alignment.rated(found, written(alignment.translations(found), "token-translations"))
+    sums = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")]
+    return found.join(rated, "row", "left").select("doc_id", *numbers, *sums, "groups_sha256")
