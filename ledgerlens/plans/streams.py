@@ -4,6 +4,10 @@ Each job streams its table's file(s) from the tables folder with a fresh checkpo
 under the session's checkpoint folder, processes everything available, stops, and
 returns the stream's output as written. The same library calls with a processing-time
 trigger and a fixed checkpoint run them continuously.
+
+Jobs that look customers up take the master by default. Given ``customers``, the table that
+:func:`~ledgerlens.plans.holders.apply_holder_changes` replaces, each micro-batch reads its
+newest version, and the same one when it is replayed.
 """
 
 from __future__ import annotations
@@ -14,13 +18,14 @@ from pyspark.sql import types as T
 from ledgerlens.plans.topics import DECISION_TOPIC, txn_topic
 from ledgerlens.schemas import ACCOUNT_HOLDERS, BANK_TXNS, POSTS_WITH_SOURCE
 from ledgerlens.session import work_dir
+from ledgerlens.sinks.tables import VersionedParquetTable
 from ledgerlens.sources.tables import read_table, stream_table
 from ledgerlens.sources.topics import Topic
 from ledgerlens.streaming import decisions as sd
 from ledgerlens.streaming import overdrafts
 from ledgerlens.streaming import posts as sp
 from ledgerlens.streaming import topics as st
-from ledgerlens.streaming.runner import AVAILABLE_NOW, EpochFolders, run_to_end
+from ledgerlens.streaming.runner import AVAILABLE_NOW, EpochFolders, PinnedTable, run_to_end
 
 _TXN_FIELDS = BANK_TXNS.fields
 _HOLDER_FIELDS = ACCOUNT_HOLDERS.fields
@@ -41,37 +46,40 @@ TOPIC_DECIDED_SCHEMA = T.StructType(
 )
 
 
-def _holder_loader(spark: SparkSession, tables_dir: str):
-    return lambda: read_table(spark, tables_dir, "account_holders")
+def _holder_loader(spark: SparkSession, tables_dir: str, base: str, customers: VersionedParquetTable | None) -> sd.HolderLoader:
+    """The customers for each micro-batch: the master, or the version of ``customers`` that the batch first saw."""
+    if customers is not None:
+        return PinnedTable(spark, customers, f"{base}/customer-versions")
+    return lambda batch_id: read_table(spark, tables_dir, "account_holders")
 
 
 def _txn_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     return stream_table(spark, tables_dir, "bank_txns", BANK_TXNS, max_files)
 
 
-def decide_txns_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decide_txns_file_stream(spark: SparkSession, tables_dir: str, customers: VersionedParquetTable | None = None) -> DataFrame:
     """Per-message decisions while bank_txns arrives as files; equals the batch job."""
     base = work_dir(spark, "decide-file-stream")
     out = EpochFolders(f"{base}/out")
-    q = sd.decide_stream(_txn_stream(spark, tables_dir), _holder_loader(spark, tables_dir), out, f"{base}/checkpoint", AVAILABLE_NOW)
+    q = sd.decide_stream(_txn_stream(spark, tables_dir), _holder_loader(spark, tables_dir, base, customers), out, f"{base}/checkpoint", AVAILABLE_NOW)
     run_to_end(q)
     return out.read_all(spark, DECIDED_SCHEMA)
 
 
-def decide_customer_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decide_customer_grain(spark: SparkSession, tables_dir: str, customers: VersionedParquetTable | None = None) -> DataFrame:
     """Each message with its customer's combined text over its micro-batch."""
     base = work_dir(spark, "customer-grain")
     out = EpochFolders(f"{base}/out")
-    q = sd.customer_grain_stream(_txn_stream(spark, tables_dir), _holder_loader(spark, tables_dir), out, f"{base}/checkpoint", AVAILABLE_NOW)
+    q = sd.customer_grain_stream(_txn_stream(spark, tables_dir), _holder_loader(spark, tables_dir, base, customers), out, f"{base}/checkpoint", AVAILABLE_NOW)
     run_to_end(q)
     return out.read_all(spark, GRAIN_SCHEMA)
 
 
-def enrich_stream_current_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich_stream_current_holders(spark: SparkSession, tables_dir: str, customers: VersionedParquetTable | None = None) -> DataFrame:
     """Messages joined, batch by batch, to the customers as they stand at that batch."""
     base = work_dir(spark, "enrich-current")
     out = EpochFolders(f"{base}/out")
-    q = sd.enrich_current_stream(_txn_stream(spark, tables_dir), _holder_loader(spark, tables_dir), out, f"{base}/checkpoint", AVAILABLE_NOW)
+    q = sd.enrich_current_stream(_txn_stream(spark, tables_dir), _holder_loader(spark, tables_dir, base, customers), out, f"{base}/checkpoint", AVAILABLE_NOW)
     run_to_end(q)
     return out.read_all(spark, ENRICHED_SCHEMA)
 
@@ -108,7 +116,7 @@ def posts_per_author_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.latest_counts(spark, out, AUTHOR_COUNTS_SCHEMA)
 
 
-def run_topic_decisions(spark: SparkSession, tables_dir: str, base: str, trigger: dict | None = None) -> DataFrame:
+def run_topic_decisions(spark: SparkSession, tables_dir: str, base: str, trigger: dict | None = None, customers: VersionedParquetTable | None = None) -> DataFrame:
     """Decide the transactions topic into ``base`` (checkpoint, decided rows,
     quarantine and the decisions topic log) and return all decided rows so far."""
     results = EpochFolders(f"{base}/decided")
@@ -117,7 +125,7 @@ def run_topic_decisions(spark: SparkSession, tables_dir: str, base: str, trigger
     q = st.decide_topic(
         spark,
         txn_topic(tables_dir),
-        _holder_loader(spark, tables_dir),
+        _holder_loader(spark, tables_dir, base, customers),
         decisions_topic,
         results,
         quarantine,
@@ -128,13 +136,13 @@ def run_topic_decisions(spark: SparkSession, tables_dir: str, base: str, trigger
     return results.read_all(spark, TOPIC_DECIDED_SCHEMA)
 
 
-def decide_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decide_topic_stream(spark: SparkSession, tables_dir: str, customers: VersionedParquetTable | None = None) -> DataFrame:
     """The topic decision stream over everything in the topic, with a fresh checkpoint."""
-    return run_topic_decisions(spark, tables_dir, work_dir(spark, "topic-decisions"))
+    return run_topic_decisions(spark, tables_dir, work_dir(spark, "topic-decisions"), customers=customers)
 
 
-def replay_topic_decisions(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def replay_topic_decisions(spark: SparkSession, tables_dir: str, base: str | None = None, customers: VersionedParquetTable | None = None) -> DataFrame:
     """Backfill: process every record available now from the checkpoint in ``base``
     (earliest offsets when new), then stop; the continuous stream can resume from the
     same checkpoint. Returns all decided rows recorded under ``base``."""
-    return run_topic_decisions(spark, tables_dir, base or work_dir(spark, "topic-replay"), AVAILABLE_NOW)
+    return run_topic_decisions(spark, tables_dir, base or work_dir(spark, "topic-replay"), AVAILABLE_NOW, customers)

@@ -7,14 +7,17 @@ Avro datums of the six-field transaction record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import avro
 from ledgerlens.functions.rules import STREAM
 from ledgerlens.operators import decisions, topics
+from ledgerlens.plans import transactions
 from ledgerlens.schemas import DECISION_RECORD, TXN_COLUMNS, TXN_RECORD
 from ledgerlens.session import work_dir
+from ledgerlens.sinks import outcomes
+from ledgerlens.sinks.tables import VersionedParquetTable
 from ledgerlens.sinks.topics import publish
 from ledgerlens.sources import envelopes
 from ledgerlens.sources.tables import read_table, table_pattern
@@ -23,6 +26,9 @@ from ledgerlens.sources.topics import Topic, read_topic
 TXN_TOPIC = "bank.txn.events"
 DECISION_TOPIC = "bank.txn.decisions"
 
+# Why messages and elements are set aside.
+INVALID_ELEMENT, NO_PAYLOAD, UNDECODABLE = "invalid_element", "no_payload", "undecodable"
+
 
 def txn_topic(tables_dir: str) -> Topic:
     """The transactions topic as held in the tables folder."""
@@ -34,9 +40,18 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic(spark, txn_topic(tables_dir))
 
 
-def decode_txn_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partition, offset and the six decoded fields of every valid payload."""
-    return topics.valid_rows(topics.decode_records(topic_records(spark, tables_dir)))
+def decode_txn_topic(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Partition, offset and the six decoded fields of every valid payload.
+
+    Each payload is decoded once, into ``folder``, by default under the session's checkpoint
+    folder. Null and undecodable payloads are kept there with their place."""
+    decoded = topics.decode_records(topic_records(spark, tables_dir))
+    refused = F.when(~F.col("d.valid"), F.when(F.col("value").isNull(), F.lit(NO_PAYLOAD)).otherwise(F.lit(UNDECODABLE)))
+    fields = (F.when(F.col("d.valid"), F.col(f"d.{name}")).alias(name) for name in TXN_COLUMNS)
+    as_received = (F.when(~F.col("d.valid"), F.col(c)).alias(c) for c in ("timestamp", "value"))
+    rows = decoded.select(*topics.POSITION, *fields, *as_received, refused.alias("refused"))
+    stored = outcomes.store(rows, F.col("refused"), folder or work_dir(spark, "decoded-topic"), rows.columns[:-1])
+    return stored.usable().select(*topics.POSITION, *TXN_COLUMNS)
 
 
 def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,16 +75,10 @@ def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "txn_envelopes")
 
 
-def _publishable(spark: SparkSession, tables_dir: str, quarantine: str | None) -> DataFrame:
-    """The elements of readable documents that make a message. Everything else is written
-    under ``quarantine``, by default in the session's checkpoint folder: unreadable
-    ``documents`` with their reason, and the places of other ``elements``."""
-    quarantine = quarantine or work_dir(spark, "envelope-quarantine")
-    bad_envelopes(spark, tables_dir).write.parquet(f"{quarantine}/documents")
-    usable = F.col("element_valid") & F.col("agency").isNotNull() & F.col("date").isNotNull()
-    rows = envelopes.elements(_envelopes(spark, tables_dir))
-    rows.where(~usable).select("doc_id", "position").write.parquet(f"{quarantine}/elements")
-    return rows.where(usable)
+def _outcome() -> Column:
+    """Why a document, or an element of a readable one, makes no message; null for those that do."""
+    complete = F.col("element_valid") & F.col("agency").isNotNull() & F.col("date").isNotNull()
+    return F.coalesce("reason", F.when(~complete, F.lit(INVALID_ELEMENT)))
 
 
 def unwrap_txn_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,28 +99,32 @@ def invalid_envelope_elements(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows.where(~F.col("element_valid")).select("doc_id", "file_name", "position")
 
 
-def decide_envelope_txns(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+def decide_envelope_txns(spark: SparkSession, tables_dir: str, folder: str | None = None, customers: VersionedParquetTable | None = None) -> DataFrame:
     """Envelope transactions decided as the topic consumer would: elements with an
-    agency and a date, joined to customers, stream profile."""
-    rows = _publishable(spark, tables_dir, quarantine)
-    holders = read_table(spark, tables_dir, "account_holders")
-    return decisions.decide_txns(rows, holders, STREAM, txn_columns=["doc_id", "position", *TXN_COLUMNS])
+    agency and a date, joined to customers, stream profile.
+
+    The documents are read once, into ``folder``, by default under the session's checkpoint
+    folder. Unreadable documents and invalid elements are kept there by reason."""
+    rows = envelopes.contents(_envelopes(spark, tables_dir))
+    read = outcomes.store(rows, _outcome(), folder or work_dir(spark, "envelope-elements"))
+    holders = transactions.holders(spark, tables_dir, customers)
+    return decisions.decide_txns(read.usable(), holders, STREAM, txn_columns=["doc_id", "position", *TXN_COLUMNS])
 
 
-def envelope_messages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """doc_id, position and the Avro value of every publishable envelope element."""
-    rows = _publishable(spark, tables_dir, quarantine)
-    return avro.with_encoded(rows, TXN_RECORD, keep=["doc_id", "position"])
+def envelope_messages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> outcomes.Outcomes:
+    """doc_id, position and the Avro value of every publishable envelope element, and what
+    was set aside, all stored in ``folder`` by one pass over the documents."""
+    rows = envelopes.contents(_envelopes(spark, tables_dir)).withColumn("refused", _outcome())
+    encoded = avro.with_encoded(rows, TXN_RECORD, keep=["doc_id", "position", "refused"])
+    return outcomes.store(encoded, F.col("refused"), folder or work_dir(spark, "envelope-messages"), ["doc_id", "position", "value"])
 
 
-def publish_envelopes_to_topic(spark: SparkSession, tables_dir: str, target: Topic | None = None, quarantine: str | None = None) -> DataFrame:
+def publish_envelopes_to_topic(spark: SparkSession, tables_dir: str, target: Topic | None = None, folder: str | None = None) -> DataFrame:
     """Publish one keyless Avro message per valid envelope element and return what was
     published (doc_id, position, value). Without a target, messages go to a message
     log under the session's checkpoint folder."""
     target = target or Topic(TXN_TOPIC, log_dir=work_dir(spark, "published-envelopes"))
-    staged = work_dir(spark, "envelope-messages")
-    envelope_messages(spark, tables_dir, quarantine).write.parquet(staged)
-    messages = spark.read.parquet(staged)
+    messages = envelope_messages(spark, tables_dir, folder).usable()
     publish(messages, target)
     return messages
 

@@ -16,27 +16,33 @@ from ledgerlens.functions.rules import MSG_DEBT_RENEGOTIATION, MSG_LOAN_OFFER, M
 from ledgerlens.operators import decisions, joins, quality
 from ledgerlens.schemas import DECISION_RECORD, TXN_COLUMNS, TXN_RECORD
 from ledgerlens.session import work_dir
+from ledgerlens.sinks import outcomes
+from ledgerlens.sinks.tables import VersionedParquetTable
 from ledgerlens.sources.tables import read_table
 
+# Why messages are set aside.
+UNUSABLE, NOT_ENCODABLE = "unusable", "not_encodable"
+
 
 def txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transaction messages table (``bank_txns``)."""
     return read_table(spark, tables_dir, "bank_txns")
 
 
-def holders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer master table (``account_holders``)."""
-    return read_table(spark, tables_dir, "account_holders")
+def holders(spark: SparkSession, tables_dir: str, customers: VersionedParquetTable | None = None) -> DataFrame:
+    """The customer master table (``account_holders``), or ``customers`` as it is now: the
+    table that :func:`~ledgerlens.plans.holders.apply_holder_changes` replaces."""
+    return read_table(spark, tables_dir, "account_holders") if customers is None else customers.read(spark)
 
 
-def decide_txns_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decide_txns_batch(spark: SparkSession, tables_dir: str, customers: VersionedParquetTable | None = None) -> DataFrame:
     """Every message with a known customer, its customer and its stream-profile decision."""
-    return decisions.decide_txns(txns(spark, tables_dir), holders(spark, tables_dir), STREAM)
+    return decisions.decide_txns(txns(spark, tables_dir), holders(spark, tables_dir, customers), STREAM)
 
 
-def enrich_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich_txns(spark: SparkSession, tables_dir: str, customers: VersionedParquetTable | None = None) -> DataFrame:
     """Messages with a known customer and that customer's seven columns, values unchanged; unknown or null ids are dropped."""
-    return joins.enrich(txns(spark, tables_dir), holders(spark, tables_dir))
+    return joins.enrich(txns(spark, tables_dir), holders(spark, tables_dir, customers))
 
 
 def union_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,16 +77,16 @@ def dedupe_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return txns(spark, tables_dir).select(*TXN_COLUMNS).distinct()
 
 
-def branch_daily_report(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+def branch_daily_report(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Deposits, withdrawals and overdraft attempts per branch and day, redelivered messages
-    counted once. Messages without a known type, an amount or a real time are written to
-    ``quarantine``, by default under the session's checkpoint folder."""
+    counted once. Copies are removed once, into ``folder``, by default under the session's
+    checkpoint folder. Messages without a known type, an amount or a real time are kept there as unusable."""
     distinct = dedupe_txns(spark, tables_dir).withColumn("day", parse_datetime_ntz(F.col("date")).cast("date"))
     value = F.col("operation_value")
     usable = F.coalesce(F.col("type").isin(0, 1) & value.isNotNull() & ~F.isnan(value) & F.col("day").isNotNull(), F.lit(False))
-    distinct.where(~usable).drop("day").write.parquet(quarantine or work_dir(spark, "unusable-messages"))
+    stored = outcomes.store(distinct, F.when(~usable, F.lit(UNUSABLE)), folder or work_dir(spark, "distinct-messages"))
     deposit, withdrawal = F.col("type") == 0, F.col("type") == 1
-    return distinct.where(usable).groupBy("agency", "day").agg(
+    return stored.usable().groupBy("agency", "day").agg(
         F.count_if(deposit).alias("deposits"),
         F.sum(F.when(deposit, value).otherwise(0.0)).alias("deposit_total"),
         F.count_if(withdrawal).alias("withdrawals"),
@@ -89,10 +95,10 @@ def branch_daily_report(spark: SparkSession, tables_dir: str, quarantine: str |
     )
 
 
-def decide_distinct_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decide_distinct_txns(spark: SparkSession, tables_dir: str, customers: VersionedParquetTable | None = None) -> DataFrame:
     """Distinct messages decided once each; copies collapse before the join."""
     distinct = txns(spark, tables_dir).select(*TXN_COLUMNS).distinct()
-    return decisions.decide_txns(distinct, holders(spark, tables_dir), STREAM)
+    return decisions.decide_txns(distinct, holders(spark, tables_dir, customers), STREAM)
 
 
 def overdraft_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,9 +121,9 @@ def debt_renegotiation_customers(spark: SparkSession, tables_dir: str) -> DataFr
     return h.where(rule.matches()).select("cod_cli", "nome", "idade", "score_credito", F.lit(rule.message).alias("message"))
 
 
-def decision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decision_counts(spark: SparkSession, tables_dir: str, customers: VersionedParquetTable | None = None) -> DataFrame:
     """Decided messages per decision text."""
-    return decisions.decision_counts(txns(spark, tables_dir), holders(spark, tables_dir), STREAM)
+    return decisions.decision_counts(txns(spark, tables_dir), holders(spark, tables_dir, customers), STREAM)
 
 
 def decision_counts_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,9 +152,15 @@ def validate_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.flag_problems(holders(spark, tables_dir), quality.holder_checks(), ["cod_cli"])
 
 
-def encode_txns_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One bare Avro datum per message whose id fits 32 bits."""
-    return avro.with_encoded(txns(spark, tables_dir).where(avro.encodable(TXN_RECORD)), TXN_RECORD)
+def encode_txns_avro(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """One bare Avro datum per message whose id fits 32 bits.
+
+    Each message is encoded once, into ``folder``, by default under the session's checkpoint
+    folder. Messages that don't fit the record are kept there as ``message``."""
+    refused = F.when(~avro.encodable(TXN_RECORD), F.struct(*TXN_COLUMNS))
+    rows = avro.with_encoded(txns(spark, tables_dir).withColumn("message", refused), TXN_RECORD, keep=["message"])
+    outcome = F.when(F.col("message").isNotNull(), F.lit(NOT_ENCODABLE))
+    return outcomes.store(rows, outcome, folder or work_dir(spark, "encoded-messages")).usable().select("value")
 
 
 def txns_not_encodable(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,11 +58,14 @@ class VersionedParquetTable:
 
     path: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def latest(self, spark: SparkSession) -> int:
+        """The newest version that is complete."""
         versions = [name for name in folder_names(spark, self.path) if name.startswith("version=")]
-        complete = [name for name in versions if path_exists(spark, f"{self.path}/{name}/_SUCCESS")]
-        latest = max(complete, key=lambda name: int(name.removeprefix("version=")))
-        return spark.read.parquet(f"{self.path}/{latest}")
+        return max(int(name.removeprefix("version=")) for name in versions if path_exists(spark, f"{self.path}/{name}/_SUCCESS"))
+
+    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
+        """The table's content, by default of the newest version."""
+        return spark.read.parquet(f"{self.path}/version={self.latest(spark) if version is None else version}")
 
     def replace(self, df: DataFrame, skip_empty: bool = True) -> bool:
         if skip_empty and df.isEmpty():

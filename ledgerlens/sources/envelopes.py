@@ -1,7 +1,8 @@
 """JSON envelope documents: one document per row holding an array of transaction records.
 
-Each body is parsed once into Spark's VARIANT type (``try_parse_json``), which gives a
-null for text that is not JSON, and typed access with exact JSON kinds. A document is
+A document is read in two levels. First its array is taken apart, then each element is read
+into a value of Spark's VARIANT type, which keeps exact JSON kinds. So a document may be as
+long as a string can be; only a single element has a size limit (128 MiB). A document is
 valid when it is JSON with a top-level array ``customers``. An element is valid when it
 is a JSON object whose ``id`` and ``type`` are absent, null or JSON integers within 32
 bits, whose amounts are absent, null or JSON numbers, and whose ``agency`` and ``date``
@@ -19,9 +20,8 @@ INT32_MAX = 2**31 - 1
 
 NOT_JSON = "not_json"
 NO_ARRAY = "no_customers_array"
-TOO_LARGE = "too_large"
-# Largest document that the parser takes, less the brackets around it.
-MAX_BYTES = 128 * 1024 * 1024 - 16
+# What JSON itself allows; texts may be of any length.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(INT32_MAX)}
 
 # Element fields of a transaction record and their JSON kinds.
 ELEMENT_FIELDS = [
@@ -60,32 +60,36 @@ def _field_value(v: Column, kind: str) -> Column:
 
 
 def parse_documents(envelopes: DataFrame, body: str = "body", field: str = "customers") -> DataFrame:
-    """Adds ``doc`` (VARIANT or null), ``items`` (ARRAY<VARIANT> or null) and ``reason``
-    (null for a valid document, else why it cannot be read)."""
-    # The parser stops at the end of the first value. Inside brackets and as a field, text
-    # after it is an error in at least one of the two.
-    text = F.col(body)
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
-    with_doc = envelopes.withColumn("doc", F.when(in_object.isNotNull(), F.variant_get(in_array, "$[0]", "variant")))
-    items = F.try_variant_get(F.col("doc"), f"$.{field}", "array<variant>")
-    return with_doc.withColumn("items", items).withColumn(
-        "reason",
-        F.when(F.col("doc").isNull() & (F.octet_length(text) > MAX_BYTES), F.lit(TOO_LARGE))
-        .when(F.col("doc").isNull(), F.lit(NOT_JSON)).when(F.col("items").isNull(), F.lit(NO_ARRAY)),
+    """Adds ``items`` (ARRAY<VARIANT> or null) and ``reason`` (null for a valid document,
+    else why it cannot be read)."""
+    # The parser stops at the end of the first value. As a field and inside brackets, text
+    # after it is an error in at least one of the two, and then ``ok`` is null as well.
+    as_field = F.concat(F.lit('{"ok":1,"doc":'), F.col(body), F.lit("}"))
+    in_array = F.concat(F.lit('{"ok":1,"doc":['), F.col(body), F.lit("]}"))
+    read = F.struct(
+        F.from_json(as_field, f"ok int, doc struct<{field}: array<variant>>", STRICT).alias("document"),
+        F.from_json(in_array, "ok int", STRICT).alias("alone"),
     )
+    # As the row of a generator the texts are parsed once, however often the result is used.
+    parsed = envelopes.select("*", F.inline(F.array(read)))
+    items = F.col(f"document.doc.{field}")
+    reason = F.when(F.col("document.ok").isNull() | F.col("alone.ok").isNull(), F.lit(NOT_JSON)).when(items.isNull(), F.lit(NO_ARRAY))
+    return parsed.select(*envelopes.columns, items.alias("items"), reason.alias("reason"))
 
 
-def elements(envelopes: DataFrame, keep: list[str] | None = None, body: str = "body", field: str = "customers") -> DataFrame:
-    """One row per element of every valid document: the ``keep`` columns, ``position``
-    (0-based), the six typed fields and ``element_valid``.
+def contents(envelopes: DataFrame, keep: list[str] | None = None, body: str = "body", field: str = "customers") -> DataFrame:
+    """One row per element of every valid document, and one per document that cannot be read.
+
+    Rows have the ``keep`` columns and ``reason``, which is null for elements. Elements have
+    their ``position`` (0-based), the six typed fields and ``element_valid``.
 
     Built in stages so that each field is extracted once and the validity test is
     computed once per element, not once per output column.
     """
-    keep = keep or ["doc_id"]
-    docs = parse_documents(envelopes, body, field).where(F.col("reason").isNull())
-    exploded = docs.select(*keep, F.posexplode(F.col("items")).alias("position", "elem"))
+    keep = [*(keep or ["doc_id"]), "reason"]
+    items = F.when(F.col("reason").isNull(), F.col("items"))
+    exploded = parse_documents(envelopes, body, field).select(*keep, F.posexplode_outer(items).alias("position", "elem"))
+    exploded = exploded.where("reason IS NOT NULL OR position IS NOT NULL")  # an empty array has no rows
     raw = exploded.select(
         *keep,
         "position",
@@ -98,3 +102,8 @@ def elements(envelopes: DataFrame, keep: list[str] | None = None, body: str = "b
     checked = raw.select(*keep, "position", *[f"v_{n}" for n, _ in ELEMENT_FIELDS], valid.alias("element_valid"))
     typed = [F.when(F.col("element_valid"), _field_value(F.col(f"v_{name}"), kind)).alias(name) for name, kind in ELEMENT_FIELDS]
     return checked.select(*keep, F.col("position").cast("int").alias("position"), *typed, "element_valid")
+
+
+def elements(envelopes: DataFrame, keep: list[str] | None = None, body: str = "body", field: str = "customers") -> DataFrame:
+    """The elements among the :func:`contents` of the documents."""
+    return contents(envelopes, keep, body, field).where("reason IS NULL").drop("reason")

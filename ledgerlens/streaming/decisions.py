@@ -2,7 +2,8 @@
 
 Each micro-batch is decided by the same batch operators (``foreachBatch``), joined to
 the customer table as it stands when that batch runs: the loader is called per batch
-and nothing of it is cached, so new or changed customers apply from the next batch.
+and nothing of it is cached, so new or changed customers apply from the next batch. With
+:class:`~ledgerlens.streaming.runner.PinnedTable` a replayed batch sees the same customers again.
 Outputs go to per-batch folders that a replayed batch replaces (exactly once).
 """
 
@@ -20,7 +21,8 @@ from ledgerlens.operators.decisions import attach_customer_decisions, decide_txn
 from ledgerlens.operators.joins import enrich
 from ledgerlens.streaming.runner import EpochFolders, start_foreach_batch
 
-HolderLoader = Callable[[], DataFrame]
+# The customers for a micro-batch, by its number.
+HolderLoader = Callable[[int], DataFrame]
 
 COUNTS = T.StructType([T.StructField("decision", T.StringType()), T.StructField("n", T.LongType())])
 
@@ -36,7 +38,7 @@ def decide_stream(
     """Per-message decisions of a transaction stream, appended batch by batch."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        output.write(decide_txns(batch, load_holders(), profile), batch_id)
+        output.write(decide_txns(batch, load_holders(batch_id), profile), batch_id)
 
     return start_foreach_batch(txns, each, checkpoint, trigger)
 
@@ -53,7 +55,7 @@ def customer_grain_stream(
     that batch (so the text depends on where batches split); ``batch_id`` is kept."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        decided = attach_customer_decisions(batch, load_holders(), profile)
+        decided = attach_customer_decisions(batch, load_holders(batch_id), profile)
         output.write(decided.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     return start_foreach_batch(txns, each, checkpoint, trigger)
@@ -69,7 +71,7 @@ def enrich_current_stream(
     """Each micro-batch joined to the customer table as loaded for that batch."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        enriched = enrich(batch, load_holders())
+        enriched = enrich(batch, load_holders(batch_id))
         output.write(enriched.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     return start_foreach_batch(txns, each, checkpoint, trigger)
@@ -113,7 +115,7 @@ def decision_counts_by_batch(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts = decision_counts(batch, load_holders(), profile)
+        counts = decision_counts(batch, load_holders(batch_id), profile)
         previous = output.read_latest(spark, COUNTS)
         total = counts.unionByName(previous).groupBy("decision").agg(F.sum("n").cast("bigint").alias("n"))
         output.write(total, batch_id)

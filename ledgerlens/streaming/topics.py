@@ -30,7 +30,7 @@ from ledgerlens.streaming.runner import EpochFolders, start_foreach_batch
 def decide_topic(
     spark: SparkSession,
     source: Topic,
-    load_holders: Callable[[], DataFrame],
+    load_holders: Callable[[int], DataFrame],
     decisions_topic: Topic,
     results: EpochFolders,
     quarantine: EpochFolders,
@@ -46,7 +46,7 @@ def decide_topic(
         decoded = decode_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             quarantine.write(quarantined(decoded), batch_id)
-            decided = decide_txns(valid_rows(decoded), load_holders(), profile, txn_columns=["partition", "offset", *TXN_COLUMNS])
+            decided = decide_txns(valid_rows(decoded), load_holders(batch_id), profile, txn_columns=["partition", "offset", *TXN_COLUMNS])
             results.write(decided, batch_id)
         finally:
             decoded.unpersist()

@@ -55,7 +55,7 @@ def test_customer_grain_is_per_micro_batch(spark, scratch):
     second.coalesce(1).write.parquet(f"{scratch}/in/b")
     stream = spark.readStream.schema(BANK_TXNS).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
     out = EpochFolders(f"{scratch}/out")
-    run_to_end(sd.customer_grain_stream(stream, lambda: holders, out, f"{scratch}/cp", AVAILABLE_NOW), 600)
+    run_to_end(sd.customer_grain_stream(stream, lambda batch_id: holders, out, f"{scratch}/cp", AVAILABLE_NOW), 600)
     got = sorted((r.batch_id, r.decision) for r in out.read_all(spark, S.GRAIN_SCHEMA).collect())
     assert got == [(0, f"{O}/{D}"), (1, D)]
 
@@ -71,6 +71,6 @@ def test_stream_equals_batch_under_any_split(spark, sf0001, parts, per_trigger):
     txns.withColumn("p", (F.monotonically_increasing_id() % parts).cast("int")).repartition(parts, "p").drop("p").write.parquet(f"{base}/in")
     stream = spark.readStream.schema(BANK_TXNS).option("maxFilesPerTrigger", per_trigger).parquet(f"{base}/in")
     out = EpochFolders(f"{base}/out")
-    run_to_end(sd.decide_stream(stream, lambda: read_table(spark, sf0001, "account_holders"), out, f"{base}/cp", AVAILABLE_NOW), 600)
+    run_to_end(sd.decide_stream(stream, lambda batch_id: read_table(spark, sf0001, "account_holders"), out, f"{base}/cp", AVAILABLE_NOW), 600)
     batch = decide_txns(txns, read_table(spark, sf0001, "account_holders"))
     assert rows_of_spark(out.read_all(spark, S.DECIDED_SCHEMA)) == rows_of_spark(batch)

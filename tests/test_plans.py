@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import re
 
+from ledgerlens.functions import avro
+from ledgerlens.operators.topics import decode_records, valid_rows
 from ledgerlens.plans import journals, lab, posts, topics, transactions
+from ledgerlens.schemas import TXN_RECORD
 from tests.compare import plan_text
 
 
@@ -46,7 +49,7 @@ def test_only_decoding_runs_in_python(spark, sf001):
     jvm_only = [
         transactions.decide_txns_batch,
         transactions.union_rule_hits,
-        transactions.encode_txns_avro,
+        lambda spark, folder: avro.with_encoded(transactions.txns(spark, folder), TXN_RECORD),
         transactions.validate_txns,
         topics.unwrap_txn_envelopes,
         topics.duplicate_topic_payloads,
@@ -58,11 +61,11 @@ def test_only_decoding_runs_in_python(spark, sf001):
     for job in jvm_only:
         plan = plan_text(job(spark, sf001))
         assert not any(n in plan for n in python_nodes), job.__name__
-    assert "ArrowEvalPython" in plan_text(topics.decode_txn_topic(spark, sf001))
+    assert "ArrowEvalPython" in plan_text(topics.quarantine_bad_payloads(spark, sf001))
 
 
 def test_decoding_runs_once(spark, sf001):
-    plan = plan_text(topics.decode_txn_topic(spark, sf001))
+    plan = plan_text(valid_rows(decode_records(topics.topic_records(spark, sf001))))
     assert plan.count("ArrowEvalPython (") == 1
 
 

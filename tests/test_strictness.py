@@ -44,8 +44,9 @@ def test_every_envelope_element_is_published_or_set_aside(spark, scratch):
     log = Topic("t", log_dir=f"{scratch}/log")
     sent = {(r.doc_id, r.position) for r in topics.publish_envelopes_to_topic(spark, scratch, log, f"{scratch}/aside").collect()}
     assert sent == {(0, 0), (4, 0)}
-    assert {(r.doc_id, r.position) for r in spark.read.parquet(f"{scratch}/aside/elements").collect()} == {(0, 1), (0, 2), (0, 3), (0, 4)}
-    reasons = {r.doc_id: r.reason for r in spark.read.parquet(f"{scratch}/aside/documents").collect()}
+    aside = spark.read.parquet(f"{scratch}/aside").where("outcome <> 'usable'").collect()
+    assert {(r.doc_id, r.position) for r in aside if r.outcome == "invalid_element"} == {(0, 1), (0, 2), (0, 3), (0, 4)}
+    reasons = {r.doc_id: r.outcome for r in aside if r.outcome != "invalid_element"}
     assert reasons == {1: "not_json", 2: "not_json", 3: "not_json", 5: "not_json", 6: "no_customers_array", 7: "no_customers_array"}
 
 

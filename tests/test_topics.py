@@ -99,7 +99,7 @@ def test_envelope_decisions_and_messages_agree(spark, sf001):
 
     decided = P.decide_envelope_txns(spark, sf001)
     assert decided.select("doc_id", "position").distinct().count() == decided.count()
-    messages = P.envelope_messages(spark, sf001)
+    messages = P.envelope_messages(spark, sf001).usable()
     decoded = messages.select("doc_id", "position", avro.decode(messages["value"], TXN_RECORD).alias("d"))
     back = decoded.select("doc_id", "position", "d.id", "d.agency", "d.operation_value", "d.type", "d.date", "d.account_balance")
     unwrapped = P.unwrap_txn_envelopes(spark, sf001).where("agency IS NOT NULL AND date IS NOT NULL")
