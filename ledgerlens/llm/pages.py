@@ -5,6 +5,10 @@ elements are left out; everything else that a reader would see stays, menus and
 too. Paragraphs keep their spacing, list items their markers and indent, preformatted text
 its white space, and the cells of a table stand in aligned columns.
 
+Time and text grow in proportion to the page, whatever it holds. So a tag is never looked at
+twice, a very wide cell runs over instead of widening its column, and lists, quotes and tables
+are indented only down to a given depth.
+
 A null page has null text; an empty page, or one that shows nothing, has an empty text.
 Broken markup never fails: what can't be a tag is text.
 """
@@ -15,8 +19,8 @@ import re
 from collections import defaultdict
 from collections.abc import Generator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
-from itertools import chain
+from html import unescape
+from itertools import accumulate, chain
 from typing import Any
 
 import pandas as pd
@@ -47,14 +51,29 @@ HEAD = {"base", "link", "meta", "title", "noscript", "noframes", "style", "scrip
 SPACE = " \t\n\r\f"
 SCOPE = {"td", "th", "table", "button", "object", "html"}
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
-#: Lists, quotes and tables nested deeper than this are indented no further, or their text would grow with the square of the page.
+#: How deep lists, quotes and tables are indented unless the caller says otherwise; all of a page's text may lie that deep.
 INDENTS = 150
+#: The widest cell that makes its column wider, the most spaces before a cell, and the most columns or rows of a merged cell.
+WIDEST, SPACES, MERGED = 40, 126, 50
+
+OPENING = re.compile(r"<(/?)([a-zA-Z][^ \t\n\r\f/>]*)")
+#: The rest of a tag: a quoted value may hold a ">", a quote that is never closed is a character like others.
+WITHIN = re.compile(r"""(?:[^>=]+|=[ \t\n\r\f]*(?:"[^"]*"|'[^']*')?)*+""")
+ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/=][^ \t\n\r\f/=]*)(?:[ \t\n\r\f]*=[ \t\n\r\f]*("[^"]*"|'[^']*'|[^ \t\n\r\f]*))?""")
+#: Elements that hold text only, up to their end tag, and those of them in which "&amp;" is an ampersand.
+RAW, ESCAPED = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}, {"textarea", "title"}
+NUMBER = re.compile(r"\s*([-+]?[0-9]{1,9})")
+
+
+def _number(text: str | None, otherwise: int) -> int:
+    found = NUMBER.match(text or "")
+    return int(found.group(1)) if found else otherwise
 
 
 @dataclass
 class Element:
     tag: str
-    attributes: dict[str, str | None] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
 
     @property
@@ -63,11 +82,10 @@ class Element:
         return self.tag in HIDDEN or "hidden" in a or (self.tag == "input" and a.get("type") == "hidden") or bool(UNSEEN.search(a.get("style") or ""))
 
 
-class _Builder(HTMLParser):
+class _Builder:
     """Builds the tree; ``open`` holds the elements from the root to where text goes now."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.open = [Element("html")]
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements below the root, by tag
 
@@ -90,7 +108,54 @@ class _Builder(HTMLParser):
         if at := self._innermost(holders):
             self._cut(at + 1)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, page: str) -> None:
+        """Reads a page from its beginning to its end, once."""
+        last, last_comment, quotes = page.rfind(">"), page.rfind("-->"), True
+        done = at = 0  # what is read, and where the next tag may begin
+        while 0 <= (start := page.find("<", at)) < last:
+            opening = OPENING.match(page, start)
+            if opening and quotes:
+                end = WITHIN.match(page, opening.end()).end()
+                quotes = end < len(page)  # or quotes are so broken that they can't be told from text
+            if opening and not quotes:
+                end = page.find(">", start)
+            elif not opening:
+                if page[start + 1] not in "!?/":
+                    at = start + 1
+                    continue
+                comment = page.startswith("<!--", start) and start + 4 <= last_comment
+                end = page.find("-->", start + 4) + 2 if comment else page.find(">", start)
+            if start > done:
+                self.handle_data(unescape(page[done:start]))
+            done = at = end + 1
+            if opening:
+                done = at = self._tag(page, *opening.groups(), page[opening.end() : end], at)
+        if done < len(page):
+            self.handle_data(unescape(page[done:]))
+
+    def _tag(self, page: str, slash: str, tag: str, rest: str, at: int) -> int:
+        """Takes a tag that ends before ``at``, and what can only be its text. Returns where that ends."""
+        tag = tag.lower()
+        if slash:
+            self.handle_endtag(tag)
+            return at
+        attributes = {}
+        for name, value in ATTRIBUTE.findall(rest):
+            value = value[1:-1] if len(value) > 1 and value[0] in "\"'" and value[0] == value[-1] else value
+            attributes.setdefault(name.lower(), unescape(value))
+        self.handle_starttag(tag, attributes)
+        if rest.endswith("/"):
+            if tag not in VOID:
+                self.handle_endtag(tag)
+        elif tag in RAW:
+            end = re.compile(rf"</{tag}(?=[ \t\n\r\f/>])", re.I).search(page, at)
+            text = page[at : end.start() if end else len(page)]
+            if text:
+                self.handle_data(unescape(text) if tag in ESCAPED else text)
+            return at + len(text)
+        return at
+
+    def handle_starttag(self, tag: str, attributes: dict[str, str]) -> None:
         if self.open[-1].tag == "head" and tag not in HEAD:
             self._cut(len(self.open) - 1)
         if tag in BLOCKS:
@@ -99,7 +164,7 @@ class _Builder(HTMLParser):
             self._close(*IMPLIED[tag])
         if tag in HOLDERS:
             self._clear(HOLDERS[tag])
-        element = Element(tag, dict(attrs))
+        element = Element(tag, attributes)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.places[tag].append(len(self.open))
@@ -115,9 +180,9 @@ class _Builder(HTMLParser):
 
 
 class _Layout:
-    """Lines of text with the blank lines that blocks ask for between them."""
+    """Lines of text with the blank lines that blocks ask for between them. ``indents`` is how much deeper it may be indented."""
 
-    def __init__(self, preformatted: bool = False, indents: int = 0) -> None:
+    def __init__(self, preformatted: bool, indents: int) -> None:
         self.preformatted, self.indents = preformatted, indents
         self.lines: list[str] = []
         self.line, self.gap = "", 0
@@ -169,7 +234,7 @@ def _run(step: Step) -> Any:
 
 
 def _lay(element: Element, out: _Layout) -> Step:
-    number = 0
+    number = _number(element.attributes.get("start"), 1)
     for child in element.children:
         if isinstance(child, str):
             out.text(child)
@@ -180,8 +245,9 @@ def _lay(element: Element, out: _Layout) -> Step:
         elif child.tag == "img":
             out.text(child.attributes.get("alt") or "")
         elif child.tag == "li":
-            number += 1
+            number = _number(child.attributes.get("value"), number)
             yield _indented(child, out, f"{number}. " if element.tag == "ol" else "- ")
+            number += 1
         elif child.tag in ("dd", "blockquote"):
             yield _indented(child, out, "  ", BLOCKS[child.tag])
         elif child.tag == "pre" and not out.preformatted:
@@ -211,15 +277,32 @@ def _lines(element: Element, preformatted: bool, indents: int) -> Step:
 
 def _indented(element: Element, out: _Layout, mark: str, gap: int = 0) -> Step:
     out.end(gap)
-    if out.indents == INDENTS:
+    if not out.indents:
         yield _lay(element, out)
-    elif lines := (yield _lines(element, out.preformatted, out.indents + 1)):
+    elif lines := (yield _lines(element, out.preformatted, out.indents - 1)):
         out.put([mark + lines[0], *(" " * len(mark) + line if line else "" for line in lines[1:])])
     out.end(gap)
 
 
+def _placed(rows: list[list[Element]]) -> list[list[tuple[int, Element, bool]]]:
+    """The cells of each row with their first column and whether they have just one. Merged cells keep their columns in the rows below."""
+    placed, taken = [], {}
+    for row in rows:
+        cells, column = [], 0
+        for cell in row:
+            while taken.get(column):
+                column += 1
+            wide, high = (min(max(1, _number(cell.attributes.get(name), 1)), MERGED) for name in ("colspan", "rowspan"))
+            cells.append((column, cell, wide == 1))
+            taken |= dict.fromkeys(range(column, column + wide), high)
+            column += wide
+        taken = {column: high - 1 for column, high in taken.items() if high > 1}
+        placed.append(cells)
+    return placed
+
+
 def _table(table: Element, out: _Layout) -> Step:
-    """The rows of a table, each cell as wide as the widest of its column. What stands outside the cells comes first."""
+    """The rows of a table, with columns as wide as their widest cell up to ``WIDEST``. What stands outside the cells comes first."""
     rows, groups, loose = [], [table], Element("div")
     while groups:
         for child in groups.pop(0).children:
@@ -241,29 +324,39 @@ def _table(table: Element, out: _Layout) -> Step:
         loose.children = [part for part in loose.children if isinstance(part, Element) or part.strip(SPACE)]
     yield _lay(loose, out)
     out.end()
-    if out.indents == INDENTS:
+    if not out.indents:
         for cell in chain(*rows):
             yield _lay(cell, out)
             out.end()
         return
-    widths: dict[int, int] = {}
-    for row in rows:
-        for i, cell in enumerate(row):
-            row[i] = cell = yield _lines(cell, out.preformatted, out.indents + 1)
-            widths[i] = max(widths.get(i, 0), *map(len, cell), 0)
-    for row in rows:
-        for at in range(max(map(len, row), default=0)):
-            out.put(["  ".join((cell[at] if at < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row)).rstrip()])
-
-
-def render(html: str | None) -> str | None:
-    """The visible text of one page."""
+    widths: defaultdict[int, int] = defaultdict(int)
+    laid = []
+    for row in _placed(rows):
+        laid.append([])
+        for column, cell, single in row:
+            lines = yield _lines(cell, out.preformatted, out.indents - 1)
+            laid[-1].append((column, lines))
+            widths[column] = max(widths[column], *(len(line) for line in lines if single and len(line) <= WIDEST), 0)
+    starts = list(accumulate((widths[column] + 2 for column in range(max(widths, default=0))), initial=0))
+    for cells in laid:
+        at = 0
+        while cells := [(column, lines) for column, lines in cells if at < len(lines)]:
+            line, length = [], 0
+            for column, lines in cells:
+                space = min(max(starts[column] - length, 2 if length else 0), SPACES)
+                line += [" " * space, lines[at]]
+                length += space + len(lines[at])
+            out.put(["".join(line).rstrip()])
+            at += 1
+
+
+def render(html: str | None, indents: int = INDENTS) -> str | None:
+    """The visible text of one page. Lists, quotes and tables nested deeper than ``indents`` are indented no further."""
     if html is None:
         return None
     builder = _Builder()
-    builder.feed(html)
-    builder.close()
-    return "\n".join(_run(_lines(builder.open[0], False, 0))).strip("\n")
+    builder.read(html)
+    return "\n".join(_run(_lines(builder.open[0], False, indents))).strip("\n")
 
 
 @F.pandas_udf(StringType())
