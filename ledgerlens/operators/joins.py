@@ -29,6 +29,24 @@ def enrich(txns: DataFrame, holders: DataFrame, txn_columns: list[str] | None =
     return joined.select(*cols, *HOLDER_COLUMNS)
 
 
+def enrich_salted(txns: DataFrame, holders: DataFrame, salts: int) -> DataFrame:
+    """As :func:`enrich`, for plans that can't be changed while they run, such as stateful streams.
+
+    Each customer is repeated under every salt, and each message takes one salt by its
+    content, so that a busy customer's messages spread over up to ``salts`` tasks.
+    """
+    facts = txns.withColumn("salt", F.pmod(F.xxhash64(*TXN_COLUMNS), F.lit(salts)).cast("int"))
+    repeated = holders.select(*HOLDER_COLUMNS, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("copy"))
+    joined = facts.join(repeated.hint("merge"), (F.col("id") == F.col("cod_cli")) & (F.col("salt") == F.col("copy")))
+    return joined.select(*TXN_COLUMNS, *HOLDER_COLUMNS)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's bytes is within the session's limit for broadcasts."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def lookup_holders(txns: DataFrame, holders: DataFrame) -> DataFrame:
     """Customers referred to by at least one message, each once.
 

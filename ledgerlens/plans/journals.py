@@ -9,7 +9,7 @@ from ledgerlens.operators import journals
 from ledgerlens.operators.titles import similar_titles
 from ledgerlens.session import work_dir
 from ledgerlens.sinks.files import csv_single_file_sink, csv_sink
-from ledgerlens.sources.rankings import JCS, RANKINGS, SCIMAGO, data_rows, header_fields
+from ledgerlens.sources.rankings import JCS, RANKINGS, SCIMAGO, data_rows, header_fields, read_ranking
 from ledgerlens.sources.tables import read_table
 
 MATCHED_FILE_NAME = "journals_matched.csv"
@@ -24,7 +24,17 @@ def journals_matched(spark: SparkSession, tables_dir: str, export_file: str | No
     """Titles present in both rankings (case-insensitive), with type, SJR and impact
     factor as decimals; also exported as one ';' CSV file with a header. Without an
     export path the file goes under the session's checkpoint folder."""
-    result = journals.matched(lines(spark, tables_dir))
+    return _export_matched(spark, lines(spark, tables_dir), export_file)
+
+
+def match_ranking_files(spark: SparkSession, scimago_path: str, jcs_path: str, export_file: str | None = None) -> DataFrame:
+    """The same from the two rankings' CSV files as downloaded."""
+    both = read_ranking(spark, scimago_path, SCIMAGO).unionByName(read_ranking(spark, jcs_path, JCS))
+    return _export_matched(spark, both, export_file)
+
+
+def _export_matched(spark: SparkSession, ranking_lines: DataFrame, export_file: str | None) -> DataFrame:
+    result = journals.matched(ranking_lines)
     target = export_file or f"{work_dir(spark, 'journals')}/{MATCHED_FILE_NAME}"
     staged = work_dir(spark, "journals-matched")
     result.write.parquet(staged)

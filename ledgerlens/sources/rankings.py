@@ -4,18 +4,20 @@ Two rankings exist: SCImago (``scimago_*`` files) and JCS (``jcs_*`` files). Lin
 each file is its header; fields are ';'-separated and '"'-quoted with doubled quotes
 inside; an empty field is null; nothing is trimmed. Data lines are parsed with Spark's
 CSV parser (``from_csv``), one line per row, so a file's lines may sit in any partition.
+
+Which field holds which column is looked up in each file's own header.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import normalize_header, normalize_header_text, split_fields, split_quoted, unique_names
 
-# Header lines of the two rankings, as the ranking publishers export them.
+# Header lines of the two rankings, as the ranking publishers export them. Files may order their columns otherwise.
 SCIMAGO_HEADER = (
     "Rank;Sourceid;Title;Type;Issn;SJR;SJR Best Quartile;H index;Total Docs. (2020);"
     "Total Docs. (3years);Total Refs.;Total Cites (3years);Citable Docs. (3years);"
@@ -41,6 +43,9 @@ class Ranking:
         return unique_names([normalize_header_text(h, i) for i, h in enumerate(self.raw_names)])
 
 
+# Fields that a file may have beside a ranking's own columns.
+SPARE_FIELDS = 16
+
 SCIMAGO = Ranking("scimago", "scimago_", SCIMAGO_HEADER)
 JCS = Ranking("jcs", "jcs_", JCS_HEADER)
 RANKINGS = (SCIMAGO, JCS)
@@ -51,12 +56,53 @@ def of_ranking(lines: DataFrame, ranking: Ranking) -> DataFrame:
     return lines.where(F.col("file_name").startswith(ranking.file_prefix))
 
 
+def _places(lines: DataFrame, ranking: Ranking) -> DataFrame:
+    """For each file with a header: the ``places`` of the ranking's columns in its lines.
+
+    Columns without a name are told apart by their order. A named column that a file lacks,
+    or has out of reach, is an error.
+    """
+    fields = F.transform(split_quoted(F.first("line")), lambda raw: F.when(raw.isNotNull(), normalize_header(raw, F.lit(0))))
+    headers = lines.where("line_no = 1").groupBy("file_name").agg(fields.alias("fields"))
+    unnamed = F.filter(F.transform("fields", lambda name, i: F.when(name.isNull(), i + 1)), lambda i: i.isNotNull())
+    places, blanks = [], 0
+    for raw, name in zip(ranking.raw_names, ranking.columns, strict=True):
+        if raw:
+            found = F.array_position("fields", name).cast("int")
+            lost = F.concat(F.lit(f"no column {name!r} in "), "file_name")
+            places.append(F.when(found.between(1, len(ranking.columns) + SPARE_FIELDS), found).otherwise(F.raise_error(lost).cast("int")))
+        else:
+            blanks += 1
+            places.append(F.try_element_at(unnamed, F.lit(blanks)))
+    return headers.select("file_name", F.array(*places).alias("places"))
+
+
 def data_rows(lines: DataFrame, ranking: Ranking) -> DataFrame:
     """One row per data line (line_no above 1): line_id, file_name and every field as
-    text under its normalised header name."""
-    rows = of_ranking(lines, ranking).where(F.col("line_no") > 1)
-    parsed = split_fields(F.col("line"), ranking.columns).alias("f")
-    return rows.select("line_id", "file_name", parsed).select("line_id", "file_name", "f.*")
+    text under its normalised header name, wherever its file's header puts it. A file
+    without a header line has the ranking's usual order."""
+    own = of_ranking(lines, ranking)
+    usual = F.array(*(F.lit(i + 1) for i in range(len(ranking.columns))))
+    parsed = split_fields(F.col("line"), [f"f{i}" for i in range(len(ranking.columns) + SPARE_FIELDS)])
+    rows = own.where(F.col("line_no") > 1).join(_places(own, ranking), "file_name", "left")
+    rows = rows.select("line_id", "file_name", parsed.alias("f"), F.coalesce("places", usual).alias("places"))
+    rows = rows.select("line_id", "file_name", F.array("f.*").alias("fields"), "places")
+    columns = (F.try_element_at("fields", F.get("places", F.lit(i))).alias(name) for i, name in enumerate(ranking.columns))
+    return rows.select("line_id", "file_name", *columns)
+
+
+def read_ranking(spark: SparkSession, path: str, ranking: Ranking, encoding: str = "utf-8") -> DataFrame:
+    """The lines of a ranking's CSV files (a file, folder or pattern), as the jobs take them.
+
+    Each file is read whole by one task, which numbers its lines; a ranking has some ten
+    thousand. Files keep their names behind the ranking's prefix.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    text = F.regexp_replace(F.decode("content", encoding), "^\ufeff|\r?\n$", "")
+    name = F.concat(F.lit(ranking.file_prefix), F.regexp_extract("path", "[^/]*$", 0))
+    numbered = files.select(name.alias("file_name"), "path", F.posexplode(F.split(text, "\r?\n")).alias("line_no", "line"))
+    line_id = F.xxhash64("path", "line_no")
+    return numbered.select(line_id.alias("line_id"), "file_name", (F.col("line_no") + 1).cast("long").alias("line_no"), "line")
 
 
 def header_fields(lines: DataFrame) -> DataFrame:

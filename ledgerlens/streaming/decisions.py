@@ -17,13 +17,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.rules import STREAM, Profile
-from ledgerlens.operators.decisions import attach_customer_decisions, decide_txns, decision_counts
-from ledgerlens.operators.joins import enrich
+from ledgerlens.operators.decisions import attach_customer_decisions, decide, decide_txns, decision_counts
+from ledgerlens.operators.joins import enrich, enrich_salted, fits_broadcast
 from ledgerlens.streaming.runner import EpochFolders, start_foreach_batch
 
 # The customers for a micro-batch, by its number.
 HolderLoader = Callable[[int], DataFrame]
 
+# Tasks that may share the messages of one customer in a running count.
+SALTS = 16
+
 COUNTS = T.StructType([T.StructField("decision", T.StringType()), T.StructField("n", T.LongType())])
 
 
@@ -84,11 +87,16 @@ def decision_counts_stream(
     checkpoint: str,
     trigger: dict | None = None,
     profile: Profile = STREAM,
+    salts: int = SALTS,
 ) -> StreamingQuery:
     """Running counts per decision text, restated whole at every trigger (complete
     mode). The counts live in the stream's state store, so a restart from the same
-    checkpoint continues them without loss or double counting."""
-    counts = decide_txns(txns, holders, profile).groupBy("decision").agg(F.count(F.lit(1)).alias("n"))
+    checkpoint continues them without loss or double counting.
+
+    Customers too many to broadcast are joined under ``salts``, as Spark can't split the
+    busiest ones of such a stream while it runs."""
+    enriched = enrich(txns, holders) if fits_broadcast(holders) else enrich_salted(txns, holders, salts)
+    counts = decide(enriched, profile).groupBy("decision").agg(F.count(F.lit(1)).alias("n"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         output.write(batch, batch_id)
