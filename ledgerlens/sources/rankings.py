@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import normalize_header, normalize_header_text, split_fields, split_quoted, unique_names
@@ -57,24 +57,25 @@ def of_ranking(lines: DataFrame, ranking: Ranking) -> DataFrame:
 
 
 def _places(lines: DataFrame, ranking: Ranking) -> DataFrame:
-    """For each file with a header: the ``places`` of the ranking's columns in its lines.
+    """For each file with a header: the ``places`` of the ranking's columns in its lines, from 0.
 
     Columns without a name are told apart by their order. A named column that a file lacks,
     or has out of reach, is an error.
     """
-    fields = F.transform(split_quoted(F.first("line")), lambda raw: F.when(raw.isNotNull(), normalize_header(raw, F.lit(0))))
-    headers = lines.where("line_no = 1").groupBy("file_name").agg(fields.alias("fields"))
-    unnamed = F.filter(F.transform("fields", lambda name, i: F.when(name.isNull(), i + 1)), lambda i: i.isNotNull())
-    places, blanks = [], 0
-    for raw, name in zip(ranking.raw_names, ranking.columns, strict=True):
-        if raw:
-            found = F.array_position("fields", name).cast("int")
-            lost = F.concat(F.lit(f"no column {name!r} in "), "file_name")
-            places.append(F.when(found.between(1, len(ranking.columns) + SPARE_FIELDS), found).otherwise(F.raise_error(lost).cast("int")))
-        else:
-            blanks += 1
-            places.append(F.try_element_at(unnamed, F.lit(blanks)))
-    return headers.select("file_name", F.array(*places).alias("places"))
+    numbered = iter(range(1, len(ranking.columns) + 1))
+    wanted = [name if raw else f"#{next(numbered)}" for raw, name in zip(ranking.raw_names, ranking.columns, strict=True)]
+
+    def name(raw: Column, i: Column) -> Column:
+        unnamed = F.size(F.filter(F.slice("raw", F.lit(1), i + 1), F.isnull))
+        return F.when(raw.isNull(), F.concat(F.lit("#"), unnamed)).otherwise(normalize_header(raw, i))
+
+    headers = lines.where("line_no = 1").groupBy("file_name").agg(split_quoted(F.first("line")).alias("raw"))
+    names = F.slice(F.transform("raw", name), F.lit(1), F.lit(len(wanted) + SPARE_FIELDS))
+    headers = headers.select("file_name", names.alias("names"))
+    lost = F.array_except(F.lit([column for column in wanted if column[0] != "#"]), "names")
+    places = F.transform(F.lit(wanted), lambda column: (F.array_position("names", column) - 1).cast("int"))
+    error = F.raise_error(F.concat(F.lit("no column "), F.array_join(lost, ", "), F.lit(" in "), "file_name"))
+    return headers.select("file_name", F.when(F.size(lost) == 0, places).otherwise(error).alias("places"))
 
 
 def data_rows(lines: DataFrame, ranking: Ranking) -> DataFrame:
@@ -82,12 +83,13 @@ def data_rows(lines: DataFrame, ranking: Ranking) -> DataFrame:
     text under its normalised header name, wherever its file's header puts it. A file
     without a header line has the ranking's usual order."""
     own = of_ranking(lines, ranking)
-    usual = F.array(*(F.lit(i + 1) for i in range(len(ranking.columns))))
+    usual = F.lit(list(range(len(ranking.columns))))
     parsed = split_fields(F.col("line"), [f"f{i}" for i in range(len(ranking.columns) + SPARE_FIELDS)])
     rows = own.where(F.col("line_no") > 1).join(_places(own, ranking), "file_name", "left")
-    rows = rows.select("line_id", "file_name", parsed.alias("f"), F.coalesce("places", usual).alias("places"))
+    # As the row of a generator a line is parsed once, whatever is asked of its fields.
+    rows = rows.select("line_id", "file_name", F.explode(F.array(parsed)).alias("f"), F.coalesce("places", usual).alias("places"))
     rows = rows.select("line_id", "file_name", F.array("f.*").alias("fields"), "places")
-    columns = (F.try_element_at("fields", F.get("places", F.lit(i))).alias(name) for i, name in enumerate(ranking.columns))
+    columns = (F.get("fields", F.get("places", F.lit(i))).alias(name) for i, name in enumerate(ranking.columns))
     return rows.select("line_id", "file_name", *columns)
 
 

@@ -32,7 +32,7 @@ def test_columns_are_found_by_each_files_own_header(spark):
 
 def test_missing_column_is_an_error(spark):
     lines = lines_of(spark, short=["Rank;Total Cites;;Journal Impact Factor;Eigenfactor Score;;", "1;2;;3;4;;"])
-    with pytest.raises(Exception, match="no column 'full_journal_title' in jcs_short"):
+    with pytest.raises(Exception, match="no column full_journal_title in jcs_short"):
         data_rows(lines, JCS).collect()
 
 
