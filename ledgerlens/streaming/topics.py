@@ -3,7 +3,9 @@
 One plan per micro-batch: decode the Avro payloads (once, kept for the two outputs),
 set aside null or malformed payloads with their partition and offset, join valid
 messages to the customers as they stand, decide, record the decided rows and publish
-one keyless 14-field Avro message per row. No message reaches the driver. The source
+one keyless 14-field Avro message per row. Before a batch is published, the offset at which
+its messages will begin is noted, so a message log holds a replayed batch once; Kafka may hold
+it twice. No message reaches the driver. The source
 offsets live in the checkpoint, so a restart resumes where the last batch ended; an
 available-now trigger processes everything there is and stops (a backfill) and the
 continuous stream can then go on from the same checkpoint.
@@ -22,7 +24,7 @@ from ledgerlens.functions.rules import STREAM, Profile
 from ledgerlens.operators.decisions import decide_txns
 from ledgerlens.operators.topics import decode_records, quarantined, valid_rows
 from ledgerlens.schemas import DECISION_RECORD, TXN_COLUMNS
-from ledgerlens.sinks.topics import publish
+from ledgerlens.sinks.topics import new_offset, publish
 from ledgerlens.sources.topics import Topic, stream_topic
 from ledgerlens.streaming.runner import EpochFolders, start_foreach_batch
 
@@ -41,6 +43,7 @@ def decide_topic(
 ) -> StreamingQuery:
     """Start the topic decision stream: decode, set bad payloads aside, join customers as they stand, decide, record and publish each micro-batch."""
     records = stream_topic(spark, source, max_per_trigger).select("partition", "offset", "timestamp", "value")
+    offsets = EpochFolders(f"{results.root}/published")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -52,7 +55,8 @@ def decide_topic(
             decoded.unpersist()
         written = results.read_batch(batch.sparkSession, batch_id)
         values = avro.with_encoded(written.where(avro.encodable(DECISION_RECORD)), DECISION_RECORD)
-        publish(values, decisions_topic)
+        offsets.write(written.sparkSession.createDataFrame([(new_offset(),)], "first_offset long"), batch_id)
+        publish(values, decisions_topic, first_offset=offsets.read_batch(written.sparkSession, batch_id).first()[0])
 
     return start_foreach_batch(records, each, checkpoint, trigger)
 
