@@ -13,8 +13,7 @@ POSITION = ["partition", "offset"]
 
 def decode_records(records: DataFrame, layout=TXN_RECORD) -> DataFrame:
     """Records with ``d``: the decoded struct (``d.valid`` false for a null or malformed
-    payload). Decoding runs in Python over Arrow batches, so the records are first
-    spread over every core."""
+    payload). Decoding runs in Python over Arrow batches."""
     return records.withColumn("d", avro.decode(F.col("value"), layout))
 
 
