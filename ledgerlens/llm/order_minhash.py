@@ -25,8 +25,10 @@ from ledgerlens.llm.frames import free_name
 from ledgerlens.llm.ranges import range_of, splitters
 
 FUNCTIONS, PICKED, RUN = 64, 2, 5
-#: Rows with which one task lays documents beside their next.
-RANGE_ROWS = 10_000
+#: Bytes of text with which one task lays documents beside their next, and the most tasks; beyond them, tasks take more.
+RANGE_BYTES, MOST_RANGES = 32 << 20, 50_000
+#: Bytes that each row counts for beside its text.
+ROW_BYTES = 8
 #: Hashes computed at once; few enough to stay in the processor's cache.
 CELLS = 1 << 16
 LOWEST = -(2**63)
@@ -90,16 +92,17 @@ def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
 def with_next(docs: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Each document with ``next_<column>`` of the one that follows by ``doc_id``; the first follows the last.
 
-    Ranges of ids are laid out by one task each. A range's first document is also sent to
+    Ranges of ids with about equally many bytes are laid out by one task each. A range's first document is also sent to
     the range before, so no task needs more than its own range. Rows without an id come
     first; rows that share one are ordered by text.
     """
     columns = list(columns)
     key, place = free_name(docs, "key"), free_name(docs, "place")
     docs = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)))
-    count, first = docs.agg(F.count(F.lit(1)), F.min(key)).first()
-    points = splitters(docs.select(key), key, F.lit(1), count, -(-count // RANGE_ROWS) or 1)
-    points = points[points > first] if count else points
+    weights = docs.select(F.col(key), (F.octet_length(F.coalesce("text", F.lit(""))) + ROW_BYTES).alias("bytes"))
+    total, first = weights.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.min(key)).first()
+    points = splitters(weights, key, F.col("bytes"), total, min(MOST_RANGES, -(-total // RANGE_BYTES) or 1))
+    points = points[points > first] if total else points
     own, before = range_of(F.col(key), points), range_of(F.greatest(F.col(key), F.lit(LOWEST + 1)) - 1, points)
     places = F.array_compact(
         F.array(
@@ -108,7 +111,7 @@ def with_next(docs: DataFrame, columns: Iterable[str]) -> DataFrame:
             F.when(F.col(key) == F.lit(first), F.struct(F.lit(len(points)).alias("range"), F.lit(True).alias("guest"))),
         )
     )
-    laid = docs.withColumn(place, F.explode(places))
+    laid = docs.withColumn(place, F.explode(places)).repartitionById(len(points) + 1, F.col(f"{place}.range"))
     beside = Window.partitionBy(f"{place}.range").orderBy(f"{place}.guest", key, "text")
     laid = laid.select("*", *(F.lead(c).over(beside).alias(free_name(docs, f"next_{c}")) for c in columns))
     return laid.filter(~F.col(f"{place}.guest")).drop(key, place)

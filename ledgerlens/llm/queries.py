@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import alignment, bpe, languages, lines, order_minhash, packing, pages, passages, quality, sharding, simhash, token_files
+from ledgerlens.llm import alignment, bpe, languages, lines, packing, pages, passages, quality, sharding, simhash, token_files
 from ledgerlens.llm.frames import documents, written
 from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import read_table
@@ -98,26 +98,6 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", *measures, (~quality.passes(failed, quality.BASE)).alias("base_failed"), kept.alias("kept"), failed.alias("failed_rules"))
 
 
-def compare_edited(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How like each document's fingerprint is to that of the next document, and of its own text with the second half replaced by the next one's beginning."""
-    docs = _documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("print", order_minhash.fingerprint("text"))
-    docs = order_minhash.with_next(docs, ["text", "print"])
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "print", "next_print", edited.alias("edited"))
-    docs = docs.withColumn("edited_print", order_minhash.fingerprint("edited"))
-    return docs.select(
-        "doc_id",
-        "n_chars",
-        _sha256(F.col("edited")).alias("edited_sha256"),
-        F.lower(F.hex("print")).alias("fingerprint"),
-        F.lower(F.hex("edited_print")).alias("edited_fingerprint"),
-        order_minhash.likeness("print", "edited_print").alias("near_edited"),
-        order_minhash.likeness("print", "next_print").alias("near_next"),
-    )
-
-
 def store_token_ids(spark: SparkSession, tables_dir: str, tokenizers: str | None = None, path: str | None = None) -> DataFrame:
     """Where each document's token ids lie in the files they were written to, with a checksum of the ids read back.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -87,7 +86,7 @@ def test_mixtures_and_texts_without_letters(spark):
 
 
 def test_next_document_and_likeness(spark, monkeypatch):
-    monkeypatch.setattr(order_minhash, "RANGE_ROWS", 7)
+    monkeypatch.setattr(order_minhash, "RANGE_BYTES", 2000)
     docs = plain_docs(spark).withColumn("next_text", F.lit("taken"))
     rows = sorted(order_minhash.with_next(docs, ["text"]).collect(), key=lambda r: r.doc_id)
     assert [r.next_text_ for r in rows] == [r.text for r in (*rows[1:], rows[0])]
@@ -159,13 +158,3 @@ def test_deeply_nested_elements():
     assert render(f"<div hidden>{deep}<div>no</div>no</div>Text") == "Text"
     for nested in ("<ul><li>", "<blockquote>", "<table><tr><td>", "<pre>", "<ol><li><table><tr><td>a<td>"):
         assert render(nested * 3000 + "Text <u hidden>no</u>end").endswith("Text end")
-
-
-def test_edited_text_digest(spark):
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_tables()}/documents.parquet").collect()}
-    ids = sorted(texts)
-    after = dict(zip(ids, [*ids[1:], ids[0]], strict=True))
-    for row in queries.compare_edited(spark, small_tables()).collect():
-        text, following = texts[row.doc_id], texts[after[row.doc_id]]
-        half = len(text) // 2
-        assert row.edited_sha256 == hashlib.sha256((text[: len(text) - half] + following[:half]).encode()).hexdigest()
