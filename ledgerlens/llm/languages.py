@@ -5,7 +5,9 @@ number of hashed places, so a language takes ``4 * PLACES`` bytes however much t
 was learned from. A document is seen as trigrams drawn from several languages at unknown
 proportions, which expectation-maximisation estimates. Languages leave the set, the rarest
 first, while that raises the penalised likelihood: each must earn ``PENALTY`` times the
-logarithm of the number of trigrams.
+logarithm of the number of trigrams. All with next to no share leave together, so that a model
+of many languages takes few estimates. Texts of any length are read whole, and repeated rows
+get equal answers.
 
 Null texts and texts without a letter are ``und`` with score 0, and so is everything when
 no labelled text was learned from. Ties go to the language that sorts first.
@@ -29,6 +31,8 @@ PENALTY = 5.0
 ROUNDS = 12
 #: Languages counted at once in a task before their counts are passed on.
 HELD = 64
+#: Languages below this part of an equal share have next to no share.
+NEXT_TO_NONE = 0.2
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -58,7 +62,9 @@ class LanguageModel:
                 best = chosen, shares, fit - price * (len(chosen) - 1)
             elif fit - price <= best[2]:
                 break  # fewer languages fit no better than these, and two cost at least this much
-            chosen = np.delete(chosen, shares.argmin())
+            leaving = shares < NEXT_TO_NONE / len(chosen)
+            leaving[shares.argmin()] = True
+            chosen = chosen[~leaving]
         order = np.argsort(-best[1], kind="stable")
         return {self.languages[best[0][i]]: float(best[1][i]) for i in order}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -85,6 +86,51 @@ def test_mixtures_and_texts_without_letters(spark):
     assert [r[0].lang for r in texts.select(languages.detector(model)("text")).collect()][:3] == ["und"] * 3
 
 
+def made_up_languages(n: int) -> tuple[list[list[str]], languages.LanguageModel]:
+    """Words of invented languages, and a model of them."""
+    rng = np.random.default_rng(3)
+    words = [["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6, p=letters)) for _ in range(200)] for letters in rng.dirichlet(np.ones(26), n)]
+    counts = np.array([np.bincount(languages.trigrams(" ".join(w * 20)), minlength=languages.PLACES) + 0.5 for w in words])
+    return words, languages.LanguageModel([f"l{i:03}" for i in range(n)], (counts / counts.sum(1, keepdims=True)).astype(np.float32))
+
+
+def best_set(model: languages.LanguageModel, text: str) -> set[str]:
+    """The languages with the highest penalised likelihood of all sets there are."""
+    counts = np.bincount(languages.trigrams(text), minlength=languages.PLACES)
+    likely, counts = model.likely[:, counts > 0].astype(float), counts[counts > 0]
+
+    def worth(chosen: tuple[int, ...]) -> float:
+        shares = np.ones(len(chosen)) / len(chosen)
+        for _ in range(200):
+            each = shares[:, None] * likely[list(chosen)]
+            shares = (each / each.sum(0) * counts).sum(1) / counts.sum()
+        return (np.log(shares @ likely[list(chosen)]) * counts).sum() - languages.PENALTY * np.log(counts.sum() + 1) * (len(chosen) - 1)
+
+    sets = [s for k in range(1, len(likely) + 1) for s in itertools.combinations(range(len(likely)), k)]
+    return {model.languages[i] for i in max(sets, key=worth)}
+
+
+def test_languages_are_the_best_of_all_sets():
+    words, model = made_up_languages(5)
+    rng = np.random.default_rng(4)
+    sizes = set()
+    for _ in range(40):
+        parts = rng.choice(5, rng.integers(1, 4), replace=False)
+        text = " ".join(" ".join(rng.choice(words[i], rng.integers(30, 90))) for i in parts)
+        found = model.mixture(text)
+        assert set(found) == best_set(model, text) and abs(sum(found.values()) - 1) < 1e-6
+        sizes.add(len(found))
+    assert sizes == {1, 2, 3}
+
+
+def test_many_languages_take_few_estimates(monkeypatch):
+    words, model = made_up_languages(150)
+    sizes, estimate = [], languages._estimate
+    monkeypatch.setattr(languages, "_estimate", lambda likely, counts: (sizes.append(len(likely)), estimate(likely, counts))[1])
+    assert list(model.mixture(" ".join(words[7][:120] + words[90][:80]))) == ["l007", "l090"]
+    assert len(sizes) < 10
+
+
 def test_next_document_and_likeness(spark, monkeypatch):
     monkeypatch.setattr(order_minhash, "RANGE_BYTES", 2000)
     docs = plain_docs(spark).withColumn("next_text", F.lit("taken"))
