@@ -1,13 +1,17 @@
 """Line deduplication that can be undone: lines found in many documents stay in one of them.
 
 A line's key is the line without surrounding space, A-Z lower-cased, hashed to 128 bits.
-``LineIndex`` holds two tables:
+``LineIndex`` holds three tables:
 
 - ``references``: which document holds which key, one row each. It is exact, so counts stay
   right when documents are added twice or taken out again.
-- ``filters``: per shard of the keys, a cuckoo filter of those found in ``min_documents`` or
-  more documents. Documents being cleaned ask the filters first; only keys that may be
-  common are looked up in the exact counts.
+- ``common``: the keys found in ``min_documents`` or more documents, each with the document that
+  keeps its line.
+- ``filters``: per shard of the keys, a cuckoo filter of the common ones. There are as many shards
+  as keep filters small. Documents being cleaned ask the filters first; only keys that may be
+  common are looked up.
+
+Adding documents appends their references; cleaning documents reads their own lines only.
 
 Null and empty texts are one empty line. Documents without an id keep all their lines and
 aren't counted; rows that share an id count as one document. Short keys are never common.
@@ -28,7 +32,9 @@ from ledgerlens.llm.cuckoo import CuckooFilter
 from ledgerlens.llm.frames import free_name, written
 
 SPACE = b" \t\n\x0b\x0c\r"
-SHARDS = 64
+#: Fewest shards, and most common keys that a shard holds when shards are chosen.
+MIN_SHARDS = 64
+SHARD_KEYS = 250_000
 #: Most references that are brought together in one task to ask a filter.
 GROUP_ROWS = 1_000_000
 KEY = ["high", "low"]
@@ -39,7 +45,9 @@ FILTER = "shard int, filter binary"
 @dataclass(frozen=True)
 class LineIndex:
     references: DataFrame
+    common: DataFrame
     filters: DataFrame
+    shards: int
     min_chars: int = 40
     min_documents: int = 5
 
@@ -51,6 +59,8 @@ def line_keys(text: str | None, min_chars: int) -> list[bytes | None]:
 
 
 def _references(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Which document holds which key; more than once where rows share an id."""
+
     def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(doc_id, key) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True) for key in set(line_keys(text, min_chars)) - {None}]
@@ -58,7 +68,7 @@ def _references(docs: DataFrame, min_chars: int) -> DataFrame:
             yield pd.DataFrame({"doc_id": np.array([i for i, _ in found], np.int64), "high": keys[:, 0], "low": keys[:, 1]})
 
     named = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    return named.mapInPandas(held, REFERENCE).distinct()
+    return named.mapInPandas(held, REFERENCE)
 
 
 def _common(references: DataFrame, min_documents: int) -> DataFrame:
@@ -67,46 +77,59 @@ def _common(references: DataFrame, min_documents: int) -> DataFrame:
     return counted.filter(F.col("n") >= min_documents).drop("n")
 
 
-def _shard() -> F.Column:
-    return F.pmod("high", F.lit(SHARDS)).cast("int").alias("shard")
+def _shard(shards: int) -> F.Column:
+    return F.pmod("high", F.lit(shards)).cast("int").alias("shard")
+
+
+def _shards_for(common: DataFrame) -> int:
+    return max(MIN_SHARDS, -(-common.count() // SHARD_KEYS))
 
 
-def _filled(keys: DataFrame) -> DataFrame:
-    """A new filter for each shard of the common ``keys``."""
+def _filled(common: DataFrame, shards: int) -> DataFrame:
+    """A new filter for each shard of the common keys."""
 
     def fill(keys: pd.DataFrame) -> pd.DataFrame:
         made = CuckooFilter.of(np.unique(keys["low"].to_numpy()))
         return pd.DataFrame({"shard": keys["shard"].iloc[:1], "filter": [made.to_bytes()]})
 
-    return keys.select(_shard(), "low").groupBy("shard").applyInPandas(fill, FILTER)
+    return common.select(_shard(shards), "low").groupBy("shard").applyInPandas(fill, FILTER)
 
 
 def build(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> LineIndex:
     """The index of a document table."""
-    references = written(_references(docs, min_chars), "line-references")
-    return LineIndex(references, written(_filled(_common(references, min_documents)), "line-filters"), min_chars, min_documents)
+    references = written(_references(docs, min_chars).distinct(), "line-references")
+    common = written(_common(references, min_documents), "common-lines")
+    shards = _shards_for(common)
+    return LineIndex(references, common, written(_filled(common, shards), "line-filters"), shards, min_chars, min_documents)
 
 
 def add(index: LineIndex, docs: DataFrame) -> LineIndex:
     """The index with more documents; those it already holds change nothing."""
-    new = written(_references(docs, index.min_chars), "new-references")
-    return _changed(index, index.references.union(new).distinct(), new)
+    found = written(_references(docs, index.min_chars).distinct(), "found-references")
+    held = index.references.join(found.select("doc_id").distinct(), "doc_id", "left_semi")
+    new = written(found.join(held, found.columns, "left_anti"), "new-references")
+    return _changed(index, index.references.union(new), new)
 
 
 def remove(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     """The index without the documents named in the ``doc_id`` column: as if they had never been added."""
     gone = index.references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    return _changed(index, index.references.join(doc_ids, "doc_id", "left_anti"), gone)
+    return _changed(index, written(index.references.join(doc_ids, "doc_id", "left_anti"), "line-references"), gone)
 
 
 def _changed(index: LineIndex, references: DataFrame, touched: DataFrame) -> LineIndex:
     """Recounts the touched keys only, and moves those that became or ceased to be common in or out of their filter.
 
-    A filter that can't hold its new keys is built anew, and larger, from the exact references.
+    A filter that can't hold its new keys is built anew, and larger; all are once they need over twice as many shards.
     """
-    references = written(references, "line-references")
-    keys = touched.select(*KEY).distinct()
-    before, after = (_common(r.join(keys, KEY, "left_semi"), index.min_documents).select(*KEY) for r in (index.references, references))
+    keys = written(touched.select(*KEY).distinct(), "touched-lines")
+    before = index.common.join(keys, KEY, "left_semi").select(*KEY)
+    recounted = written(_common(references.join(keys, KEY, "left_semi"), index.min_documents), "recounted-lines")
+    common = written(index.common.join(keys, KEY, "left_anti").unionByName(recounted), "common-lines")
+    shards = _shards_for(common)
+    if shards > 2 * index.shards:
+        return LineIndex(references, common, written(_filled(common, shards), "line-filters"), shards, index.min_chars, index.min_documents)
+    after, shards = recounted.select(*KEY), index.shards
     changes = after.exceptAll(before).withColumn("entered", F.lit(True)).union(before.exceptAll(after).withColumn("entered", F.lit(False)))
 
     def update(filters: pd.DataFrame, moved: pd.DataFrame) -> pd.DataFrame:
@@ -119,13 +142,13 @@ def _changed(index: LineIndex, references: DataFrame, touched: DataFrame) -> Lin
         fits = found.add(entered)
         return pd.DataFrame({"shard": [shard], "filter": [found.to_bytes() if fits else None]})
 
-    moved = changes.select(_shard(), "low", "entered").groupBy("shard")
+    moved = changes.select(_shard(shards), "low", "entered").groupBy("shard")
     filters = written(index.filters.groupBy("shard").cogroup(moved).applyInPandas(update, FILTER), "line-filters")
-    full = [row.shard for row in filters.filter("filter is null").select("shard").collect()]  # at most SHARDS rows
-    if full:
-        larger = _filled(_common(references.filter(_shard().isin(full)), index.min_documents))
+    full = filters.filter("filter is null").select("shard")
+    if not full.isEmpty():
+        larger = _filled(common.withColumn("shard", _shard(shards)).join(full, "shard", "left_semi"), shards)
         filters = written(filters.filter("filter is not null").union(larger), "line-filters")
-    return LineIndex(references, filters, index.min_chars, index.min_documents)
+    return LineIndex(references, common, filters, shards, index.min_chars, index.min_documents)
 
 
 def _may_be_common(index: LineIndex, references: DataFrame) -> DataFrame:
@@ -134,9 +157,10 @@ def _may_be_common(index: LineIndex, references: DataFrame) -> DataFrame:
     A shard with many references, such as one with a line that a third of all documents
     share, is dealt over as many tasks as it needs, each with a copy of the filter.
     """
-    spread = references.groupBy(_shard()).agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias("parts"))
-    spread = F.broadcast(spread)  # at most SHARDS rows
-    asked = references.withColumn("shard", _shard()).join(spread, "shard")
+    shard = _shard(index.shards)
+    spread = references.groupBy(shard).agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias("parts"))
+    spread = F.broadcast(spread)  # a row for each shard, so for SHARD_KEYS common keys
+    asked = references.withColumn("shard", shard).join(spread, "shard")
     asked = asked.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")).drop("parts")
     copies = index.filters.join(spread, "shard").select("shard", "filter", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
 
@@ -155,8 +179,8 @@ def clean(docs: DataFrame, index: LineIndex, n_lines: str = "n_lines", n_dropped
     """
     min_chars = index.min_chars
     n_lines, n_dropped = free_name(docs, n_lines), free_name(docs, n_dropped)
-    common = _common(index.references, index.min_documents)
-    dropped = _may_be_common(index, index.references).join(common, KEY).filter("doc_id <> keeper")
+    asked = written(_references(docs, min_chars), "asked-lines")
+    dropped = _may_be_common(index, asked).join(index.common, KEY).filter("doc_id <> keeper")
     lists = dropped.groupBy("doc_id").agg(F.collect_list(F.struct(*KEY)).alias("keys"))
     drops = free_name(docs, "drops")
     lists = lists.select(F.col("doc_id").alias(f"{drops}_id"), F.col("keys").alias(drops))

@@ -47,7 +47,17 @@ def test_added_and_removed_documents_leave_no_trace(spark):
         assert found == kept_lines([(r.doc_id, r.text) for r in held.collect()])
 
 
-def test_index_grows_far_beyond_its_first_documents(spark):
+def test_cleaning_a_delivery_counts_the_lines_of_all_documents(spark):
+    docs = plain_docs(spark)
+    delivery = docs.where("doc_id % 3 = 0")
+    found = {(r.doc_id, r.text or "") for r in lines.clean(delivery, lines.build(docs)).collect()}
+    assert found == {(i, text) for i, text in kept_lines([(r.doc_id, r.text) for r in docs.collect()]) if i % 3 == 0}
+
+
+@pytest.mark.parametrize("shard_keys", [lines.SHARD_KEYS, 500])
+def test_index_grows_far_beyond_its_first_documents(spark, monkeypatch, shard_keys):
+    monkeypatch.setattr(lines, "MIN_SHARDS", 1 if shard_keys == 500 else lines.MIN_SHARDS)
+    monkeypatch.setattr(lines, "SHARD_KEYS", shard_keys)
     texts = ["\n".join(f"made-up line {i} that stands in all of the documents" for i in range(n)) for n in (70, 4000)]
     first, rest = (spark.createDataFrame([(i, text) for i in ids], "doc_id long, text string") for ids, text in zip((range(5), range(5, 11)), texts, strict=True))
     docs = first.union(rest)
