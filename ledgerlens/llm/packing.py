@@ -5,7 +5,9 @@ windows as it can alone; the rest goes to the smallest context size that holds i
 size is packed from its longest piece down: the space left in a window takes the longest
 whole pieces of this and shorter sizes that fit, and then part of one more, so windows are
 full and texts are cut only at a window's end. Windows are dealt to steps so that each
-step trains on nearly as many tokens, with long and short contexts alike.
+step trains on nearly as many tokens, with long and short contexts alike. A task deals the
+windows of several steps at a time and keeps enough for its last ones, so only a task with
+fewer tokens than a few steps makes steps that are much smaller or larger.
 
 All of it happens inside the tasks that read the documents, without a shuffle. A task
 leaves at most one window unfilled. Windows depend on how the input is split into tasks,
@@ -30,6 +32,8 @@ from ledgerlens.llm.word_encoder import WordEncoder
 
 CONTEXTS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 19
+#: Fewest steps that windows are dealt to at a time; no step is then over a tenth off.
+STEPS_AT_ONCE = 5
 ID_BYTES = 4
 
 #: Tokens, document (numbered within the task), first token.
@@ -108,6 +112,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, contexts: tuple[int, ...]
         encoder, pool = WordEncoder.of(definition), _Pool(contexts)
         sequence = step = TaskContext.get().partitionId() << 33
         held: dict[int, tuple[object, bytes]] = {}  # the documents that have pieces waiting
+        ready: list[tuple[int, list[tuple]]] = []  # windows (context size, rows) without a step
         n_docs = 0
         for batch in chain(batches, [None]):
             if batch is not None:
@@ -117,20 +122,26 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, contexts: tuple[int, ...]
                     for start in range(0, length, longest):
                         pool.put((min(longest, length - start), n_docs, start))
                     n_docs += 1
-            windows = pool.windows(last=batch is None)
-            steps = _deal([size for size, _ in windows], step_tokens)
-            rows = []
-            for (size, pieces), own_step in zip(windows, steps, strict=True):
-                offset = 0
+            for size, pieces in pool.windows(last=batch is None):
+                rows, offset = [], 0
                 for length, document, start in pieces:
                     doc_id, ids = held[document]
-                    rows.append((doc_id, start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES], len(ids) // ID_BYTES, sequence, offset, size, step + own_step))
+                    rows.append((doc_id, start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES], len(ids) // ID_BYTES, sequence, offset, size))
                     offset += length
+                ready.append((size, rows))
                 sequence += 1
-            step += max(steps, default=-1) + 1
             waiting = pool.documents()
             held = {document: held[document] for document in waiting}
-            yield pd.DataFrame(rows, columns=COLUMNS)
+            if batch is None:
+                dealt, ready = ready, []
+            elif sum(size for size, _ in ready) >= 2 * STEPS_AT_ONCE * step_tokens:
+                dealt, ready = ready[::2], ready[1::2]
+            else:
+                continue
+            dealt.sort(key=lambda window: -window[0])
+            steps = _deal([size for size, _ in dealt], step_tokens)
+            yield pd.DataFrame([(*row, step + own) for (_, rows), own in zip(dealt, steps, strict=True) for row in rows], columns=COLUMNS)
+            step += max(steps, default=-1) + 1
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(packed, f"doc_id {id_type}, {PIECE}")

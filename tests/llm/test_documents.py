@@ -56,6 +56,27 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(docs.limit(0), WORD_TOKENIZER, 1).isEmpty()
 
 
+def test_steps_hold_nearly_equal_tokens_in_all_tasks(spark):
+    docs = plain_docs(spark).select("doc_id", "text")
+    docs = docs.crossJoin(spark.range(8)).select("doc_id", "text").repartition(2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        rows = packing.pack(docs, WORD_TOKENIZER, 1, contexts=(32, 64, 128), step_tokens=2048).select("doc_id", "start", "length", "step_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    loads = Counter()
+    for row in rows:
+        loads[row.step_id] += row.length
+    assert len({step >> 33 for step in loads}) == 2 and len(loads) > 4 * packing.STEPS_AT_ONCE
+    assert 0.8 * 2048 < min(loads.values()) <= max(loads.values()) < 1.2 * 2048
+    assert sum(loads.values()) == sum(len(ids) + 1 for ids in token_ids(docs))
+
+
+def token_ids(docs) -> list[list[int]]:
+    tokenizer = Tokenizer.from_file(WORD_TOKENIZER)
+    return [tokenizer.encode(row.text or "", add_special_tokens=False).ids for row in docs.collect()]
+
+
 def test_shards_are_equal_and_slots_have_no_gaps(spark):
     docs = odd_docs(spark)
     rows, shards = sharding.assign(docs, 5).collect(), defaultdict(list)
