@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.session import JIT_METHOD_LIMIT, METHOD_LIMIT_KEY
+
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
@@ -49,14 +51,15 @@ def _byte(b: Column) -> Column:
 
 
 def _varint(z: Column, max_bytes: int) -> Column:
-    """The unsigned varint of ``z`` (a non-negative bigint column) as BINARY."""
+    """The unsigned varint of ``z`` (a non-negative bigint column) as BINARY. Most are lengths
+    of short texts, which take one byte and no joining of pieces."""
     pieces = []
     for k in range(max_bytes):
         rest = F.shiftright(z, 7 * k)
         more = F.shiftright(z, 7 * (k + 1)) != 0
         piece = _byte(F.when(more, rest.bitwiseAND(0x7F).bitwiseOR(0x80)).otherwise(rest.bitwiseAND(0x7F)))
         pieces.append(piece if k == 0 else F.when(rest != 0, piece).otherwise(F.lit(_EMPTY)))
-    return F.concat(*pieces)
+    return F.when(z < 0x80, _byte(z)).otherwise(F.concat(*pieces))
 
 
 def _little_endian(bits: Column) -> Column:
@@ -123,8 +126,12 @@ def with_encoded(df: DataFrame, layout: Layout, keep: Sequence[str] = (), out: s
 
     Three projections: numbers first (zigzag ints and lengths, IEEE bits, UTF-8 bytes),
     then the bytes of each field, then one concatenation. Each value is computed once,
-    and every projection stays small enough to compile.
+    and every projection stays small enough to compile. Fused into one method they would
+    not, so the session is set to run stages with such large methods unfused.
     """
+    settings = df.sparkSession.conf
+    if int(settings.get(METHOD_LIMIT_KEY)) > JIT_METHOD_LIMIT:
+        settings.set(METHOD_LIMIT_KEY, JIT_METHOD_LIMIT)
     keep = list(keep)
     first = []
     for i, (name, avro_type) in enumerate(layout):

@@ -17,6 +17,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # Largest generated method (bytes of bytecode) kept in whole-stage codegen: the HotSpot
 # JIT does not compile larger methods, so such a stage is better run unfused.
 JIT_METHOD_LIMIT = 8000
+METHOD_LIMIT_KEY = "spark.sql.codegen.hugeMethodLimit"
 
 
 def local_session(app_name: str = "ledgerlens", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -31,7 +32,7 @@ def local_session(app_name: str = "ledgerlens", cores: int | str = "*", shuffle_
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.codegen.hugeMethodLimit", str(JIT_METHOD_LIMIT))
+        .config(METHOD_LIMIT_KEY, str(JIT_METHOD_LIMIT))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
