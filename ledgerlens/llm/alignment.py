@@ -17,7 +17,7 @@ distinct ids rather than one by one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -27,11 +27,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ledgerlens.llm.bpe import SINGLE_SPACE
 from ledgerlens.llm.byte_ids import encoding, token_bytes
+from ledgerlens.llm.frames import blocks
 
 #: Links of one group that are written out one by one; larger groups are multiplied out by distinct ids.
 PLAIN_LINKS = 1 << 10
 ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<pair: bigint, times: bigint>>"
+#: About how many words' alignments a Python worker remembers, and the characters of the longest.
+MEMORY = 300_000
+LONGEST = 64
+#: Of a word: the numbers of A tokens, B tokens and groups, the groups as text, and its links, one by one or, if they are many, with their times.
+Word = tuple[int, int, int, str, bytes, tuple[np.ndarray, np.ndarray] | None] | None
 LINK = pa.struct([("pair", pa.int64()), ("times", pa.int64())])
 
 
@@ -48,28 +55,47 @@ def slices(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
 
 
-def links(a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct linked pairs (A id in the upper, B id in the lower half) and how often each is linked."""
+def every_link(a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each linked pair as often as it is linked, group after group, and the number of links of each group.
+
+    Groups with more than ``most`` links are left out."""
     starts_a, starts_b = np.r_[0, stops_a[:-1]], np.r_[0, stops_b[:-1]]
-    sizes, width = (stops_a - starts_a) * (stops_b - starts_b), stops_b - starts_b
-    plain = np.flatnonzero(sizes <= PLAIN_LINKS)
-    group = np.repeat(plain, sizes[plain])
-    within = np.arange(len(group)) - np.repeat(np.cumsum(sizes[plain]) - sizes[plain], sizes[plain])
-    pairs = [a[starts_a[group] + within // width[group]] << 32 | b[starts_b[group] + within % width[group]]]
-    times = [np.ones(len(group), np.int64)]
-    for large in np.flatnonzero(sizes > PLAIN_LINKS):
-        ids_a, n_a = np.unique(a[starts_a[large] : stops_a[large]], return_counts=True)
-        ids_b, n_b = np.unique(b[starts_b[large] : stops_b[large]], return_counts=True)
-        pairs.append((ids_a[:, None] << 32 | ids_b).ravel())
-        times.append((n_a[:, None] * n_b).ravel())
-    distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
+    width = stops_b - starts_b
+    sizes = (stops_a - starts_a) * width
+    if most is not None:
+        sizes[sizes > most] = 0
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    within = np.arange(len(group)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return a[starts_a[group] + within // width[group]] << 32 | b[starts_b[group] + within % width[group]], sizes
+
+
+def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of all parts, with the sums of their times."""
+    pairs, times = map(np.concatenate, zip(*parts, strict=True))
+    distinct, place = np.unique(pairs, return_inverse=True)
     total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, place, np.concatenate(times))
+    np.add.at(total, place, times)
     return distinct, total
 
 
+def links(a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct linked pairs (A id in the upper, B id in the lower half) and how often each is linked."""
+    plain, sizes = every_link(a, b, stops_a, stops_b, PLAIN_LINKS)
+    parts = [(plain, np.ones(len(plain), np.int64))]
+    for large in np.flatnonzero(sizes == 0):
+        start_a, start_b = (stops[large - 1] if large else 0 for stops in (stops_a, stops_b))
+        ids_a, n_a = np.unique(a[start_a : stops_a[large]], return_counts=True)
+        ids_b, n_b = np.unique(b[start_b : stops_b[large]], return_counts=True)
+        parts.append(((ids_a[:, None] << 32 | ids_b).ravel(), (n_a[:, None] * n_b).ravel()))
+    return summed(parts)
+
+
 class Aligner:
-    """Aligns texts by two tokenizer definitions."""
+    """Aligns texts by two tokenizer definitions.
+
+    Neither side has tokens that reach over a single space into the next word, so both end
+    a token before it. Texts are cut there, and the alignment of each word is remembered.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
         self.a, self.b = encoding(byte_level), SentencePieceProcessor(model_proto=pieces)
@@ -78,23 +104,76 @@ class Aligner:
         self.lengths = [np.array([len(data) for data in side]) for side in self.bytes]
         # Each id with what may follow it in the text form of the groups: the next of its side, or the other side.
         self.words = [f"{i}{after}" for side, last in zip(self.bytes, "|;", strict=True) for after in ("," + last) for i in range(len(side))]
-
-    def align(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
-        """The numbers of tokens, groups and links, the groups as text, and the links with their times."""
-        nothing = np.zeros(0, np.int64)
-        if not text:
-            return 0, 0, 0, 0, "", nothing, nothing
-        spaced = " " + text
-        ids = [self.a.encode_to_numpy(spaced, disallowed_special=()).astype(np.int64), np.array(self.b.encode(text), np.int64)]
-        data = spaced.encode()
-        if any(b"".join(map(side.__getitem__, own.tolist())) != data for side, own in zip(self.bytes, ids, strict=True)):
-            return 0, 0, 0, 0, "", nothing, nothing
-        a, b = ids
-        stops_a, stops_b = slices(*(np.cumsum(lengths[own]) for lengths, own in zip(self.lengths, ids, strict=True)))
-        pairs, times = links(a, b, stops_a, stops_b)
-        return len(a), len(b), len(stops_a), int(times.sum()), self._text(a, b, stops_a, stops_b), pairs, times
-
-    def _text(self, a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray) -> str:
+        self.by_word = not any(b" " in piece.lstrip(b" ") for piece in self.bytes[1])
+        self.known: dict[str, Word] = {}
+
+    def align(self, texts: Iterable[str | None]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
+        """For each text, the numbers of tokens, groups and links, the groups as text, and the links with their times."""
+        for block in blocks(texts):
+            split = [SINGLE_SPACE.split(text) if self.by_word else [text] for text in block]
+            new = set().union(*split).difference(self.known)
+            # White space at the edge of a text would join that of a neighbour.
+            alone = {word for word in new if len(word) > LONGEST or word[:1].isspace() or word[-1:].isspace()}
+            together = list(new - alone - {""})
+            learnt = dict(zip(together, self._words(together), strict=True))
+            own = {"": None} | {word: self._words([word])[0] for word in alone}
+            # The usual words come early, so a full memory is kept as it is.
+            if len(self.known) < MEMORY:
+                self.known |= learnt
+            else:
+                own |= learnt
+            for words in split:
+                yield self._joined([own[word] if word in own else self.known[word] for word in words])
+
+    def _joined(self, words: list[Word]) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
+        """The alignment of a text from those of its words."""
+        if None in words:
+            return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+        n_a, n_b, n_groups, groups, pairs, large = zip(*words, strict=True)
+        distinct, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
+        if any(large):
+            distinct, times = summed([(distinct, times), *filter(None, large)])
+        return sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), ";".join(groups), distinct, times
+
+    def _unchanged(self, side: int, ids: list[int], text: str) -> bool:
+        return b"".join(map(self.bytes[side].__getitem__, ids)) == b" " + text.encode()
+
+    def _words(self, words: list[str]) -> list[Word]:
+        """The alignment of each word; None for those that B changes."""
+        if not words:
+            return []
+        text = " ".join(words)
+        a, b = ids = [self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(self.b.encode(text), np.int64)]
+        if not all(self._unchanged(side, own.tolist(), text) for side, own in enumerate(ids)):
+            if len(words) == 1:
+                return [None]
+            kept = [word for word in words if self._unchanged(1, self.b.encode(word), word)]
+            if len(kept) == len(words):
+                return [self._words([word])[0] for word in words]
+            found = dict(zip(kept, self._words(kept), strict=True))
+            return list(map(found.get, words))
+        ends_a, ends_b = (np.cumsum(lengths[own]) for lengths, own in zip(self.lengths, ids, strict=True))
+        stops_a, stops_b = slices(ends_a, ends_b)
+        # The group, and from it the tokens, at which each word ends.
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        last = np.searchsorted(ends_a[stops_a - 1], ends) + 1
+        to_a, to_b = stops_a[last - 1], stops_b[last - 1]
+        texts, order = self._texts(a, b, stops_a, stops_b), (to_a + to_b).tolist()
+        if len(words) == 1:
+            pairs, times = links(a, b, stops_a, stops_b)
+            large = times.sum() > PLAIN_LINKS
+            plain = b"" if large else np.repeat(pairs, times).tobytes()
+            return [(len(a), len(b), len(stops_a), "".join(texts)[:-1], plain, (pairs, times) if large else None)]
+        pairs, counts = every_link(a, b, stops_a, stops_b)
+        cuts = (8 * np.cumsum(counts)[last - 1]).tolist()
+        data = pairs.tobytes()
+        numbers = (np.diff(stop, prepend=0).tolist() for stop in (to_a, to_b, last))
+        groups = ["".join(texts[start:end])[:-1] for start, end in zip([0, *order], order, strict=False)]
+        plain = [data[start:end] for start, end in zip([0, *cuts], cuts, strict=False)]
+        return list(zip(*numbers, groups, plain, [None] * len(words), strict=True))
+
+    def _texts(self, a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray) -> list[str]:
+        """The text form of the groups, one token after another."""
         n_a, n_b = map(len, self.bytes)
         words_a, words_b = a.copy(), b + 2 * n_a
         words_a[stops_a - 1] += n_a
@@ -102,7 +181,7 @@ class Aligner:
         order = np.empty(len(a) + len(b), np.int64)
         order[np.arange(len(a)) + np.repeat(np.r_[0, stops_b[:-1]], np.diff(stops_a, prepend=0))] = words_a
         order[np.arange(len(b)) + np.repeat(stops_a, np.diff(stops_b, prepend=0))] = words_b
-        return "".join(map(self.words.__getitem__, order.tolist()))[:-1]
+        return list(map(self.words.__getitem__, order.tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -120,7 +199,7 @@ def aligner(byte_level: str, pieces: str) -> Callable[[str], Column]:
 
     @F.arrow_udf(ALIGNMENT)
     def align(texts: pa.Array) -> pa.Array:
-        found = list(zip(*map(_aligner(definition, model).align, (text.as_py() for text in texts)), strict=True)) or [()] * 7
+        found = list(zip(*_aligner(definition, model).align(text.as_py() for text in texts), strict=True)) or [()] * 7
         *numbers, groups, pairs, times = found
         ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
         nothing = np.zeros(0, np.int64)

@@ -67,6 +67,21 @@ def test_alignment_and_counts(spark):
     assert found.limit(0).isEmpty()
 
 
+def test_texts_are_aligned_word_by_word_as_whole(monkeypatch):
+    # Made-up texts with white space, changed characters and long words at the places where texts are cut.
+    texts = ["one two  three", " two\tone ", "  ", "a \n b c ", "x\x1c y \x1c z", "▁ a ▁b c▁", "a ﬁ b", "ﬁ", "é ̈b c", "中文 字符 　c", "=" * 700 + " b one", "x" * 3000 + " y " + "=-" * 900, "one", None, ""]
+    by_word, whole = (alignment.Aligner(Path(BYTE_TOKENIZER).read_text(), Path(PIECES).read_bytes()) for _ in range(2))
+    assert by_word.by_word
+    whole.by_word = False
+    for memory in (0, 1000):
+        monkeypatch.setattr(alignment, "MEMORY", memory)
+        for found, expected in zip(by_word.align(texts), whole.align(texts), strict=True):
+            assert found[:5] == expected[:5] and all(np.array_equal(x, y) for x, y in zip(found[5:], expected[5:], strict=True))
+    # Known words are not given to the tokenizers again.
+    monkeypatch.setattr(by_word, "a", None)
+    assert next(by_word.align(["one b one"]))[0] > 2
+
+
 def test_large_groups_are_multiplied_out(monkeypatch):
     draw = np.random.default_rng(2)
     a, b = draw.integers(0, 5, 60), draw.integers(0, 5, 50)
