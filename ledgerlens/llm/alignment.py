@@ -19,15 +19,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ledgerlens.llm.bpe import SINGLE_SPACE
 from ledgerlens.llm.byte_ids import encoding, token_bytes
 from ledgerlens.llm.frames import blocks
 
@@ -35,10 +36,13 @@ from ledgerlens.llm.frames import blocks
 PLAIN_LINKS = 1 << 10
 ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<pair: bigint, times: bigint>>"
 #: About how many words' alignments a Python worker remembers, and the characters of the longest.
-MEMORY = 300_000
+MEMORY = 600_000
 LONGEST = 64
-#: Of a word: the numbers of A tokens, B tokens and groups, the groups as text, and its links, one by one or, if they are many, with their times.
-Word = tuple[int, int, int, str, bytes, tuple[np.ndarray, np.ndarray] | None] | None
+#: Words given to the tokenizers at once; few enough to stay in the processor's cache.
+TOGETHER = 1000
+#: White space of one byte, as a table over all bytes, and of several.
+WHITE = np.array([byte < 0x80 and chr(byte).isspace() for byte in range(256)])
+WIDE_WHITE = [chr(point).encode() for point in range(0x80, 0x3001) if chr(point).isspace()]
 LINK = pa.struct([("pair", pa.int64()), ("times", pa.int64())])
 
 
@@ -51,22 +55,21 @@ def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
 def slices(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each side lie before the end of each group."""
     at_a, at_b = (dict(zip(ends.tolist(), range(1, len(ends) + 1), strict=True)) for ends in (ends_a, ends_b))
-    common = sorted(at_a.keys() & at_b.keys())
+    common = list(filter(at_a.__contains__, at_b))
     return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
 
 
-def every_link(a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each linked pair as often as it is linked, group after group, and the number of links of each group.
+def sizes(stops_a: np.ndarray, stops_b: np.ndarray) -> np.ndarray:
+    """The number of links of each group."""
+    return np.diff(stops_a, prepend=0) * np.diff(stops_b, prepend=0)
 
-    Groups with more than ``most`` links are left out."""
-    starts_a, starts_b = np.r_[0, stops_a[:-1]], np.r_[0, stops_b[:-1]]
-    width = stops_b - starts_b
-    sizes = (stops_a - starts_a) * width
-    if most is not None:
-        sizes[sizes > most] = 0
-    group = np.repeat(np.arange(len(sizes)), sizes)
-    within = np.arange(len(group)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return a[starts_a[group] + within // width[group]] << 32 | b[starts_b[group] + within % width[group]], sizes
+
+def every_link(a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each linked pair as often as it is linked, group after group. ``counts`` has the links of each group, or 0 to leave it out."""
+    width = np.diff(stops_b, prepend=0)
+    group = np.repeat(np.arange(len(counts)), counts)
+    row, column = np.divmod(np.arange(len(group)) - np.repeat(np.cumsum(counts) - counts, counts), width[group])
+    return a[np.r_[0, stops_a[:-1]][group] + row] << 32 | b[np.r_[0, stops_b[:-1]][group] + column]
 
 
 def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +83,11 @@ def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 def links(a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct linked pairs (A id in the upper, B id in the lower half) and how often each is linked."""
-    plain, sizes = every_link(a, b, stops_a, stops_b, PLAIN_LINKS)
+    counts = sizes(stops_a, stops_b)
+    is_large = counts > PLAIN_LINKS
+    plain = every_link(a, b, stops_a, stops_b, np.where(is_large, 0, counts))
     parts = [(plain, np.ones(len(plain), np.int64))]
-    for large in np.flatnonzero(sizes == 0):
+    for large in np.flatnonzero(is_large):
         start_a, start_b = (stops[large - 1] if large else 0 for stops in (stops_a, stops_b))
         ids_a, n_a = np.unique(a[start_a : stops_a[large]], return_counts=True)
         ids_b, n_b = np.unique(b[start_b : stops_b[large]], return_counts=True)
@@ -90,11 +95,52 @@ def links(a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray
     return summed(parts)
 
 
+def strings(ends: np.ndarray, data: bytes | pa.Buffer) -> pa.Array:
+    """The strings that lie in ``data`` between each two ends."""
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def joined(found: pa.Array) -> bytes:
+    """All strings of a new array as one."""
+    return (found.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+
+
+def cut(texts: list[str], by_word: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, each with the space before it, and the number of words before each text and after the last.
+
+    Texts are cut at spaces between two characters that aren't white space."""
+    encoded = [text.encode() for text in texts]
+    data = b" " + b" ".join(encoded)
+    ends = np.cumsum([0, *(len(text) + 1 for text in encoded)])
+    starts = ends[:-1]
+    if by_word:
+        narrow = data
+        for space in WIDE_WHITE:
+            narrow = narrow.replace(space, b"\t" * len(space))
+        letters = np.frombuffer(narrow, np.uint8)
+        white = WHITE[letters]
+        is_start = letters == ord(" ")
+        is_start[1:] &= ~white[:-1]
+        is_start[:-1] &= ~white[1:]
+        is_start[-1] = False
+        is_start[starts] = True
+        starts = np.flatnonzero(is_start)
+    return strings(np.r_[starts, len(data)], data).dictionary_encode(), np.searchsorted(starts, ends)
+
+
+def sums(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of the numbers between each two bounds."""
+    return np.diff(np.r_[0, np.cumsum(numbers)][bounds])
+
+
 class Aligner:
     """Aligns texts by two tokenizer definitions.
 
     Neither side has tokens that reach over a single space into the next word, so both end
-    a token before it. Texts are cut there, and the alignment of each word is remembered.
+    a token before it. Texts are cut there, and the alignment of each word is remembered: the
+    tokens of its groups in order, each as a number that also says whether it ends its side of
+    a group. Counts, text forms and links are made from these for each distinct word of many
+    texts, and then put together for each text.
     """
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
@@ -102,86 +148,121 @@ class Aligner:
         bytes_a = token_bytes(byte_level)
         self.bytes = [bytes_a.get(i, b"") for i in range(max(bytes_a) + 1)], piece_bytes(self.b)
         self.lengths = [np.array([len(data) for data in side]) for side in self.bytes]
+        self.data = [pa.array(side, pa.large_binary()) for side in self.bytes]
         # Each id with what may follow it in the text form of the groups: the next of its side, or the other side.
-        self.words = [f"{i}{after}" for side, last in zip(self.bytes, "|;", strict=True) for after in ("," + last) for i in range(len(side))]
+        words = [f"{i}{after}" for side, last in zip(self.bytes, "|;", strict=True) for after in ("," + last) for i in range(len(side))]
+        self.words, self.word_lengths = pa.array(words, pa.large_binary()), np.array([len(word) for word in words])
         self.by_word = not any(b" " in piece.lstrip(b" ") for piece in self.bytes[1])
-        self.known: dict[str, Word] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def align(self, texts: Iterable[str | None]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
         """For each text, the numbers of tokens, groups and links, the groups as text, and the links with their times."""
         for block in blocks(texts):
-            split = [SINGLE_SPACE.split(text) if self.by_word else [text] for text in block]
-            new = set().union(*split).difference(self.known)
-            # White space at the edge of a text would join that of a neighbour.
-            alone = {word for word in new if len(word) > LONGEST or word[:1].isspace() or word[-1:].isspace()}
-            together = list(new - alone - {""})
-            learnt = dict(zip(together, self._words(together), strict=True))
-            own = {"": None} | {word: self._words([word])[0] for word in alone}
-            # The usual words come early, so a full memory is kept as it is.
-            if len(self.known) < MEMORY:
-                self.known |= learnt
-            else:
-                own |= learnt
-            for words in split:
-                yield self._joined([own[word] if word in own else self.known[word] for word in words])
-
-    def _joined(self, words: list[Word]) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
-        """The alignment of a text from those of its words."""
-        if None in words:
-            return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        n_a, n_b, n_groups, groups, pairs, large = zip(*words, strict=True)
-        distinct, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
-        if any(large):
-            distinct, times = summed([(distinct, times), *filter(None, large)])
-        return sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), ";".join(groups), distinct, times
-
-    def _unchanged(self, side: int, ids: list[int], text: str) -> bool:
-        return b"".join(map(self.bytes[side].__getitem__, ids)) == b" " + text.encode()
-
-    def _words(self, words: list[str]) -> list[Word]:
-        """The alignment of each word; None for those that B changes."""
-        if not words:
-            return []
-        text = " ".join(words)
-        a, b = ids = [self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(self.b.encode(text), np.int64)]
-        if not all(self._unchanged(side, own.tolist(), text) for side, own in enumerate(ids)):
+            words, bounds = cut(block, self.by_word)
+            data, ends = joined(words.dictionary), np.cumsum([0, *pc.binary_length(words.dictionary).to_numpy()]).tolist()
+            distinct = [data[start:end] for start, end in pairwise(ends)]
+            found = list(map(self.known.get, distinct))
+            learnt = self._learn([word for word, tokens in zip(distinct, found, strict=True) if tokens is None])
+            tokens = [learnt[word] if tokens is None else tokens for word, tokens in zip(distinct, found, strict=True)]
+            yield from self._joined(tokens, words.indices.to_numpy(), bounds)
+
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The tokens of new words, which are remembered unless they are unusual."""
+        # White space at the edge of a text would join that of a neighbour.
+        texts = [word[1:].decode() for word in words]
+        alone = {word for word, text in zip(words, texts, strict=True) if not text or len(text) > LONGEST or text != text.strip()}
+        together = [word for word in words if word not in alone]
+        learnt = {}
+        for start in range(0, len(together), TOGETHER):
+            some = together[start : start + TOGETHER]
+            learnt.update(zip(some, self._tokens(some), strict=True))
+        # The usual words come early, so a full memory is kept as it is.
+        if len(self.known) < MEMORY:
+            self.known |= learnt
+        return learnt | {word: self._tokens([word])[0] for word in alone}
+
+    def _unchanged(self, side: int, ids: np.ndarray, data: bytes) -> bool:
+        return joined(self.data[side].take(pa.array(ids))) == data
+
+    def _tokens(self, words: list[bytes]) -> list[bytes]:
+        """The tokens of each word's groups; none for an empty text and for words that B changes."""
+        data = b"".join(words)
+        text = data.decode()
+        a, b = self.a.encode_to_numpy(text, disallowed_special=()).astype(np.int64), np.array(self.b.encode(text[1:]), np.int64)
+        if not (len(b) and self._unchanged(0, a, data) and self._unchanged(1, b, data)):
             if len(words) == 1:
-                return [None]
-            kept = [word for word in words if self._unchanged(1, self.b.encode(word), word)]
+                return [b""]
+            alone = self.b.encode([word[1:].decode() for word in words], num_threads=1)
+            kept = [word for word, ids in zip(words, alone, strict=True) if b"".join(map(self.bytes[1].__getitem__, ids)) == word]
             if len(kept) == len(words):
-                return [self._words([word])[0] for word in words]
-            found = dict(zip(kept, self._words(kept), strict=True))
-            return list(map(found.get, words))
-        ends_a, ends_b = (np.cumsum(lengths[own]) for lengths, own in zip(self.lengths, ids, strict=True))
+                return [self._tokens([word])[0] for word in words]
+            found = dict(zip(kept, self._tokens(kept), strict=True)) if kept else {}
+            return [found.get(word, b"") for word in words]
+        ends_a, ends_b = (np.cumsum(lengths[ids]) for lengths, ids in zip(self.lengths, (a, b), strict=True))
         stops_a, stops_b = slices(ends_a, ends_b)
+        n_a, n_b = map(len, self.bytes)
+        b += 2 * n_a
+        order = np.empty(len(a) + len(b), np.int32)
+        at_a = np.arange(len(a)) + np.repeat(np.r_[0, stops_b[:-1]], np.diff(stops_a, prepend=0))
+        at_b = np.arange(len(b)) + np.repeat(stops_a, np.diff(stops_b, prepend=0))
+        a[stops_a - 1] += n_a
+        b[stops_b - 1] += n_b
+        order[at_a], order[at_b] = a, b
         # The group, and from it the tokens, at which each word ends.
-        ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        last = np.searchsorted(ends_a[stops_a - 1], ends) + 1
-        to_a, to_b = stops_a[last - 1], stops_b[last - 1]
-        texts, order = self._texts(a, b, stops_a, stops_b), (to_a + to_b).tolist()
-        if len(words) == 1:
-            pairs, times = links(a, b, stops_a, stops_b)
-            large = times.sum() > PLAIN_LINKS
-            plain = b"" if large else np.repeat(pairs, times).tobytes()
-            return [(len(a), len(b), len(stops_a), "".join(texts)[:-1], plain, (pairs, times) if large else None)]
-        pairs, counts = every_link(a, b, stops_a, stops_b)
-        cuts = (8 * np.cumsum(counts)[last - 1]).tolist()
-        data = pairs.tobytes()
-        numbers = (np.diff(stop, prepend=0).tolist() for stop in (to_a, to_b, last))
-        groups = ["".join(texts[start:end])[:-1] for start, end in zip([0, *order], order, strict=False)]
-        plain = [data[start:end] for start, end in zip([0, *cuts], cuts, strict=False)]
-        return list(zip(*numbers, groups, plain, [None] * len(words), strict=True))
-
-    def _texts(self, a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray) -> list[str]:
-        """The text form of the groups, one token after another."""
+        last = np.searchsorted(ends_a[stops_a - 1], np.cumsum(list(map(len, words))))
+        stops = (order.itemsize * (stops_a + stops_b)[last]).tolist()
+        tokens = order.tobytes()
+        return [tokens[start:stop] for start, stop in zip([0, *stops], stops, strict=False)]
+
+    def _joined(self, distinct: list[bytes], places: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
+        """The alignments of texts from the tokens of distinct words, the places there of all words, and the number of words before each text."""
+        tokens = np.frombuffer(b"".join(distinct), np.int32)
+        ends = np.cumsum([0, *map(len, distinct)]) // tokens.itemsize
         n_a, n_b = map(len, self.bytes)
-        words_a, words_b = a.copy(), b + 2 * n_a
-        words_a[stops_a - 1] += n_a
-        words_b[stops_b - 1] += n_b
-        order = np.empty(len(a) + len(b), np.int64)
-        order[np.arange(len(a)) + np.repeat(np.r_[0, stops_b[:-1]], np.diff(stops_a, prepend=0))] = words_a
-        order[np.arange(len(b)) + np.repeat(stops_a, np.diff(stops_b, prepend=0))] = words_b
-        return list(map(self.words.__getitem__, order.tolist()))
+        is_b, is_last = tokens >= 2 * n_a, tokens >= 2 * n_a + n_b
+        a, b = tokens[~is_b].astype(np.int64), tokens[is_b].astype(np.int64) - 2 * n_a
+        stops_a, stops_b = np.flatnonzero(a >= n_a) + 1, np.flatnonzero(b >= n_b) + 1
+        a, b = a % n_a, b % n_b
+        each_b, each_group = sums(is_b, ends), sums(is_last, ends)
+        numbers = [sums(each[places], bounds).tolist() for each in (np.diff(ends) - each_b, each_b, each_group)]
+        changed = sums((ends[1:] == ends[:-1])[places], bounds).tolist()
+
+        forms = joined(self.words.take(pa.array(tokens)))
+        form_ends = np.r_[0, np.cumsum(self.word_lengths[tokens])][ends]
+        forms = joined(strings(form_ends, forms).take(pa.array(places)))
+        form_ends = np.r_[0, np.cumsum(np.diff(form_ends)[places])][bounds].tolist()
+
+        # Words with many links keep them with their times, the others one by one.
+        counts = sizes(stops_a, stops_b)
+        groups = np.r_[0, np.cumsum(each_group)]
+        is_large = sums(counts, groups) > PLAIN_LINKS
+        large = {}
+        for word in np.flatnonzero(is_large).tolist():
+            first, last = groups[word : word + 2]
+            start_a, start_b = (stops[first - 1] if first else 0 for stops in (stops_a, stops_b))
+            large[word] = links(a[start_a:], b[start_b:], stops_a[first:last] - start_a, stops_b[first:last] - start_b)
+        counts[np.repeat(is_large, each_group)] = 0
+        n_links = np.r_[0, np.cumsum(counts)][groups]
+        pairs = pa.LargeListArray.from_arrays(n_links, every_link(a, b, stops_a, stops_b, counts)).take(pa.array(places)).flatten().to_numpy().copy()
+        pair_ends = np.r_[0, np.cumsum(np.diff(n_links)[places])][bounds]
+        for start, end in pairwise(pair_ends.tolist()):
+            pairs[start:end].sort()
+        is_new = np.r_[pairs[:1] == pairs[:1], pairs[1:] != pairs[:-1], True]
+        is_new[pair_ends] = True
+        firsts = np.flatnonzero(is_new)
+        distinct_ends = np.searchsorted(firsts, pair_ends).tolist()
+        pairs, times = pairs[firsts[:-1]], np.diff(firsts)
+        many = sums(is_large[places], bounds).tolist()
+
+        for text, (start, end) in enumerate(pairwise(distinct_ends)):
+            if changed[text]:
+                yield 0, 0, 0, 0, "", pairs[:0], times[:0]
+                continue
+            own = pairs[start:end], times[start:end]
+            if many[text]:
+                own = summed([own, *(large[word] for word in places[bounds[text] : bounds[text + 1]].tolist() if word in large)])
+            form = forms[form_ends[text] : form_ends[text + 1] - 1].decode()
+            yield *(number[text] for number in numbers), int(own[1].sum()), form, *own
 
 
 @lru_cache(maxsize=2)
@@ -223,7 +304,8 @@ def translations(aligned: DataFrame) -> DataFrame:
 
 def rated(aligned: DataFrame, table: DataFrame) -> DataFrame:
     """For each ``row`` of ``aligned`` with links: ``n_best``, its links that are best translations, and ``count_sum`` over its links."""
-    found = aligned.select("row", F.inline("links")).join(table, "pair")
+    # The table is small beside the links, which needn't be sorted for a hash join.
+    found = aligned.select("row", F.inline("links")).join(table.hint("shuffle_hash"), "pair")
     return found.groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("n_docs")).alias("count_sum"),

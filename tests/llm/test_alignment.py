@@ -82,6 +82,21 @@ def test_texts_are_aligned_word_by_word_as_whole(monkeypatch):
     assert next(by_word.align(["one b one"]))[0] > 2
 
 
+def test_new_words_are_given_to_the_tokenizers_in_small_lots(monkeypatch):
+    # Merging takes longer for each word the more words lie in one text.
+    found = alignment.Aligner(Path(BYTE_TOKENIZER).read_text(), Path(PIECES).read_bytes())
+    encode, lots = found.a.encode_to_numpy, []
+
+    class Counting:
+        def encode_to_numpy(self, text, **options):
+            lots.append(text.count(" "))
+            return encode(text, **options)
+
+    monkeypatch.setattr(found, "a", Counting())
+    assert [n_a > 5000 for n_a, *_ in found.align([" ".join(f"w{i}x" for i in range(5000))] * 2)] == [True, True]
+    assert sum(lots) == 5000 and max(lots) <= 1000
+
+
 def test_large_groups_are_multiplied_out(monkeypatch):
     draw = np.random.default_rng(2)
     a, b = draw.integers(0, 5, 60), draw.integers(0, 5, 50)
