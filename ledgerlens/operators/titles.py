Compare titles that share three common words, not one

Symptom: suggest_journal_matches used 6.2 times the CPU seconds for ten times the ranking lines (2.16 to 13.40).
Evidence: One task of 7.7 s did most of it, joining titles by a single rare word. Where all words are common, such pairs grow with the square of the titles.
Fix: A word of many titles now brings two of them together only along with the next two words they share; a word of few titles still does so alone. The suggested pairs are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 895 -> 246 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 172 -> 5 s, peak JVM execution memory of a task 178 -> 207 MB; at 6 GB of input CPU 8700 -> 506 s, shuffle 0.29 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 971 -> 18 s, peak JVM execution memory of a task 390 -> 617 MB; with hot keys, at 1 GB of input CPU 801 -> 234 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 156 -> 6 s, peak JVM execution memory of a task 178 -> 207 MB.

@@ -6,6 +6,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A word in so few word sets is enough by itself to have them compared with each other.
+FEW_SETS = 100
+
 
 def title_words(title: Column) -> Column:
     """The distinct runs of letters and digits of a title in lower case without accents, sorted."""
@@ -19,16 +22,49 @@ def title_words(title: Column) -> Column:
 
 
 def _with_rare_words(word_sets: DataFrame, percent: int) -> DataFrame:
-    """Each word set with its ``rare`` words, rarest first: two similar sets share at least one.
+    """Each word set with its ``rare`` words, rarest first.
 
     A set of n words that shares at least ``percent`` of them with another can miss only
-    the rest, so any n - ceil(n * percent / 100) + 1 of its words include a shared one.
+    ``missed`` = n - ceil(n * percent / 100), so its ``missed`` + k rarest words include
+    the k rarest shared ones. Here k is 3. The first ``telling`` words are in few sets.
     """
     words = word_sets.select("words", F.explode("words").alias("word"))
     ranked = words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word")
-    by_rank = ranked.groupBy("words").agg(F.sort_array(F.collect_list(F.struct("n", "word"))).alias("ranked"))
-    needed = F.ceil(F.size("words") * percent / 100).cast("int")
-    return by_rank.select("words", F.slice(F.col("ranked.word"), F.lit(1), F.size("words") - needed + 1).alias("rare"))
+    # Up to two thirds, similar sets that differ may share fewer than three words, so any one has to do.
+    telling = F.count_if((F.col("n") <= FEW_SETS) | F.lit(3 * percent <= 200))
+    by_rank = ranked.groupBy("words").agg(F.sort_array(F.collect_list(F.struct("n", "word"))).alias("ranked"), telling.alias("telling"))
+    missed = F.size("words") - F.ceil(F.size("words") * percent / 100).cast("int")
+    return by_rank.select("words", F.slice(F.col("ranked.word"), F.lit(1), missed + 3).alias("rare"), missed.alias("missed"), "telling")
+
+
+def _by_shared_words(word_sets: DataFrame) -> DataFrame:
+    """Each word set once for every ``word`` and ``others`` that may be the rarest it shares with a similar set.
+
+    A telling word needs no others. A common one takes the next two along (or one, or none,
+    if the set has no more), since the pairs of sets that have it grow with the square of the titles.
+    """
+    first = F.posexplode(F.slice("rare", F.lit(1), F.col("missed") + 1)).alias("at", "word")
+    rest = F.slice("rare", F.col("at") + 2, F.size("rare")).alias("rest")
+    pairs = F.flatten(F.transform("rest", lambda a, i: F.transform(F.slice("rest", i + 2, F.size("rest")), lambda b: F.array(a, b))))
+    others = F.when(F.col("at") < F.col("telling"), F.array(F.slice("rest", 1, 0))).when(F.size("rest") < 2, F.array("rest")).otherwise(pairs)
+    return word_sets.select("*", first).select("*", rest).select("words", "rare", "word", F.explode(others).alias("others"))
+
+
+def sets_to_compare(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Pairs of (left_words, right_words), each once, with all that share at least ``percent`` of their words and few others.
+
+    ``left`` and ``right`` have one column of sorted word sets each, which may repeat.
+    """
+    left, right = left.toDF("words"), right.toDF("words")
+    rare = _with_rare_words(left.union(right).distinct(), percent)
+
+    def by_shared_words(word_sets: DataFrame, side: str) -> DataFrame:
+        kept = word_sets.distinct().join(rare, "words")
+        return _by_shared_words(kept).withColumnsRenamed({"words": f"{side}_words", "rare": f"{side}_rare"})
+
+    pairs = by_shared_words(left, "left").join(by_shared_words(right, "right"), ["word", "others"])
+    rarest_shared = F.slice(F.array_intersect("left_rare", "right_rare"), F.lit(1), F.size("others") + 1)
+    return pairs.where(rarest_shared == F.concat(F.array("word"), "others")).select("left_words", "right_words")
 
 
 def similar_titles(left: DataFrame, right: DataFrame, percent: int = 80) -> DataFrame:
@@ -41,15 +77,7 @@ def similar_titles(left: DataFrame, right: DataFrame, percent: int = 80) -> Data
     (a,), (b,) = left.columns, right.columns
     left = left.where(F.col(a).isNotNull()).select(a, title_words(F.col(a)).alias("left_words"))
     right = right.where(F.col(b).isNotNull()).select(b, title_words(F.col(b)).alias("right_words"))
-    word_sets = left.select(F.col("left_words").alias("words")).union(right.select("right_words")).distinct()
-    rare = _with_rare_words(word_sets, percent)
-
-    def by_rare_word(titles: DataFrame, side: str) -> DataFrame:
-        kept = titles.select(F.col(f"{side}_words").alias("words")).distinct().join(rare, "words")
-        return kept.select(F.col("words").alias(f"{side}_words"), F.col("rare").alias(f"{side}_rare"), F.explode("rare").alias("word"))
-
-    pairs = by_rare_word(left, "left").join(by_rare_word(right, "right"), "word")
-    pairs = pairs.where(F.array_intersect("left_rare", "right_rare")[0] == F.col("word"))  # each pair once
+    pairs = sets_to_compare(left.select("left_words"), right.select("right_words"), percent)
     shared, either = F.size(F.array_intersect("left_words", "right_words")), F.size(F.array_union("left_words", "right_words"))
     pairs = pairs.where(shared * 100 >= either * percent).select("left_words", "right_words", (shared / either).alias("similarity"))
     return left.join(pairs, "left_words").join(right, "right_words").select(a, b, "similarity")

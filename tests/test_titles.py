@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from itertools import combinations
 
 import pytest
 
-from ledgerlens.operators.titles import similar_titles
+from ledgerlens.operators.titles import sets_to_compare, similar_titles
 from ledgerlens.plans import journals as P
 from ledgerlens.sources.rankings import SCIMAGO, data_rows
 
@@ -40,3 +41,22 @@ def test_accents_order_and_odd_titles(spark):
     found = {r[:2]: r[2] for r in similar_titles(*frames).collect()}
     assert found == every_pair(left, right)
     assert found["REDES E SOLOS ", "Solos e Redes"] == 1 and found["Anais de Física Social Urbana", "Anais de Física Social"] == 0.8
+
+
+def test_titles_of_common_words_are_compared_with_few_others(spark):
+    """Each word is in over 100 of the 486 titles; by one shared word, 100,000 pairs would be compared."""
+    titles = [" ".join(chosen) for chosen in combinations("abcdefghijklmnop", 5)][::9]
+    frame = spark.createDataFrame([(t.split(),) for t in titles], "words array<string>")
+    assert len(titles) <= sets_to_compare(frame, frame, 80).count() < 25 * len(titles)
+
+
+@pytest.mark.parametrize("percent", [50, 67, 80, 100])
+def test_common_and_rare_words_of_short_and_long_titles(spark, percent):
+    common = [" ".join(chosen) for n in (1, 2, 3, 4, 6) for chosen in combinations("abcdefgh", n)]
+    long = [" ".join(f"w{i}" for i in range(start, start + 40)) for start in (0, 3, 30)]
+    left, right = [*common[::3], *long, "a b c d rare"], [*common, "a b c rare", f"{long[0]} a b c"]
+    frames = [spark.createDataFrame([(t,) for t in titles], f"{name} string") for titles, name in ((left, "l"), (right, "r"))]
+    rows = [tuple(r) for r in similar_titles(*frames, percent).collect()]
+    sets = {t: words(t) for t in {*left, *right}}
+    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a in left for b in right)
+    assert sorted(rows) == sorted((a, b, shared / either) for a, b, shared, either in pairs if 100 * shared >= percent * either)
