@@ -9,7 +9,7 @@ never gathered as a list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import (
@@ -22,7 +22,7 @@ from ledgerlens.functions.rules import (
     hits,
     repeated_messages,
 )
-from ledgerlens.operators.joins import enrich
+from ledgerlens.operators.joins import busiest_customers, enrich, fits_broadcast
 from ledgerlens.schemas import HOLDER_COLUMNS, TXN_COLUMNS
 
 # Rules of the stream profile that read the message; the others read the customer only.
@@ -45,6 +45,32 @@ def decide_txns(
     return decide(enrich(txns, holders, txn_columns), profile)
 
 
+def decide_distinct(txns: DataFrame, holders: DataFrame, profile: Profile = STREAM) -> DataFrame:
+    """As :func:`decide_txns`, with equal messages of ``txns`` decided once.
+
+    Customers too many to broadcast need the messages shuffled by customer. Copies meet
+    there too, so the messages are shuffled once for both. The busiest customers' messages
+    could fill a task, so they are spread by their whole content, and joined to those
+    customers only, who are always few enough to broadcast.
+    """
+    if fits_broadcast(holders):
+        return decide_txns(txns.distinct(), holders, profile)
+    busiest = F.broadcast(busiest_customers(txns))
+    spread = txns.join(busiest, "id", "left_semi").distinct()
+    their_holders = F.broadcast(holders.join(busiest, holders["cod_cli"] == busiest["id"], "left_semi"))
+    others = _distinct_by_customer(txns.join(busiest, "id", "left_anti"))
+    return decide_txns(spread, their_holders, profile).union(decide_txns(others, holders, profile))
+
+
+def _distinct_by_customer(txns: DataFrame) -> DataFrame:
+    """Distinct messages, partitioned and sorted by customer, as a join to the customers needs them."""
+    copy = F.row_number().over(Window.partitionBy(*TXN_COLUMNS).orderBy("id"))
+    kept = txns.repartition("id").withColumn("copy", copy).where("copy = 1")
+    # Zero and negative zero are equal, so either may have been kept.
+    amounts = {c: F.when(F.col(c) == 0, 0.0).otherwise(F.col(c)) for c in ("operation_value", "account_balance")}
+    return kept.select(*TXN_COLUMNS).withColumns(amounts)
+
+
 def rule_hits(df: DataFrame, profile: Profile, keep: list[str]) -> DataFrame:
     """One row per row and matched rule: the ``keep`` columns, rule_no and message."""
     return df.select(*keep, F.inline(hits(profile))).withColumn("rule_no", F.col("rule_no").cast("int"))

@@ -47,6 +47,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def busiest_customers(txns: DataFrame) -> DataFrame:
+    """The ids that over a thousandth of the messages have each, so fewer than a thousand."""
+    counts = txns.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") * 1000 > txns.agg(F.count("id")).scalar()).select("id")
+
+
 def lookup_holders(txns: DataFrame, holders: DataFrame) -> DataFrame:
     """Customers referred to by at least one message, each once.
 

@@ -97,8 +97,7 @@ def branch_daily_report(spark: SparkSession, tables_dir: str, folder: str | None
 
 def decide_distinct_txns(spark: SparkSession, tables_dir: str, customers: VersionedParquetTable | None = None) -> DataFrame:
     """Distinct messages decided once each; copies collapse before the join."""
-    distinct = txns(spark, tables_dir).select(*TXN_COLUMNS).distinct()
-    return decisions.decide_txns(distinct, holders(spark, tables_dir, customers), STREAM)
+    return decisions.decide_distinct(txns(spark, tables_dir).select(*TXN_COLUMNS), holders(spark, tables_dir, customers), STREAM)
 
 
 def overdraft_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,3 +101,37 @@ def test_large_dimension_falls_back_to_shuffle_join(spark, sf001, duck001):
         assert_same_rows(decided, duck001, T.DECIDED_TXNS_SQL)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+@pytest.fixture()
+def no_broadcast_by_size(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_distinct_decisions_shuffle_messages_once(spark, sf001, duck001, no_broadcast_by_size):
+    """One shuffle by customer serves both for removing copies and for the join."""
+    decided = T.decide_distinct_txns(spark, sf001)
+    messages = plan_text(decided, "simple").split("SortMergeJoin")[1].split("FileScan")[0]
+    assert messages.count("Exchange hashpartitioning") == 1
+    assert_same_rows(decided, duck001, T.DECIDED_DISTINCT_TXNS_SQL)
+
+
+def test_distinct_decisions_of_busy_and_other_customers(spark, no_broadcast_by_size):
+    """Repeated messages, nulls, NaN, both zeros and unknown customers, for more customers than count as busiest."""
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import decisions
+    from ledgerlens.schemas import ACCOUNT_HOLDERS, BANK_TXNS
+
+    odd = [("1", -0.0, 1, "d", 0.0), ("1", 0.0, 1, "d", -0.0), ("1", float("nan"), 1, "d", None), ("1", float("nan"), 1, "d", None), ("1", 5.0, None, "e", 1.0)]
+    rows = spark.createDataFrame([(None, *r) for r in odd], BANK_TXNS).drop("id")
+    ids = spark.range(1202).select(F.when(F.col("id") > 0, F.col("id")).alias("id"))
+    busy = spark.range(2000).select(F.lit(7).cast("long"), F.lit("1"), (F.col("id") % 900).cast("double"), F.lit(1), F.lit("d"), F.lit(3.0))
+    txns = ids.crossJoin(rows).union(busy)
+    holders = spark.createDataFrame([(i, f"n{i}", 20 + i % 20, "g", "c", "Ricão", i) for i in range(1, 1200)], ACCOUNT_HOLDERS)
+    found = [str(r) for r in decisions.decide_distinct(txns, holders).collect()]  # the text tells the zeros apart
+    assert len(found) == 1199 * 3 + 900
+    assert sorted(found) == sorted(str(r) for r in decisions.decide_txns(txns.distinct(), holders).collect())
