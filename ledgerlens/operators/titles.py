@@ -6,8 +6,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word in so few word sets is enough by itself to have them compared with each other.
-FEW_SETS = 100
+# A word that brings so few pairs of word sets together is enough by itself to have them compared.
+FEW_PAIRS = 1000
+# Which side has a word set, as bits.
+LEFT, RIGHT = 1, 2
 
 
 def title_words(title: Column) -> Column:
@@ -21,20 +23,27 @@ def title_words(title: Column) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(plain, F.lit(r"([\p{L}\p{Nd}]+)"))))
 
 
+def _on(side: int) -> Column:
+    """Whether a word set is on this side."""
+    return F.col("sides").bitwiseAND(side) == side
+
+
 def _with_rare_words(word_sets: DataFrame, percent: int) -> DataFrame:
-    """Each word set with its ``rare`` words, rarest first.
+    """Each word set with its ``sides`` and its ``rare`` words, first those that bring the fewest pairs together.
 
     A set of n words that shares at least ``percent`` of them with another can miss only
     ``missed`` = n - ceil(n * percent / 100), so its ``missed`` + k rarest words include
-    the k rarest shared ones. Here k is 3. The first ``telling`` words are in few sets.
+    the k rarest shared ones. Here k is 3. The first ``telling`` words bring few pairs together.
     """
-    words = word_sets.select("words", F.explode("words").alias("word"))
-    ranked = words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word")
+    words = word_sets.select("*", F.explode("words").alias("word"))
+    pairs = F.count_if(_on(LEFT)) * F.count_if(_on(RIGHT))
+    ranked = words.join(words.groupBy("word").agg(pairs.alias("n")), "word")
     # Up to two thirds, similar sets that differ may share fewer than three words, so any one has to do.
-    telling = F.count_if((F.col("n") <= FEW_SETS) | F.lit(3 * percent <= 200))
-    by_rank = ranked.groupBy("words").agg(F.sort_array(F.collect_list(F.struct("n", "word"))).alias("ranked"), telling.alias("telling"))
+    telling = F.count_if((F.col("n") <= FEW_PAIRS) | F.lit(3 * percent <= 200))
+    by_number = F.sort_array(F.collect_list(F.struct("n", "word")))
+    by_rank = ranked.groupBy("words").agg(by_number.alias("ranked"), telling.alias("telling"), F.max("sides").alias("sides"))
     missed = F.size("words") - F.ceil(F.size("words") * percent / 100).cast("int")
-    return by_rank.select("words", F.slice(F.col("ranked.word"), F.lit(1), missed + 3).alias("rare"), missed.alias("missed"), "telling")
+    return by_rank.select("words", "sides", F.slice(F.col("ranked.word"), F.lit(1), missed + 3).alias("rare"), missed.alias("missed"), "telling")
 
 
 def _by_shared_words(word_sets: DataFrame) -> DataFrame:
@@ -55,14 +64,14 @@ def sets_to_compare(left: DataFrame, right: DataFrame, percent: int) -> DataFram
 
     ``left`` and ``right`` have one column of sorted word sets each, which may repeat.
     """
-    left, right = left.toDF("words"), right.toDF("words")
-    rare = _with_rare_words(left.union(right).distinct(), percent)
+    both = left.toDF("words").withColumn("sides", F.lit(LEFT)).union(right.toDF("words").withColumn("sides", F.lit(RIGHT)))
+    # Each word set is prepared once, whichever sides have it.
+    rare = _with_rare_words(both.groupBy("words").agg(F.bit_or("sides").alias("sides")), percent)
 
-    def by_shared_words(word_sets: DataFrame, side: str) -> DataFrame:
-        kept = word_sets.distinct().join(rare, "words")
-        return _by_shared_words(kept).withColumnsRenamed({"words": f"{side}_words", "rare": f"{side}_rare"})
+    def of(side: int, name: str) -> DataFrame:
+        return _by_shared_words(rare.where(_on(side))).withColumnsRenamed({"words": f"{name}_words", "rare": f"{name}_rare"})
 
-    pairs = by_shared_words(left, "left").join(by_shared_words(right, "right"), ["word", "others"])
+    pairs = of(LEFT, "left").join(of(RIGHT, "right"), ["word", "others"])
     rarest_shared = F.slice(F.array_intersect("left_rare", "right_rare"), F.lit(1), F.size("others") + 1)
     return pairs.where(rarest_shared == F.concat(F.array("word"), "others")).select("left_words", "right_words")
 

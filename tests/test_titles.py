@@ -11,6 +11,7 @@ import pytest
 from ledgerlens.operators.titles import sets_to_compare, similar_titles
 from ledgerlens.plans import journals as P
 from ledgerlens.sources.rankings import SCIMAGO, data_rows
+from tests.compare import plan_text
 
 
 def words(title: str) -> set[str]:
@@ -50,6 +51,16 @@ def test_titles_of_common_words_are_compared_with_few_others(spark):
     assert len(titles) <= sets_to_compare(frame, frame, 80).count() < 25 * len(titles)
 
 
+def test_word_sets_are_prepared_once_for_both_sides(spark):
+    """Each side's titles are split into words for the word sets and for the result, no more.
+
+    The plan names each splitting twice, since titles without words are dropped first.
+    """
+    found = similar_titles(spark.range(50).selectExpr("concat('a b ', id) AS l"), spark.range(60).selectExpr("concat('B a ', id) AS r"))
+    assert len(found.collect()) == 50
+    assert plan_text(found, "simple").split("Initial Plan")[0].count("ArrowEvalPython") <= 8
+
+
 @pytest.mark.parametrize("percent", [50, 67, 80, 100])
 def test_common_and_rare_words_of_short_and_long_titles(spark, percent):
     common = [" ".join(chosen) for n in (1, 2, 3, 4, 6) for chosen in combinations("abcdefgh", n)]
